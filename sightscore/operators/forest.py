@@ -27,14 +27,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from sightscore.config import FEATURES, SEED, THRESHOLD
-from sightscore.functions.draws import uniform_draw
 from sightscore.functions.pathlength import average_path_length, average_path_length_expr, score_from_mean_path
 from sightscore.operators import tree_kernels
 from sightscore.operators.sampling import draw_tree_samples
@@ -47,9 +47,6 @@ cloudpickle.register_pickle_by_value(tree_kernels)
 MAX_MODEL_NODES = 20_000_000
 MAX_BROADCAST_NODES = 2_000_000
 
-SPLIT_FEATURE_TAG = "split-feature"
-SPLIT_VALUE_TAG = "split-value"
-
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree_id", T.IntegerType()),
@@ -99,8 +96,14 @@ class Forest:
 
     def node_frame(self, spark: SparkSession) -> DataFrame:
         """The node table as a DataFrame (small by construction)."""
-        pdf = self.nodes[[f.name for f in NODE_SCHEMA.fields]]
-        return spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), NODE_SCHEMA)
+        arrays = []
+        for f in NODE_SCHEMA.fields:
+            col = self.nodes[f.name]
+            typ = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64()}.get(f.dataType, pa.float64())
+            arrays.append(pa.array(col.to_numpy(), type=typ, from_pandas=True) if typ == pa.float64()
+                          else pa.array(col.astype("Int64"), type=typ, from_pandas=True))
+        table = pa.Table.from_arrays(arrays, names=NODE_SCHEMA.fieldNames())
+        return spark.createDataFrame(table, NODE_SCHEMA)
 
     def prefix(self, n_trees: int) -> "Forest":
         """The forest made of the first ``n_trees`` trees (tree ids in order)."""
@@ -116,12 +119,14 @@ class Forest:
         )
 
 
-def collect_nodes(nodes: DataFrame, what: str = "forest") -> pd.DataFrame:
-    """Collect a node table, refusing one above the model-size bound."""
-    pdf = nodes.limit(MAX_MODEL_NODES + 1).toPandas()
-    if len(pdf) > MAX_MODEL_NODES:
+def collect_nodes(nodes: DataFrame, what: str = "forest", bound: int | None = None) -> pd.DataFrame:
+    """Collect a node table through Arrow, refusing one above the model-size
+    bound. ``bound`` is a proven upper limit on its rows, when known; otherwise
+    the rows are counted first."""
+    size = bound if bound is not None else nodes.count()
+    if size > MAX_MODEL_NODES:
         raise ValueError(f"{what} has more than {MAX_MODEL_NODES} nodes; too large to apply")
-    return pdf
+    return nodes.toArrow().to_pandas()
 
 
 def load_saved_forest(models: DataFrame, nodes: DataFrame, model_id: int) -> Forest:
@@ -314,83 +319,61 @@ class ForestSpec:
     height_limit: int
 
 
-def _decide(stats: DataFrame, depth: int, n_features: int, seed: int, height: Column) -> DataFrame:
-    lo = F.array(*[F.col(f"_lo{i}") for i in range(n_features)])
-    hi = F.array(*[F.col(f"_hi{i}") for i in range(n_features)])
-    cands = F.filter(F.sequence(F.lit(0), F.lit(n_features - 1)), lambda i: hi[i] > lo[i])
-    n_cand = F.size(cands)
-    key = [F.col("sample_size"), F.col("tree_id"), F.col("node_id")]
-    u_feature = uniform_draw(seed, SPLIT_FEATURE_TAG, *key)
-    u_value = uniform_draw(seed, SPLIT_VALUE_TAG, *key)
-    k = F.try_element_at(cands, (F.floor(u_feature * n_cand) + 1).cast("int"))
-    lo_k = F.try_element_at(lo, k + 1)
-    hi_k = F.try_element_at(hi, k + 1)
-    split = lo_k + u_value * (hi_k - lo_k)
-    internal = (F.lit(depth) < height) & (F.col("size") > 1) & (n_cand > 0) & (split > lo_k)
-    return stats.select(
-        "sample_size",
-        "tree_id",
-        "node_id",
-        F.lit(depth).alias("depth"),
-        F.col("size").cast("int").alias("size"),
-        F.when(internal, k).cast("int").alias("split_feature"),
-        F.when(internal, split).alias("split_value"),
-    )
+GROWN_SCHEMA = T.StructType(
+    [
+        T.StructField("sample_size", T.IntegerType()),
+        T.StructField("tree_id", T.IntegerType()),
+        T.StructField("node_id", T.LongType()),
+        T.StructField("depth", T.IntegerType()),
+        T.StructField("size", T.IntegerType()),
+        T.StructField("split_feature", T.IntegerType()),
+        T.StructField("split_value", T.DoubleType()),
+    ]
+)
 
 
-def grow_forests(samples: DataFrame, specs: Sequence[ForestSpec], n_features: int, seed: int) -> pd.DataFrame:
+def grow_forests(
+    samples: DataFrame, specs: Sequence[ForestSpec], n_features: int, seed: int, n_trees: int
+) -> pd.DataFrame:
     """Grow every tree of every forest in ``samples`` and collect the node table.
 
-    ``samples`` has ``sample_size, tree_id, x`` (x the feature array). At each
-    level a node becomes a leaf when it reached the height limit, holds at
-    most one row, has no feature with max > min, or its split would leave the
-    left side empty; otherwise a feature is drawn uniformly among those with
-    max > min and a value uniformly in [min, max), rows strictly below it go
-    to 2n and the rest to 2n+1.
+    ``samples`` has ``sample_size, tree_id, x`` (x the feature array). The
+    samples are shuffled once by (forest, tree) -- about trees x psi rows,
+    whatever the table size -- and each tree grows in its own task, level by
+    level (see :func:`tree_kernels.grow_tree`). A group is one tree's sample,
+    so no group is larger than psi rows.
     """
-    height = F.create_map(*[v for s in specs for v in (F.lit(s.sample_size), F.lit(s.height_limit))])[
-        F.col("sample_size")
-    ]
-    max_height = max(s.height_limit for s in specs)
-    level = samples.select("sample_size", "tree_id", F.lit(1).cast("long").alias("node_id"), "x")
-    cached: list[DataFrame] = []
-    decided_levels: list[DataFrame] = []
-    try:
-        for depth in range(max_height + 1):
-            aggs = [F.count(F.lit(1)).alias("size")]
-            for i in range(n_features):
-                aggs += [F.min(F.col("x")[i]).alias(f"_lo{i}"), F.max(F.col("x")[i]).alias(f"_hi{i}")]
-            stats = level.groupBy("sample_size", "tree_id", "node_id").agg(*aggs)
-            decided = _decide(stats, depth, n_features, seed, height).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(decided)
-            decided_levels.append(decided)
-            if depth == max_height:
-                break
-            splits = decided.filter(F.col("split_feature").isNotNull()).select(
-                "sample_size", "tree_id", "node_id", "split_feature", "split_value"
-            )
-            moved = level.join(splits, ["sample_size", "tree_id", "node_id"]).select(
-                "sample_size",
-                "tree_id",
-                (
-                    F.col("node_id") * 2
-                    + F.when(F.col("x")[F.col("split_feature")] >= F.col("split_value"), 1).otherwise(0)
-                ).alias("node_id"),
-                "x",
-            )
-            level = moved.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(level)
-            if level.count() == 0:
-                break
-        table = decided_levels[0]
-        for d in decided_levels[1:]:
-            table = table.unionByName(d)
-        table = with_leaf_path_lengths(table)
-        pdf = collect_nodes(table, "grown forest")
-    finally:
-        for c in cached:
-            c.unpersist()
-    return pdf
+    heights = {s.sample_size: s.height_limit for s in specs}
+    cols = [f"f{i}" for i in range(n_features)]
+    flat = samples.select("sample_size", "tree_id", *[F.col("x")[i].alias(c) for i, c in enumerate(cols)])
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        forest = int(pdf["sample_size"].iloc[0])
+        tree = int(pdf["tree_id"].iloc[0])
+        nodes = tree_kernels.grow_tree(pdf[cols].to_numpy(dtype=np.float64), heights[forest], seed, forest, tree)
+        n = nodes["node_id"].size
+        return pd.DataFrame(
+            {
+                "sample_size": np.full(n, forest, dtype=np.int32),
+                "tree_id": np.full(n, tree, dtype=np.int32),
+                "node_id": nodes["node_id"],
+                "depth": nodes["depth"],
+                "size": nodes["size"],
+                "split_feature": pd.Series(nodes["split_feature"], dtype="Int32").mask(
+                    nodes["split_feature"] < 0
+                ),
+                "split_value": nodes["split_value"],
+            }
+        )
+
+    # An explicit split by tree keeps adaptive execution from merging this
+    # small but CPU-heavy shuffle into a single task.
+    parts = max(1, min(n_trees * len(specs), samples.sparkSession.sparkContext.defaultParallelism * 2))
+    flat = flat.repartition(parts, "sample_size", "tree_id")
+    grown = flat.groupBy("sample_size", "tree_id").applyInPandas(grow, GROWN_SCHEMA)
+    # A tree of psi rows has at most 2 psi - 1 nodes.
+    bound = sum(n_trees * (2 * s.effective_sample_size - 1) for s in specs)
+    return collect_nodes(with_leaf_path_lengths(grown), "grown forest", bound)
 
 
 def fit_forests(
@@ -421,7 +404,7 @@ def fit_forests(
         specs.append(ForestSpec(s, eff, height_limit(eff)))
     samples, cands = draw_tree_samples(df, features, n_trees, [s.sample_size for s in specs], seed, id_col, n)
     try:
-        nodes = grow_forests(samples, specs, len(features), seed)
+        nodes = grow_forests(samples, specs, len(features), seed, n_trees)
     finally:
         cands.unpersist()
     forests = {}

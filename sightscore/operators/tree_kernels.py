@@ -122,3 +122,83 @@ def tree_paths(cf: CompiledForest, X: np.ndarray):
     """Per (row, tree): leaf node id and path length (float), shapes (rows, trees)."""
     idx = leaf_slots(cf, X)
     return cf["node_id"][idx], cf["path"][idx]
+
+
+# --- growing one tree ------------------------------------------------------------
+
+_U64 = np.uint64
+_GOLDEN = _U64(0x9E3779B97F4A7C15)
+_M1 = _U64(0xBF58476D1CE4E5B9)
+_M2 = _U64(0x94D049BB133111EB)
+
+
+def _mix(z: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a bijective 64-bit hash, applied element-wise."""
+    with np.errstate(over="ignore"):
+        z = z + _GOLDEN
+        z = (z ^ (z >> _U64(30))) * _M1
+        z = (z ^ (z >> _U64(27))) * _M2
+        return z ^ (z >> _U64(31))
+
+
+def hashed_uniform(keys: list) -> np.ndarray:
+    """Uniform doubles in [0, 1) from hashing the key parts in order; parts are
+    integers or integer arrays (broadcast together)."""
+    h = np.zeros(np.broadcast(*[np.asarray(k) for k in keys]).shape, dtype=np.uint64)
+    for k in keys:
+        h = _mix(h ^ np.asarray(k).astype(np.int64).astype(np.uint64))
+    return (h >> _U64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
+
+
+FEATURE_DRAW = 1
+VALUE_DRAW = 2
+
+
+def grow_tree(X: np.ndarray, height: int, seed: int, forest: int, tree: int) -> dict:
+    """Grow one isolation tree from its sample ``X`` (rows x features), level
+    by level, and return its nodes as column arrays.
+
+    At each level every open node gets its size and per-feature min and max.
+    It becomes a leaf when the depth reached ``height``, it holds at most one
+    row, no feature has max > min, or the split leaves its left side empty.
+    Otherwise a feature is drawn uniformly among those with max > min and a
+    value uniformly in [min, max); rows strictly below go to 2n, the rest to
+    2n+1. Draws are hashed from (seed, forest, tree, node), so the tree does
+    not depend on row order and a forest of fewer trees is a prefix of a
+    larger one.
+    """
+    rows, width = X.shape
+    node = np.ones(rows, dtype=np.int64)
+    open_rows = np.arange(rows)
+    out = {k: [] for k in ("node_id", "depth", "size", "split_feature", "split_value")}
+    for depth in range(height + 1):
+        if open_rows.size == 0:
+            break
+        ids = node[open_rows]
+        order = np.argsort(ids, kind="stable")
+        members = open_rows[order]
+        uniq, start, counts = np.unique(ids[order], return_index=True, return_counts=True)
+        sub = X[members]
+        lo = np.minimum.reduceat(sub, start, axis=0)
+        hi = np.maximum.reduceat(sub, start, axis=0)
+        cand = hi > lo
+        n_cand = cand.sum(axis=1)
+        u_feature = hashed_uniform([seed, forest, tree, uniq, FEATURE_DRAW])
+        u_value = hashed_uniform([seed, forest, tree, uniq, VALUE_DRAW])
+        kth = np.floor(u_feature * n_cand).astype(np.int64)
+        feat = np.argmax(np.cumsum(cand, axis=1) > kth[:, None], axis=1)
+        pick = np.arange(uniq.size)
+        lo_k, hi_k = lo[pick, feat], hi[pick, feat]
+        split = lo_k + u_value * (hi_k - lo_k)
+        internal = (depth < height) & (counts > 1) & (n_cand > 0) & (split > lo_k)
+        out["node_id"].append(uniq)
+        out["depth"].append(np.full(uniq.size, depth, dtype=np.int32))
+        out["size"].append(counts.astype(np.int32))
+        out["split_feature"].append(np.where(internal, feat, -1))
+        out["split_value"].append(np.where(internal, split, np.nan))
+        slot = np.repeat(np.arange(uniq.size), counts)
+        moving = internal[slot]
+        go_right = X[members, feat[slot]] >= split[slot]
+        node[members] = np.where(moving, 2 * node[members] + go_right, node[members])
+        open_rows = members[moving]
+    return {k: np.concatenate(v) for k, v in out.items()}
