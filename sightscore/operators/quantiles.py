@@ -54,9 +54,8 @@ def exact_boundaries_frame(df: DataFrame, column: str, bins: int = FREQUENCY_BIN
     positions = F.when(F.col("_n_before") == 0, F.concat(F.array(F.lit(0).cast("bigint")), positions)).otherwise(
         positions
     )
-    return ordered.select(
-        F.explode(positions).cast("int").alias("position"), F.col(column).cast("double").alias("boundary")
-    )
+    exploded = ordered.select(F.explode(positions).alias("_pos"), F.col(column).cast("double").alias("boundary"))
+    return exploded.select(F.col("_pos").cast("int").alias("position"), "boundary")
 
 
 def exact_boundaries(df: DataFrame, column: str, bins: int = FREQUENCY_BINS) -> list[float]:

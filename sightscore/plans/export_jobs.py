@@ -89,6 +89,14 @@ FROM ({PARSED_EXPORT_SQL}) p
 
 KEPT_EXPORT_SQL = f"SELECT * FROM ({_FAILED_STEP_SQL}) f WHERE failed_step IS NULL"
 
+CHECK_REQUIRED_COLUMNS_SQL = """
+SELECT c AS missing_column
+FROM unnest(['category', 'exotic_code', 'observation_type', 'all_species_reported', 'duration_minutes',
+             'effort_distance_km', 'observation_date', 'taxon_concept_id', 'observation_count',
+             'latitude', 'longitude', 'reviewed']) t(c)
+WHERE c NOT IN (SELECT trim(column_name) FROM information_schema.columns WHERE table_name = 'sighting_export')
+"""
+
 PARSE_EXPORT_VALUES_SQL = f"""
 SELECT global_unique_identifier, last_edited_date, category, exotic_code, observation_type,
        all_species_reported, duration_minutes, effort_distance_km, observation_date,

@@ -39,6 +39,7 @@ from sightscore.operators.forest import (
 from sightscore.operators.ordering import dense_rank_desc, ranks_within, top_rows
 from sightscore.operators.sampling import bernoulli_sample, draw_tree_samples, require_rows
 from sightscore.plans.common import complete_features, spread
+from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL, c_sql
 from sightscore.plans.prepare import prepare_observations
 from sightscore.sources.delimited import read_typed_csv, write_csv, write_ordered
 from sightscore.sources.tables import FEATURE_SCHEMA, read_table
@@ -47,6 +48,19 @@ from sightscore.sources.workspace import materialize, shared_folder
 SCORED_COLUMNS = ("anomaly_score", "is_anomaly", "anomaly_rank")
 
 
+# --- SQL statements of the same results -------------------------------------
+
+FOREST_PARAMETERS_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM ({COMPLETE_FEATURE_ROWS_SQL}) c),
+g AS (SELECT t.n_trees::INTEGER AS n_trees, s.sample_size::INTEGER AS sample_size
+      FROM unnest({list(TREE_GRID)}) t(n_trees), unnest({list(SAMPLE_GRID)}) s(sample_size)),
+e AS (SELECT g.*, least(g.sample_size, n.n)::INTEGER AS eff FROM g, n)
+SELECT n_trees, sample_size, eff AS effective_sample_size,
+       CAST(ceil(log2(eff)) AS INTEGER) AS height_limit, {c_sql('eff')} AS c_psi
+FROM e
+"""
+
+
 # --- fitting -----------------------------------------------------------------
 
 

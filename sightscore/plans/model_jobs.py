@@ -31,7 +31,7 @@ from sightscore.sources.workspace import materialize, shared_folder
 _HARMONICS = ", ".join(repr(harmonic_number(k)) for k in range(1, 11))
 
 
-def _c_sql(n: str) -> str:
+def c_sql(n: str) -> str:
     """c(n) as a SQL expression over an integer expression ``n``."""
     return (
         f"(CASE WHEN ({n}) <= 1 THEN 0.0::DOUBLE ELSE 2.0::DOUBLE * "
@@ -56,7 +56,7 @@ WHERE taxon_concept_id IS NOT NULL
 """
 
 
-def _scored_sql(model_id: int = DEFAULT_MODEL_ID) -> str:
+def scored_model_sql(model_id: int = DEFAULT_MODEL_ID) -> str:
     """CTEs ``c`` (complete rows), ``leaf`` (row, tree, leaf, path length),
     ``mean`` and ``scored`` for one saved model; ends with ``scored``."""
     return f"""
@@ -76,12 +76,12 @@ walk(row_id, tree_id, node_id) AS (
   WHERE n.split_feature IS NOT NULL
 ),
 leaf AS (
-  SELECT w.row_id, w.tree_id, w.node_id AS leaf_node_id, n.depth + {_c_sql('n.size')} AS path_length
+  SELECT w.row_id, w.tree_id, w.node_id AS leaf_node_id, n.depth + {c_sql('n.size')} AS path_length
   FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   WHERE n.split_feature IS NULL
 ),
 mean AS (SELECT row_id, avg(path_length) AS mean_path_length FROM leaf GROUP BY row_id),
-psi AS (SELECT {_c_sql('effective_sample_size')} AS c_psi FROM forest_models WHERE model_id = {model_id}),
+psi AS (SELECT {c_sql('effective_sample_size')} AS c_psi FROM forest_models WHERE model_id = {model_id}),
 scored AS (
   SELECT c.*, pow(2.0, -(mean.mean_path_length / psi.c_psi)) AS anomaly_score,
          round(pow(2.0, -(mean.mean_path_length / psi.c_psi)), 12) AS score_key
@@ -90,24 +90,24 @@ scored AS (
 
 
 LEAF_PATH_LENGTHS_SQL = f"""
-SELECT model_id, tree_id, node_id, depth, size, depth + {_c_sql('size')} AS path_length
+SELECT model_id, tree_id, node_id, depth, size, depth + {c_sql('size')} AS path_length
 FROM forest_nodes WHERE split_feature IS NULL
 """
 
-TREE_PATH_LENGTHS_SQL = _scored_sql() + "\nSELECT row_id, tree_id, leaf_node_id, path_length FROM leaf"
-MEAN_PATH_LENGTH_SQL = _scored_sql() + "\nSELECT row_id, mean_path_length FROM mean"
-SAVED_FOREST_SCORES_SQL = _scored_sql() + """
+TREE_PATH_LENGTHS_SQL = scored_model_sql() + "\nSELECT row_id, tree_id, leaf_node_id, path_length FROM leaf"
+MEAN_PATH_LENGTH_SQL = scored_model_sql() + "\nSELECT row_id, mean_path_length FROM mean"
+SAVED_FOREST_SCORES_SQL = scored_model_sql() + """
 SELECT row_id, taxon_concept_id, species_frequency, observation_count, latitude, longitude,
        day_sin, day_cos, reviewed, anomaly_score FROM scored"""
-FLAG_ANOMALIES_SQL = _scored_sql() + f"""
+FLAG_ANOMALIES_SQL = scored_model_sql() + f"""
 SELECT row_id, anomaly_score, CAST(anomaly_score >= {THRESHOLD} AS INTEGER) AS is_anomaly FROM scored"""
-ANOMALY_RANK_SQL = _scored_sql() + """
+ANOMALY_RANK_SQL = scored_model_sql() + """
 SELECT row_id, anomaly_score, dense_rank() OVER (ORDER BY score_key DESC) AS anomaly_rank FROM scored"""
-SCORE_SUMMARY_SQL = _scored_sql() + """
+SCORE_SUMMARY_SQL = scored_model_sql() + """
 SELECT count(*) AS rows, avg(anomaly_score) AS score_mean, stddev_pop(anomaly_score) AS score_std,
        min(anomaly_score) AS score_min, median(anomaly_score) AS score_median,
        max(anomaly_score) AS score_max FROM scored"""
-ROC_AUC_SQL = _scored_sql() + """,
+ROC_AUC_SQL = scored_model_sql() + """,
 g AS (SELECT score_key, sum(reviewed) AS pos, sum(1 - reviewed) AS neg FROM scored GROUP BY score_key),
 r AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
           AS neg_below FROM g)
@@ -115,7 +115,7 @@ SELECT sum(pos)::BIGINT AS positives, sum(neg)::BIGINT AS negatives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos::DOUBLE * (neg_below + neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE) END AS auc
 FROM r"""
-THRESHOLD_SWEEP_SQL = _scored_sql() + """,
+THRESHOLD_SWEEP_SQL = scored_model_sql() + """,
 t AS (SELECT unnest([0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8]) AS threshold)
 SELECT t.threshold, count(s.row_id) AS flagged, count(s.row_id) FILTER (WHERE s.reviewed = 1) AS true_flags,
        CASE WHEN count(s.row_id) > 0
@@ -127,35 +127,35 @@ FROM t LEFT JOIN scored s ON s.anomaly_score >= t.threshold
 GROUP BY t.threshold"""
 _TOP_SQL = """,
 ranked AS (SELECT *, dense_rank() OVER (ORDER BY score_key DESC) AS anomaly_rank FROM scored),
-top AS (SELECT * FROM ranked ORDER BY anomaly_score DESC, row_id LIMIT {k})"""
-TOP_ANOMALIES_SQL = _scored_sql() + _TOP_SQL.format(k=TOP_K) + f"""
+top AS (SELECT * FROM ranked ORDER BY score_key DESC, row_id LIMIT {k})"""
+TOP_ANOMALIES_SQL = scored_model_sql() + _TOP_SQL.format(k=TOP_K) + f"""
 SELECT row_id, taxon_concept_id, species_frequency, observation_count, latitude, longitude, day_sin, day_cos,
        reviewed, anomaly_score, CAST(anomaly_score >= {THRESHOLD} AS INTEGER) AS is_anomaly, anomaly_rank
 FROM top"""
-TOP_ANOMALY_LOCATIONS_SQL = _scored_sql() + _TOP_SQL.format(k=TOP_K) + """
+TOP_ANOMALY_LOCATIONS_SQL = scored_model_sql() + _TOP_SQL.format(k=TOP_K) + """
 SELECT row_id, longitude, latitude, anomaly_score FROM top"""
-TOP_TEN_PREVIEW_SQL = _scored_sql() + _TOP_SQL.format(k=PREVIEW_ROWS) + f"""
+TOP_TEN_PREVIEW_SQL = scored_model_sql() + _TOP_SQL.format(k=PREVIEW_ROWS) + f"""
 SELECT row_id, taxon_concept_id, anomaly_score, CAST(anomaly_score >= {THRESHOLD} AS INTEGER) AS is_anomaly,
        latitude, longitude, reviewed FROM top"""
-NAMED_TOP_ANOMALIES_SQL = _scored_sql() + _TOP_SQL.format(k=TOP_K) + """
+NAMED_TOP_ANOMALIES_SQL = scored_model_sql() + _TOP_SQL.format(k=TOP_K) + """
 SELECT top.row_id, top.taxon_concept_id, taxa.common_name, taxa.scientific_name, top.observation_count,
        top.anomaly_score, top.anomaly_rank
 FROM top LEFT JOIN taxa ON taxa.taxon_concept_id = top.taxon_concept_id"""
-REVIEWED_IN_TOP_K_SQL = _scored_sql() + _TOP_SQL.format(k=TOP_K) + f"""
+REVIEWED_IN_TOP_K_SQL = scored_model_sql() + _TOP_SQL.format(k=TOP_K) + f"""
 SELECT count(*) AS k, count(*) FILTER (WHERE reviewed = 1) AS reviewed_rows,
        count(*) FILTER (WHERE anomaly_score >= {THRESHOLD}) AS flagged_rows, max(anomaly_rank) AS last_rank
 FROM top"""
-WRITE_RANKED_SCORES_SQL = _scored_sql() + f"""
+WRITE_RANKED_SCORES_SQL = scored_model_sql() + f"""
 SELECT row_id, taxon_concept_id, species_frequency, observation_count, latitude, longitude, day_sin, day_cos,
        reviewed, anomaly_score, CAST(anomaly_score >= {THRESHOLD} AS INTEGER) AS is_anomaly,
        dense_rank() OVER (ORDER BY score_key DESC) AS anomaly_rank
 FROM scored"""
-SCORE_BY_SPECIES_SQL = _scored_sql() + f"""
+SCORE_BY_SPECIES_SQL = scored_model_sql() + f"""
 SELECT taxon_concept_id, count(*) AS rows, avg(anomaly_score) AS mean_score, max(anomaly_score) AS max_score,
        count(*) FILTER (WHERE anomaly_score >= {THRESHOLD}) AS flagged_rows,
        count(*) FILTER (WHERE reviewed = 1) AS reviewed_rows
 FROM scored GROUP BY taxon_concept_id"""
-SCORE_HISTOGRAM_SQL = _scored_sql() + """,
+SCORE_HISTOGRAM_SQL = scored_model_sql() + """,
 rng AS (SELECT CASE WHEN min(anomaly_score) = max(anomaly_score) THEN min(anomaly_score) - 0.5
                     ELSE min(anomaly_score) END AS lo,
                CASE WHEN min(anomaly_score) = max(anomaly_score) THEN max(anomaly_score) + 0.5
@@ -170,7 +170,7 @@ FROM edges e LEFT JOIN scored s
 GROUP BY e.bin, e.lower, e.upper"""
 
 
-def _models_scored_sql() -> str:
+def _modelsscored_model_sql() -> str:
     """All saved models: per-model complete-row scores as CTE ``ms``."""
     return f"""
 WITH RECURSIVE
@@ -189,22 +189,22 @@ walk(model_id, row_id, tree_id, node_id) AS (
   WHERE n.split_feature IS NOT NULL
 ),
 leaf AS (
-  SELECT w.model_id, w.row_id, n.depth + {_c_sql('n.size')} AS path_length
+  SELECT w.model_id, w.row_id, n.depth + {c_sql('n.size')} AS path_length
   FROM walk w JOIN n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
   WHERE n.split_feature IS NULL
 ),
 mean AS (SELECT model_id, row_id, avg(path_length) AS m FROM leaf GROUP BY model_id, row_id),
 ms AS (
   SELECT mean.model_id, mean.row_id, c.reviewed,
-         CASE WHEN {_c_sql('fm.effective_sample_size')} > 0
-              THEN pow(2.0, -(mean.m / {_c_sql('fm.effective_sample_size')})) ELSE 0.0 END AS s,
-         round(CASE WHEN {_c_sql('fm.effective_sample_size')} > 0
-              THEN pow(2.0, -(mean.m / {_c_sql('fm.effective_sample_size')})) ELSE 0.0 END, 12) AS k
+         CASE WHEN {c_sql('fm.effective_sample_size')} > 0
+              THEN pow(2.0, -(mean.m / {c_sql('fm.effective_sample_size')})) ELSE 0.0 END AS s,
+         round(CASE WHEN {c_sql('fm.effective_sample_size')} > 0
+              THEN pow(2.0, -(mean.m / {c_sql('fm.effective_sample_size')})) ELSE 0.0 END, 12) AS k
   FROM mean JOIN c USING (row_id) JOIN forest_models fm USING (model_id)
 )"""
 
 
-AUC_PER_MODEL_SQL = _models_scored_sql() + """,
+AUC_PER_MODEL_SQL = _modelsscored_model_sql() + """,
 g AS (SELECT model_id, k, sum(reviewed) AS pos, sum(1 - reviewed) AS neg FROM ms GROUP BY model_id, k),
 r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_id ORDER BY k
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM g),
@@ -213,12 +213,36 @@ a AS (SELECT model_id, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
       FROM r GROUP BY model_id)
 SELECT fm.model_id, fm.n_trees, fm.effective_sample_size, a.auc
 FROM forest_models fm LEFT JOIN a USING (model_id)"""
-SCORE_SUMMARY_PER_MODEL_SQL = _models_scored_sql() + f"""
+SCORE_SUMMARY_PER_MODEL_SQL = _modelsscored_model_sql() + f"""
 SELECT model_id, count(*) AS rows, avg(s) AS score_mean, stddev_pop(s) AS score_std, min(s) AS score_min,
        median(s) AS score_median, max(s) AS score_max,
        count(*) FILTER (WHERE s >= {THRESHOLD}) AS flagged_rows
 FROM ms GROUP BY model_id"""
 
+def _bin_case(v: str, bins: int = 8) -> str:
+    parts = [f"WHEN {v} >= b[1] AND {v} <= b[2] THEN 'Q1'"]
+    parts += [f"WHEN {v} > b[{i}] AND {v} <= b[{i + 1}] THEN 'Q{i}'" for i in range(2, bins + 1)]
+    return "CASE " + " ".join(parts) + f" ELSE 'Q{bins}' END"
+
+
+# Exact octile boundaries of species_frequency over the complete rows.
+EXACT_BOUNDARIES_SQL = f"""
+SELECT p.position::INTEGER AS position,
+       (SELECT min(v) FROM (SELECT species_frequency AS v,
+                                   sum(count(*)) OVER (ORDER BY species_frequency) AS le
+                            FROM ({COMPLETE_FEATURE_ROWS_SQL}) c GROUP BY species_frequency) cum
+        WHERE cum.le * 8 >= p.position * (SELECT count(*) FROM ({COMPLETE_FEATURE_ROWS_SQL}) c2)) AS boundary
+FROM range(0, 9) p(position)
+"""
+
+REVIEWED_SHARE_BY_BIN_SQL = scored_model_sql() + f""",
+bounds AS (SELECT list(boundary ORDER BY position) AS b FROM ({EXACT_BOUNDARIES_SQL}) x),
+binned AS (SELECT s.*, {_bin_case('s.species_frequency')} AS freq_bin FROM scored s, bounds)
+SELECT freq_bin, count(*) AS rows, avg(CASE WHEN reviewed = 1 THEN 1.0 ELSE 0.0 END) AS reviewed_share,
+       avg(anomaly_score) AS mean_score
+FROM binned GROUP BY freq_bin"""
+
+
 FOREST_STRUCTURE_SUMMARY_SQL = """
 WITH n AS (SELECT * FROM forest_nodes),
 kids AS (SELECT model_id, tree_id, node_id // 2 AS parent, count(*) AS k FROM n WHERE node_id > 1

@@ -20,7 +20,7 @@ from sightscore.operators.quantiles import (
 from sightscore.operators.sampling import bernoulli_sample as keep_fraction
 from sightscore.operators.sampling import require_rows
 from sightscore.plans.common import complete_features
-from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL
+from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL, EXACT_BOUNDARIES_SQL
 from sightscore.sources.tables import read_table
 
 FREQ = "species_frequency"
@@ -39,16 +39,7 @@ SELECT reviewed, count(*) AS rows, coalesce(reviewed IN (0, 1), false) AS valid
 FROM sighting_features GROUP BY reviewed
 """
 
-EXACT_FREQUENCY_BOUNDARIES_SQL = f"""
-WITH c AS ({COMPLETE_FEATURE_ROWS_SQL}),
-v AS (SELECT species_frequency AS v, count(*) AS n FROM c GROUP BY 1),
-cum AS (SELECT v, sum(n) OVER (ORDER BY v) AS le FROM v),
-tot AS (SELECT count(*) AS total FROM c),
-pos AS (SELECT range AS position FROM range(0, 9))
-SELECT CAST(position AS INTEGER) AS position,
-       (SELECT min(v) FROM cum, tot WHERE cum.le * 8 >= pos.position * tot.total) AS boundary
-FROM pos
-"""
+EXACT_FREQUENCY_BOUNDARIES_SQL = EXACT_BOUNDARIES_SQL
 
 
 # --- jobs --------------------------------------------------------------------
