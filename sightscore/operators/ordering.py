@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightscore.sources.workspace import materialize
+
 
 def _default_ranges(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -62,6 +64,9 @@ def running_totals(
     (descending when asked).
     """
     n_ranges = ranges or _default_ranges(distinct)
+    # Read three times below (sketch, running sums, range totals); written once
+    # so an expensive input such as scoring is not recomputed for each.
+    distinct = materialize(distinct)
     v = F.col(value)
     staged = distinct.withColumn("_range", F.lit(0))
     if n_ranges > 1:
