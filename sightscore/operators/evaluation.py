@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightscore.operators.ordering import exact_median, running_totals
+from sightscore.sources.workspace import materialize
 
 
 def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -126,3 +127,66 @@ def threshold_sweep(df: DataFrame, score: str, label: str, thresholds: Sequence[
         F.when(F.col("flagged") > 0, F.col("true_flags") / F.col("flagged")).alias("precision"),
         F.when(F.col("_p") > 0, F.col("true_flags") / F.col("_p")).alias("recall"),
     )
+
+
+def score_report(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC and score statistics per ``by`` group from one ordered table.
+
+    Rows are reduced to one row per (group, score) with row, positive and
+    negative counts; that table is ordered once (see :func:`running_totals`)
+    and gives everything: rows, positives, negatives, AUC, mean, population
+    deviation, min, exact median and max. Labels other than 0 and 1 fail.
+    """
+    lab = F.col(label)
+    checked = F.when(lab.isin(0, 1), lab).otherwise(
+        F.raise_error(F.lit(f"label {label} must be 0 or 1")).cast("int")
+    )
+    counts = df.groupBy(*by, score).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(checked == 1, 1).otherwise(0)).cast("long").alias("_pos"),
+        F.sum(F.when(checked == 0, 1).otherwise(0)).cast("long").alias("_neg"),
+    )
+    # Read by the totals, the spread and the median below: written once.
+    ordered = materialize(running_totals(counts, score, ("_n", "_neg"), by))
+    s = F.col(score)
+    n = F.col("_n").cast("double")
+    totals = ordered.groupBy(*by).agg(
+        F.sum("_n").alias("rows"),
+        F.sum("_pos").alias("positives"),
+        F.sum("_neg").alias("negatives"),
+        (F.sum(s * n) / F.sum(n)).alias("score_mean"),
+        F.min(s).alias("score_min"),
+        F.max(s).alias("score_max"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before").cast("double") + F.col("_neg") / 2.0)).alias("_area"),
+    )
+    if by:
+        staged = ordered.join(totals.select(*by, "rows", "score_mean"), list(by))
+    else:
+        staged = ordered.withColumns(
+            {"rows": totals.select("rows").scalar(), "score_mean": totals.select("score_mean").scalar()}
+        )
+    lo = F.floor((F.col("rows") + 1) / 2)
+    hi = F.floor(F.col("rows") / 2) + 1
+    start = F.col("_n_before")
+    end = F.col("_n_before") + F.col("_n")
+    middle = ((start < lo) & (lo <= end)) | ((start < hi) & (hi <= end))
+    spread = staged.groupBy(*by).agg(
+        F.sqrt(F.sum(n * (s - F.col("score_mean")) ** 2) / F.sum(n)).alias("score_std"),
+        F.avg(F.when(middle, s)).alias("score_median"),
+    )
+    pq = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    out = totals.join(spread, list(by)) if by else totals.withColumns(
+        {"score_std": spread.select("score_std").scalar(), "score_median": spread.select("score_median").scalar()}
+    )
+    return out.select(
+        *by,
+        F.col("rows").cast("long"),
+        F.col("positives").cast("long"),
+        F.col("negatives").cast("long"),
+        F.when(pq > 0, F.col("_area") / pq).alias("auc"),
+        "score_mean",
+        "score_std",
+        "score_min",
+        "score_median",
+        "score_max",
+    )

@@ -136,7 +136,9 @@ def load_saved_forest(models: DataFrame, nodes: DataFrame, model_id: int) -> For
         raise ValueError(f"model {model_id} not found")
     m = meta[0]
     table = with_leaf_path_lengths(nodes.filter(F.col("model_id") == F.lit(model_id)).drop("model_id"))
-    pdf = collect_nodes(table, f"model {model_id}")
+    # Trees of psi rows have at most 2 psi - 1 nodes each.
+    bound = int(m["n_trees"]) * (2 * int(m["effective_sample_size"]) - 1)
+    pdf = collect_nodes(table, f"model {model_id}", bound)
     return Forest(
         nodes=pdf,
         n_trees=int(m["n_trees"]),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightscore.sources.workspace import materialize
+
 
 def key_counts(df: DataFrame, key: str, out: str = "species_count") -> DataFrame:
     """Rows per distinct ``key`` value (partial aggregation, then one shuffle of keys)."""
@@ -19,11 +21,12 @@ def relative_frequency(
 ) -> DataFrame:
     """Each key's share of rows: its count over the total of all counts.
 
-    The total is a scalar subquery over the per-key counts; Spark reuses the
-    counts' shuffle for it, so the input is aggregated once and nothing is
-    collected. With no rows the result is empty.
+    The per-key counts (one row per key, partially aggregated) are written
+    once to the shared checkpoint folder; the total is a scalar subquery over
+    them, so the input is aggregated once and nothing is collected. With no
+    rows the result is empty.
     """
-    counts = key_counts(df, key, count_col)
+    counts = materialize(key_counts(df, key, count_col))
     total = counts.select(F.sum(count_col)).scalar()
     return counts.withColumn(out, F.col(count_col).cast("double") / total.cast("double"))
 

@@ -63,7 +63,11 @@ def compile_forest(nodes: pd.DataFrame, bits: int) -> CompiledForest:
         raise ValueError("every internal node needs both children")
     left = np.where(is_leaf, slot, pos_c)
     feature = np.where(is_leaf, 0, nodes["split_feature"].fillna(0).to_numpy()).astype(np.int64)
-    threshold = np.where(is_leaf, np.inf, nodes["split_value"].fillna(0.0).to_numpy(dtype=np.float64))
+    # "Strictly below a null split value" is never true, so such a node sends
+    # every row right: a threshold of -inf does the same.
+    threshold = np.where(
+        is_leaf, np.inf, nodes["split_value"].astype("float64").fillna(-np.inf).to_numpy(dtype=np.float64)
+    )
     path = np.where(is_leaf, nodes["path_length"].fillna(0.0).to_numpy(dtype=np.float64), 0.0)
     scale = float(2**bits)
     path_fixed = np.rint(path * scale).astype(np.int64)

@@ -80,9 +80,9 @@ SELECT p.*,
     WHEN NOT (effort_distance_km IS NULL OR effort_distance_km <= 10) THEN 6
     WHEN taxon_concept_id IS NULL THEN 7
     WHEN observation_date IS NULL THEN 8
-    WHEN observation_count IS NULL OR isnan(observation_count)
-      OR latitude IS NULL OR isnan(latitude)
-      OR longitude IS NULL OR isnan(longitude) OR reviewed IS NULL THEN 9
+    WHEN observation_count IS NULL OR (NOT isfinite(observation_count) AND NOT isinf(observation_count))
+      OR latitude IS NULL OR (NOT isfinite(latitude) AND NOT isinf(latitude))
+      OR longitude IS NULL OR (NOT isfinite(longitude) AND NOT isinf(longitude)) OR reviewed IS NULL THEN 9
   END AS failed_step
 FROM ({PARSED_EXPORT_SQL}) p
 """
@@ -348,13 +348,6 @@ def tsv_export_round_trip(spark: SparkSession, folder: str, out: str | None = No
     """
     raw = export_table(spark, folder)
     target = out or shared_folder(spark, "export-tsv")
-    (
-        raw.write.mode("overwrite")
-        .option("header", True)
-        .option("sep", "\t")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(target)
-    )
+    write_tsv(raw, target)
     back = read_raw_tsv(spark, target)
     return back.select(*ROUND_TRIP_COLUMNS)

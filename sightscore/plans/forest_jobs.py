@@ -4,6 +4,8 @@ experiments, the hyperparameter grid and end-to-end runs from the export."""
 from __future__ import annotations
 
 import time
+
+import pandas as pd
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +27,7 @@ from sightscore.config import (
     TREE_GRID,
 )
 from sightscore.functions.pathlength import average_path_length_expr
-from sightscore.operators.evaluation import histogram, roc_auc, score_summary
+from sightscore.operators.evaluation import histogram, score_report
 from sightscore.operators.features import assert_binary_label, assert_finite
 from sightscore.operators.forest import (
     Forest,
@@ -218,21 +220,20 @@ def run_experiment(
     t1 = time.perf_counter()
     scored = materialize(with_scores(rows.select(id_col, label, *features), forest, features=features))
     t2 = time.perf_counter()
-    auc = roc_auc(scored, "anomaly_score", label).first()
-    stats = score_summary(scored, "anomaly_score").first()
+    report = score_report(scored, "anomaly_score", label).first()
     train, evaluate = t1 - t0, t2 - t1
     return Row(
         n_trees=n_trees,
         sample_size=forest.sample_size,
-        auc=auc["auc"],
+        auc=report["auc"],
         train_time_sec=train,
         eval_time_sec=evaluate,
         total_time_sec=train + evaluate,
-        score_mean=stats["score_mean"],
-        score_std=stats["score_std"],
-        score_min=stats["score_min"],
-        score_median=stats["score_median"],
-        score_max=stats["score_max"],
+        score_mean=report["score_mean"],
+        score_std=report["score_std"],
+        score_min=report["score_min"],
+        score_median=report["score_median"],
+        score_max=report["score_max"],
     )
 
 
@@ -294,14 +295,14 @@ def experiment_grid(
     shared fit per sample size (see :func:`grid_scores`). Per-point timings
     need separate runs (:func:`timed_grid`), so they are null here. Points
     whose psi is clamped to the row count repeat the clamped value."""
-    scores = materialize(grid_scores(rows, tree_grid, sample_grid, seed, id_col, features, (label,)))
+    n = rows.count()
+    scores = grid_scores(rows, tree_grid, sample_grid, seed, id_col, features, (label,), n_rows=n)
     keys = ["n_trees", "sample_size"]
-    auc = roc_auc(scores, "anomaly_score", label, by=keys)
-    stats = score_summary(scores, "anomaly_score", by=keys)
+    report = score_report(scores, "anomaly_score", label, by=keys)
+    clamped = F.least(F.col("sample_size"), F.lit(n)).cast("int").alias("effective_sample_size")
     nulls = {c: F.lit(None).cast("double") for c in ("train_time_sec", "eval_time_sec", "total_time_sec")}
     res = (
-        stats.join(auc.select(*keys, "auc"), keys)
-        .join(scores.select(*keys, "effective_sample_size").distinct(), keys)
+        report.select("*", clamped)
         .withColumns(nulls)
         .select(
             "n_trees",
@@ -365,35 +366,53 @@ THROUGHPUT_SCHEMA = T.StructType(
         T.StructField("sample_size", T.IntegerType()),
         T.StructField("seconds", T.DoubleType()),
         T.StructField("rows_per_sec", T.DoubleType()),
+        T.StructField("rows_per_core_sec", T.DoubleType()),
     ]
 )
 
 
-def scoring_throughput(rows: DataFrame, forest: Forest, cores: Sequence[int]) -> list[Row]:
-    """Rows per second of scoring ``rows`` with ``forest`` when the rows are
-    split over each number of tasks in ``cores`` (at most one task per core)."""
-    out = []
+def scoring_throughput(rows: DataFrame, forest: Forest) -> Row:
+    """Rows per second of scoring ``rows`` with ``forest`` at the session's
+    parallelism, and rows per second of one core (rows over the summed
+    running time of the scoring tasks)."""
+    spark = rows.sparkSession
     n = rows.count()
-    for c in cores:
-        part = rows.repartition(c)
-        part = materialize(part)
-        scored = with_scores(part, forest)
-        t0 = time.perf_counter()
-        scored.select(F.sum("anomaly_score")).collect()
-        secs = time.perf_counter() - t0
-        out.append(Row(cores=c, rows=n, n_trees=forest.n_trees, sample_size=forest.sample_size,
-                       seconds=secs, rows_per_sec=n / secs if secs > 0 else None))
-    return out
+    scored = with_scores(rows, forest)
+    t0 = time.perf_counter()
+    scored.select(F.sum("anomaly_score")).collect()
+    secs = time.perf_counter() - t0
+    busy = _task_seconds(scored)
+    return Row(
+        cores=spark.sparkContext.defaultParallelism,
+        rows=n,
+        n_trees=forest.n_trees,
+        sample_size=forest.sample_size,
+        seconds=secs,
+        rows_per_sec=n / secs if secs > 0 else None,
+        rows_per_core_sec=n / busy if busy > 0 else None,
+    )
+
+
+def _task_seconds(scored: DataFrame) -> float:
+    """Summed wall time of the tasks that score ``scored``, each task timing
+    its own partition (no data leaves the executors but one number per task)."""
+
+    def timed(batches):
+        start = time.perf_counter()
+        for _ in batches:
+            pass
+        yield pd.DataFrame({"secs": [time.perf_counter() - start]})
+
+    per_task = scored.select("anomaly_score").mapInPandas(timed, "secs double")
+    return float(per_task.select(F.sum("secs")).first()[0] or 0.0)
 
 
 def scoring_throughput_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring rate of the default forest (100 trees, psi 256) over the
-    complete rows with 1, 2, 4, ... tasks up to the session's parallelism."""
+    complete rows, for the session's core count and per core."""
     rows = experiment_input(complete_features(spark, folder))
     forest = fit_forest(rows, N_TREES, SAMPLE_SIZE, SEED)
-    most = spark.sparkContext.defaultParallelism
-    cores = sorted({1, *[2**k for k in range(1, 16) if 2**k <= most], most})
-    return spark.createDataFrame(scoring_throughput(rows, forest, cores), THROUGHPUT_SCHEMA)
+    return spark.createDataFrame([scoring_throughput(rows, forest)], THROUGHPUT_SCHEMA)
 
 
 # --- end-to-end runs from the raw export ---------------------------------------
@@ -401,12 +420,13 @@ def scoring_throughput_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 EXPORT_OUTPUT = ("global_unique_identifier", "taxon_concept_id", *FEATURES, "reviewed", *SCORED_COLUMNS)
 
 
-def score_export(raw: DataFrame, out: str | None = None) -> Detection:
+def score_export(raw: DataFrame, out: str | None = None, carry: tuple[str, ...] = ()) -> Detection:
     """Prepare the raw export into feature rows and detect anomalies among all
     kept lines. Each kept line gets a line id at the scan (the export has no
-    unique key); the prepared rows are written once and reused."""
+    unique key); the prepared rows are written once and reused. ``carry``
+    names extra raw columns passed through to the result."""
     lines = raw.withColumn("_line_id", F.monotonically_increasing_id())
-    prepared = materialize(prepare_observations(lines, carry=("_line_id", "global_unique_identifier")))
+    prepared = materialize(prepare_observations(lines, carry=("_line_id", "global_unique_identifier", *carry)))
     return detect_anomalies(
         prepared, id_col="_line_id", tie_break=["global_unique_identifier", "_line_id"], out=out
     )

@@ -17,7 +17,7 @@ from sightscore.config import DEFAULT_MODEL_ID, FEATURES, THRESHOLD, TOP_K, PREV
 from sightscore.functions.pathlength import EULER_GAMMA, harmonic_number, score_from_mean_path
 from sightscore.operators.evaluation import histogram, roc_auc, score_summary, threshold_sweep
 from sightscore.operators.forest import flag, mean_path_columns, tree_path_lengths as route_per_tree
-from sightscore.operators.forest import with_leaf_path_lengths, with_scores
+from sightscore.operators.forest import with_leaf_path_lengths
 from sightscore.operators.features import assert_finite
 from sightscore.operators.ordering import dense_rank_desc, ranks_within, top_rows
 from sightscore.operators.quantiles import exact_boundaries, label_bins
@@ -46,12 +46,12 @@ SELECT row_id, taxon_concept_id, species_frequency, observation_count, latitude,
        day_sin, day_cos, reviewed
 FROM sighting_features
 WHERE taxon_concept_id IS NOT NULL
-  AND species_frequency IS NOT NULL AND NOT isnan(species_frequency)
-  AND observation_count IS NOT NULL AND NOT isnan(observation_count)
-  AND latitude IS NOT NULL AND NOT isnan(latitude)
-  AND longitude IS NOT NULL AND NOT isnan(longitude)
-  AND day_sin IS NOT NULL AND NOT isnan(day_sin)
-  AND day_cos IS NOT NULL AND NOT isnan(day_cos)
+  AND species_frequency IS NOT NULL AND NOT (NOT isfinite(species_frequency) AND NOT isinf(species_frequency))
+  AND observation_count IS NOT NULL AND NOT (NOT isfinite(observation_count) AND NOT isinf(observation_count))
+  AND latitude IS NOT NULL AND NOT (NOT isfinite(latitude) AND NOT isinf(latitude))
+  AND longitude IS NOT NULL AND NOT (NOT isfinite(longitude) AND NOT isinf(longitude))
+  AND day_sin IS NOT NULL AND NOT (NOT isfinite(day_sin) AND NOT isinf(day_sin))
+  AND day_cos IS NOT NULL AND NOT (NOT isfinite(day_cos) AND NOT isinf(day_cos))
   AND reviewed IS NOT NULL
 """
 

@@ -70,11 +70,20 @@ def _cast_text(c: Column, dtype: T.DataType) -> Column:
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> None:
     """Write ``df`` as delimited text with a header, replacing earlier output.
 
-    Files are written in parallel; ``single_file`` funnels the rows through one
-    task and is meant only for small report tables.
+    Values are written as they are, surrounding spaces included (Spark's text
+    writer would trim them). Files are written in parallel; ``single_file``
+    funnels the rows through one task and is meant only for small report
+    tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_tsv(df: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sightscore.operators.evaluation import histogram, roc_auc, score_summary, threshold_sweep
+from sightscore.operators.evaluation import histogram, roc_auc, score_report, score_summary, threshold_sweep
 from sightscore.operators.ordering import dense_rank_desc, exact_median, ranks_within, running_totals, top_rows
 
 
@@ -126,3 +126,19 @@ def test_threshold_sweep(spark):
     assert (got[0.5]["flagged"], got[0.5]["true_flags"]) == (3, 2)
     assert got[0.6]["precision"] == 0.5 and got[0.6]["recall"] == 0.5
     assert got[0.8]["flagged"] == 0 and got[0.8]["precision"] is None
+
+
+def test_score_report_equals_separate_measures(scores):
+    rep = {r["g"]: r for r in score_report(scores, "s", "y", by=["g"]).collect()}
+    auc = {r["g"]: r["auc"] for r in roc_auc(scores, "s", "y", by=["g"]).collect()}
+    summ = {r["g"]: r for r in score_summary(scores, "s", by=["g"]).collect()}
+    for g in rep:
+        assert rep[g]["auc"] == pytest.approx(auc[g], abs=1e-12)
+        for k in ("rows", "score_min", "score_max", "score_median"):
+            assert rep[g][k] == summ[g][k]
+        assert rep[g]["score_mean"] == pytest.approx(summ[g]["score_mean"], rel=1e-12)
+        assert rep[g]["score_std"] == pytest.approx(summ[g]["score_std"], rel=1e-9)
+    whole = score_report(scores, "s", "y").first()
+    pdf = scores.toPandas()
+    assert whole["score_median"] == pytest.approx(float(np.median(pdf["s"])))
+    assert whole["score_std"] == pytest.approx(float(np.std(pdf["s"])), rel=1e-9)

@@ -1,7 +1,6 @@
 """Average path length c(n) and the score formula."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sightscore.functions.pathlength import average_path_length, average_path_length_expr, score_from_mean_path
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import types as T
 
-from sightscore.sources.delimited import read_raw_tsv, read_typed_csv, write_csv
+from sightscore.sources.delimited import read_raw_tsv, read_typed_csv, write_csv, write_tsv
 
 
 def test_tsv_round_trip_keeps_values(spark, scratch):
@@ -16,10 +16,7 @@ def test_tsv_round_trip_keeps_values(spark, scratch):
     ]
     df = spark.createDataFrame(rows, "gid string, category string, comment string, other string")
     path = os.path.join(scratch, "tsv")
-    (
-        df.write.option("header", True).option("sep", "\t")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
+    write_tsv(df, path)
     back = {r["gid"]: r for r in read_raw_tsv(spark, path).collect()}
     assert back["id-1"]["category"] == " species "
     assert back["id-1"]["comment"] == "Grüße, \"quoted\" text"
