@@ -8,6 +8,7 @@ from sightscore.plans import export_jobs as J
 from sightscore.plans import forest_jobs as FJ
 from sightscore.plans import grid_jobs as G
 from sightscore.plans import model_jobs as M
+from sightscore.plans import review_jobs as R
 from sightscore.plans import sampling_jobs as S
 from sightscore.streaming import export_streams as ES
 from sightscore.streaming import feature_streams as FS
@@ -65,6 +66,8 @@ PAIRS = {
     "stream_latest_versions": (ES.stream_latest_versions, ES.STREAM_LATEST_VERSIONS_SQL),
     "upsert_prepared_observations": (ES.upsert_prepared_observations, ES.UPSERT_PREPARED_OBSERVATIONS_SQL),
     "stream_flag_features": (FS.stream_flag_features, FS.STREAM_FLAG_FEATURES_SQL),
+    "checklist_consistency": (R.checklist_consistency, R.CHECKLIST_CONSISTENCY_SQL),
+    "late_edit_report": (R.late_edit_report, R.LATE_EDIT_REPORT_SQL),
 }
 
 
@@ -83,3 +86,11 @@ def test_query_matches_sql(spark, folder, con, name):
     job, sql = PAIRS[name]
     problems = compare(job(spark, folder), con, sql)
     assert not problems, problems
+
+
+def test_observer_rates_cover_every_kept_line(spark, folder):
+    rates = R.observer_anomaly_rate(spark, folder).collect()
+    kept = J.prepare_observations_job(spark, folder).count()
+    assert sum(r["lines"] for r in rates) == kept
+    assert all(0 <= r["flagged_lines"] <= r["lines"] for r in rates)
+    assert all(r["flagged_share"] == r["flagged_lines"] / r["lines"] for r in rates)
