@@ -170,3 +170,56 @@ def rejected_lines(raw: DataFrame, columns: Sequence[str] | None = None, **limit
     if "failed_step" not in names:
         selected.append(F.col("failed_step"))
     return out.select(*selected)
+
+
+# --- the cleaning steps as separate operators -----------------------------------
+# Each works on parsed columns (see parse_export) and keeps the same rows as the
+# corresponding step of keep_predicate.
+
+
+def select_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The listed columns that ``df`` has, in list order (names match after
+    trimming surrounding white space)."""
+    by_name = {c.strip(): c for c in df.columns}
+    return df.select(*[F.col(by_name[c]).alias(c) for c in columns if c in by_name])
+
+
+def trim_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Remove leading and trailing spaces from the given text columns."""
+    return df.withColumns({c: trimmed(c) for c in columns})
+
+
+def filter_category(df: DataFrame, value: str = "species", column: str = "category") -> DataFrame:
+    """Rows whose category equals ``value`` (case matters; null is dropped)."""
+    return df.filter(F.coalesce(F.col(column) == F.lit(value), F.lit(False)))
+
+
+def filter_non_exotic(df: DataFrame, allow: Sequence[str] = (), column: str = "exotic_code") -> DataFrame:
+    """Rows with no exotic code (null or empty), or one of ``allow``."""
+    return df.filter(F.coalesce(F.col(column), F.lit("")).isin("", *allow))
+
+
+def filter_observation_type(df: DataFrame, types: Sequence[str] = KEPT_TYPES, column: str = "observation_type") -> DataFrame:
+    """Rows whose protocol is one of ``types``."""
+    return df.filter(F.coalesce(F.col(column).isin(*types), F.lit(False)))
+
+
+def filter_complete_checklists(df: DataFrame, column: str = "all_species_reported") -> DataFrame:
+    """Rows from checklists that report every species seen (flag 1)."""
+    return df.filter(F.coalesce(F.col(column) == F.lit(1), F.lit(False)))
+
+
+def filter_duration(df: DataFrame, max_minutes: float = MAX_DURATION_MINUTES, column: str = "duration_minutes") -> DataFrame:
+    """Rows with a duration of at most ``max_minutes``; a missing duration is dropped."""
+    return df.filter(F.coalesce(F.col(column) <= F.lit(float(max_minutes)), F.lit(False)))
+
+
+def filter_distance(df: DataFrame, max_km: float = MAX_DISTANCE_KM, column: str = "effort_distance_km") -> DataFrame:
+    """Rows with a distance of at most ``max_km``; a missing distance is kept
+    (stationary counts have none)."""
+    return df.filter(F.col(column).isNull() | (F.col(column) <= F.lit(float(max_km))))
+
+
+def filter_has_key(df: DataFrame, key: str = "taxon_concept_id") -> DataFrame:
+    """Rows with a species id ('' counts as present)."""
+    return df.filter(F.col(key).isNotNull())

@@ -136,6 +136,12 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
     return middle.groupBy(*by).agg(F.avg(value).alias(out))
 
 
+def sort_by_score(df: DataFrame, score: str = "anomaly_score", tie_break: Sequence[str] = ()) -> DataFrame:
+    """The whole table by descending score, ties by ``tie_break`` ascending; a
+    global sort that range-partitions the rows (for ordered output only)."""
+    return df.orderBy(F.col(score).desc(), *[F.col(c).asc() for c in tie_break])
+
+
 def top_rows(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``: each task keeps its own best k, then k
     rows per task are merged (planned as TakeOrderedAndProject)."""

@@ -150,3 +150,37 @@ def test_blank_species_id_kept_as_empty(spark):
 def test_first_failed_step_null_for_kept(spark):
     p = parse_export(frame(spark, [VALID])).select(first_failed_step().alias("s")).first()
     assert p["s"] is None
+
+
+def test_filters_one_by_one_equal_the_cleaning(spark):
+    from sightscore.operators import cleaning as c
+
+    rows = [dict(VALID, **{col: v, "global_unique_identifier": f"id-{i}"}) for i, (col, v, _) in enumerate(CASES)]
+    parsed = parse_export(frame(spark, rows), keep=("global_unique_identifier",))
+    staged = parsed
+    for step in (
+        c.filter_category,
+        c.filter_non_exotic,
+        c.filter_observation_type,
+        c.filter_complete_checklists,
+        c.filter_duration,
+        c.filter_distance,
+        c.filter_has_key,
+    ):
+        staged = step(staged)
+    staged = staged.filter(F.col("observation_date").isNotNull()).dropna(
+        subset=["observation_count", "latitude", "longitude", "reviewed"]
+    )
+    one_by_one = sorted(r[0] for r in staged.select("global_unique_identifier").collect())
+    together = sorted(r[0] for r in clean_export(frame(spark, rows), keep=("global_unique_identifier",))
+                      .select("global_unique_identifier").collect())
+    assert one_by_one == together
+
+
+def test_select_present_and_trim(spark):
+    from sightscore.operators.cleaning import select_present, trim_strings
+
+    df = frame(spark, [dict(VALID, category=" species ")]).withColumnRenamed("latitude", " latitude ")
+    out = select_present(df, ["latitude", "missing", "category"])
+    assert out.columns == ["latitude", "category"]
+    assert trim_strings(out, ["category"]).first()["category"] == "species"
