@@ -228,3 +228,22 @@ def test_mean_path_chunked_equals_whole(spark, rows, forest, monkeypatch):
     merged = whole.merge(chunked, on="row_id")
     assert (merged["m_x"] == merged["m_y"]).all()
     assert not math.isnan(merged["m_x"].iloc[0])
+
+
+def test_shared_grid_equals_separate_experiments(spark, rows):
+    from sightscore.plans.forest_jobs import experiment_grid, experiment_input, run_experiment
+
+    data = experiment_input(rows, FEATS)
+    grid = {
+        (r["n_trees"], r["sample_size"]): r
+        for r in experiment_grid(data, tree_grid=(3, 6), sample_grid=(4, 16), seed=5, features=FEATS).collect()
+    }
+    assert len(grid) == 4
+    for t in (3, 6):
+        for s in (4, 16):
+            one = run_experiment(data, t, s, seed=5, features=FEATS)
+            shared = grid[(t, s)]
+            assert shared["auc"] == pytest.approx(one["auc"], abs=1e-12)
+            for k in ("score_mean", "score_std", "score_min", "score_median", "score_max"):
+                assert shared[k] == pytest.approx(one[k], rel=1e-12, abs=1e-12)
+            assert shared["train_time_sec"] is None and one["train_time_sec"] > 0
