@@ -370,7 +370,7 @@ def grow_forests(
 
     # An explicit split by tree keeps adaptive execution from merging this
     # small but CPU-heavy shuffle into a single task.
-    parts = max(1, min(n_trees * len(specs), samples.sparkSession.sparkContext.defaultParallelism * 2))
+    parts = max(1, min(n_trees * len(specs), samples.sparkSession.sparkContext.defaultParallelism * 4))
     flat = flat.repartition(parts, "sample_size", "tree_id")
     grown = flat.groupBy("sample_size", "tree_id").applyInPandas(grow, GROWN_SCHEMA)
     # A tree of psi rows has at most 2 psi - 1 nodes.

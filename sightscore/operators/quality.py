@@ -66,8 +66,8 @@ def duplicate_lines(raw: DataFrame, id_columns: Sequence[str] = ("global_unique_
     return grouped.filter(F.col("copies") > 1).select(*id_columns, "copies")
 
 
-def unmatched_keys(raw: DataFrame, reference: DataFrame, key: str = "taxon_concept_id") -> DataFrame:
-    """Trimmed, non-null key values matching no ``reference`` key exactly, with
+def unmatched_keys(raw: DataFrame, known: DataFrame, key: str = "taxon_concept_id") -> DataFrame:
+    """Trimmed, non-null key values matching no ``known`` key exactly, with
     the number of lines carrying each.
 
     Lines are counted per key first (partial aggregation), so only distinct
@@ -79,7 +79,7 @@ def unmatched_keys(raw: DataFrame, reference: DataFrame, key: str = "taxon_conce
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return counts.join(reference.select(key), on=key, how="left_anti")
+    return counts.join(known.select(key), on=key, how="left_anti")
 
 
 def latest_versions(

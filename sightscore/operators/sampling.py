@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sightscore.functions.draws import bits_below, uniform_bits, uniform_draw
 
 # Purpose tags keep the draws of different samplers unrelated.
-BERNOULLI_TAG = "bernoulli"
-TREE_SAMPLE_TAG = "tree-sample"
+BERNOULLI_TAG = 1
+TREE_SAMPLE_TAG = 2
 
 
 def bernoulli_sample(
@@ -92,16 +92,13 @@ def draw_tree_samples(
     x = F.array(*[F.col(f).cast("double") for f in features]).alias("x")
     while True:
         cut = bits_below(rate) if rate < 1.0 else None
-        all_trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
-        if cut is None:
-            chosen = all_trees
-        else:
-            chosen = F.filter(all_trees, lambda t: uniform_bits(seed, TREE_SAMPLE_TAG, t, rid) < F.lit(cut))
-        cands = (
-            df.select(rid, x, F.explode(chosen).alias("tree_id"))
-            .withColumn("_key", uniform_bits(seed, TREE_SAMPLE_TAG, F.col("tree_id"), rid))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        # One (row, tree) pair per row and tree, filtered by a hashed key inside
+        # generated code; only pairs under the cut reach the shuffle.
+        pairs = df.select(rid, x, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
+        key = uniform_bits(seed, TREE_SAMPLE_TAG, F.col("tree_id"), rid)
+        if cut is not None:
+            pairs = pairs.filter(key < F.lit(cut))
+        cands = pairs.withColumn("_key", key).persist(StorageLevel.MEMORY_AND_DISK)
         if cut is None:
             break
         full = cands.groupBy("tree_id").count().filter(F.col("count") >= need).count()

@@ -1,4 +1,4 @@
-"""Quantile boundaries, bin labels and reproducible Bernoulli samples."""
+"""Quantile boundaries, bin labels and reproducible Bernoulli samples, on made-up values."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Named queries against their reference SQL on the small and the odd tables."""
+"""Named queries against SQL statements of the same results, on the small and the odd tables."""
 
 import os
 
