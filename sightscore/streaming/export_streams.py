@@ -21,7 +21,7 @@ from sightscore.plans.export_jobs import (
 from sightscore.plans.prepare import prepare_observations
 from sightscore.sources.tables import read_table
 from sightscore.sources.workspace import shared_folder
-from sightscore.streaming.versioned import read_latest, write_version
+from sightscore.streaming.versioned import read_latest, touched_buckets, write_version
 
 EXPORT = "sighting_export"
 
@@ -122,15 +122,20 @@ def start_latest_versions(
     paths: StreamPaths,
     key: str = "global_unique_identifier",
     version: str = "last_edited_date",
+    buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the latest version of each record in a versioned target: batch k
-    merges into the state left by the batches before it and writes version k."""
+    """Keep the latest version of each record in a bucketed, versioned target:
+    batch k merges its rows into the current state of the buckets they fall
+    in and writes version k of those buckets only."""
     spark = stream.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(spark, paths.output, before=batch_id)
-        write_version(merge_latest(previous, batch, key, version), paths.output, batch_id)
+        touched = touched_buckets(batch, key, buckets)
+        if not touched:
+            return
+        previous = read_latest(spark, paths.output, before=batch_id, buckets=touched)
+        write_version(merge_latest(previous, batch, key, version), paths.output, batch_id, key, buckets)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -140,26 +145,36 @@ def start_latest_versions(
 def start_prepared_upserts(
     stream: DataFrame,
     paths: StreamPaths,
+    buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep prepared feature rows current as export batches arrive.
 
     Each batch is merged into the latest raw version of every record (later
-    edit wins); the feature table is then rebuilt from those versions, since
-    species frequencies depend on the whole table. A record whose latest
-    version fails cleaning drops out. Both targets are versioned by batch, so
-    a restart neither loses nor doubles a merge.
+    edit wins), rewriting only the key buckets it touches; the feature table
+    is then rebuilt from those versions, since species frequencies depend on
+    the whole table. A record whose latest version fails cleaning drops out.
+    Both targets are versioned by batch, so a restart neither loses nor
+    doubles a merge.
     """
     spark = stream.sparkSession
+    key = "global_unique_identifier"
     raw_path = f"{paths.output}/latest_raw"
     prepared_path = f"{paths.output}/prepared"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(spark, raw_path, before=batch_id)
-        merged = merge_latest(previous, batch, "global_unique_identifier", "last_edited_date")
-        write_version(merged, raw_path, batch_id)
+        touched = touched_buckets(batch, key, buckets)
+        if not touched:
+            return
+        previous = read_latest(spark, raw_path, before=batch_id, buckets=touched)
+        merged = merge_latest(previous, batch, key, "last_edited_date")
+        write_version(merged, raw_path, batch_id, key, buckets)
         current = read_latest(spark, raw_path)
-        write_version(prepare_observations(current), prepared_path, batch_id)
+        # Every record keeps a row, flagged when its latest version passes
+        # cleaning, so a bucket whose records all fail still gets a version.
+        features = prepare_observations(current).withColumn("kept", F.lit(True))
+        rows = current.select(key).join(features, key, "left").withColumn("kept", F.coalesce("kept", F.lit(False)))
+        write_version(rows, prepared_path, batch_id, key, buckets)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -210,7 +225,13 @@ def upsert_prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared feature rows of the latest version of every export record."""
     paths = StreamPaths.fresh(spark, "upsert-prepared")
     finish(start_prepared_upserts(table_stream(spark, folder, EXPORT), paths))
-    return read_latest(spark, f"{paths.output}/prepared")
+    return read_prepared(spark, paths)
+
+
+def read_prepared(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The current prepared feature rows of a prepared-upsert stream."""
+    rows = read_latest(spark, f"{paths.output}/prepared")
+    return rows.filter(F.col("kept")).drop("kept")
 
 
 # --- SQL statements of the same final results -----------------------------------

@@ -1,41 +1,65 @@
-"""A table kept as numbered versions, for keyed upserts without a table format.
+"""A keyed table kept as numbered versions of hash buckets, for upserts
+without a table format.
 
-Version ``k`` is written by micro-batch ``k`` as one partition
-(``version=k``) with dynamic partition overwrite, so replaying a batch after a
-failure replaces its own version and nothing else. Readers take the highest
-version.
+Rows live in partitions ``bucket=b/version=k``: the bucket is a hash of the
+key, and micro-batch ``k`` writes version ``k`` of only the buckets its rows
+fall in, with dynamic partition overwrite. Replaying a batch after a failure
+replaces its own versions and nothing else; untouched buckets are never
+rewritten. Readers take the highest version of every bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET = "bucket"
 VERSION = "version"
 
 
-def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the highest version (below ``before`` when given), or None when
-    the table has no such version yet."""
+def bucket_of(key: str, buckets: int) -> Column:
+    """Bucket number of a key: a hash of it modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_latest(
+    spark: SparkSession,
+    path: str,
+    before: int | None = None,
+    buckets: Sequence[int] | None = None,
+) -> DataFrame | None:
+    """Rows of the highest version of each bucket (versions below ``before``
+    when given; only ``buckets`` when given), or None when there are none."""
     try:
         table = spark.read.parquet(path)
     except AnalysisException:
         return None
     if before is not None:
         table = table.filter(F.col(VERSION) < F.lit(before))
-    top = table.select(F.max(VERSION)).first()[0]
-    if top is None:
+    if buckets is not None:
+        table = table.filter(F.col(BUCKET).isin(*[int(b) for b in buckets]))
+    # One row per bucket: a bounded broadcast.
+    latest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    if latest.isEmpty():
         return None
-    return table.filter(F.col(VERSION) == F.lit(top)).drop(VERSION)
+    return table.join(F.broadcast(latest), [BUCKET, VERSION]).drop(BUCKET, VERSION)
+
+
+def touched_buckets(df: DataFrame, key: str, buckets: int) -> list[int]:
+    """Buckets that rows of ``df`` fall in (at most ``buckets`` values)."""
+    return [r[0] for r in df.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version``, replacing only that version."""
+def write_version(df: DataFrame, path: str, version: int, key: str, buckets: int = 1) -> None:
+    """Write ``df`` as version ``version`` of the buckets its rows fall in,
+    replacing only those partitions."""
     (
-        df.withColumn(VERSION, F.lit(int(version)))
+        df.withColumns({BUCKET: bucket_of(key, buckets), VERSION: F.lit(int(version))})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
+        .partitionBy(BUCKET, VERSION)
         .parquet(path)
     )

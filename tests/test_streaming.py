@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sightscore.streaming.export_streams import (
     StreamPaths,
@@ -13,6 +14,7 @@ from sightscore.streaming.export_streams import (
     start_latest_versions,
     start_prepared_upserts,
     start_quarantine_export,
+    read_prepared,
     start_species_counts,
     table_stream,
 )
@@ -111,6 +113,22 @@ def test_prepared_upserts_drop_records_failing_cleaning(spark, source, scratch):
     run(spark, start_prepared_upserts, source, paths)
     drop_file(source, "sighting_export-2.parquet", [line("b", "2021-01-01", category="Species")])
     run(spark, start_prepared_upserts, source, paths)
-    rows = read_latest(spark, os.path.join(paths.output, "prepared")).collect()
+    rows = read_prepared(spark, paths).collect()
     assert [r["global_unique_identifier"] for r in rows] == ["a"]
     assert rows[0]["species_frequency"] == 1.0
+    drop_file(source, "sighting_export-3.parquet", [line("a", "2022-01-01", reviewed=None)])
+    run(spark, start_prepared_upserts, source, paths)
+    assert read_prepared(spark, paths).count() == 0
+
+
+def test_latest_versions_rewrite_only_touched_buckets(spark, source, scratch):
+    paths = StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    drop_file(source, "sighting_export.parquet", [line(f"r{i}", "2020-01-01") for i in range(40)])
+    finish(start_latest_versions(table_stream(spark, source, "sighting_export"), paths, buckets=8))
+    drop_file(source, "sighting_export-2.parquet", [line("r3", "2021-01-01", observation_count="5")])
+    finish(start_latest_versions(table_stream(spark, source, "sighting_export"), paths, buckets=8))
+    stored = spark.read.parquet(paths.output)
+    versions = stored.groupBy("version").agg(F.countDistinct("bucket").alias("b")).collect()
+    assert sorted(r["b"] for r in versions)[0] == 1
+    latest = {r["global_unique_identifier"]: r["observation_count"] for r in read_latest(spark, paths.output).collect()}
+    assert len(latest) == 40 and latest["r3"] == "5" and latest["r4"] == "3"
