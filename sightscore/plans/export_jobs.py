@@ -253,9 +253,18 @@ REJECTED_COLUMNS = (
 )
 
 
-def rejected_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined lines with the first step they fail, raw text unchanged."""
-    return rejected_lines(export_table(spark, folder), columns=REJECTED_COLUMNS)
+def rejected_export_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantined lines with the first step they fail, raw text unchanged.
+
+    Writes the kept lines to ``<out>/clean`` and the quarantined ones, with
+    every raw column, beside them in ``<out>/quarantine``; returns the
+    quarantine as written.
+    """
+    raw = export_table(spark, folder)
+    base = out or shared_folder(spark, "export-cleaning")
+    clean_export(raw, keep=ID_COLS).write.mode("overwrite").parquet(f"{base}/clean")
+    rejected_lines(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine").select(*REJECTED_COLUMNS)
 
 
 def season_encoding(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,9 +332,12 @@ def latest_record_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(export_table(spark, folder), columns=LATEST_COLUMNS)
 
 
-def prepare_observations_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature rows prepared from the raw export."""
-    return prepare_observations(export_table(spark, folder))
+def prepare_observations_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Feature rows prepared from the raw export, written as Parquet (replacing
+    earlier output) and returned as written."""
+    target = out or shared_folder(spark, "prepared-observations")
+    prepare_observations(export_table(spark, folder)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 ROUND_TRIP_COLUMNS = (

@@ -170,10 +170,13 @@ def detect_anomalies(
 FEATURE_ROW_COLUMNS = ("row_id", "taxon_concept_id", *FEATURES, "reviewed")
 
 
-def detect_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every complete row scored, flagged and ranked by a forest fitted on them."""
-    det = detect_anomalies(complete_features(spark, folder))
-    return det.scored.select(*FEATURE_ROW_COLUMNS, *SCORED_COLUMNS)
+def detect_anomalies_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every complete row scored, flagged and ranked by a forest fitted on
+    them; the ranked table and the top rows are written (see
+    :func:`detect_anomalies`) and the ranked table is returned as written."""
+    base = out or shared_folder(spark, "detect-anomalies")
+    detect_anomalies(complete_features(spark, folder), out=base)
+    return spark.read.parquet(f"{base}/scores").select(*FEATURE_ROW_COLUMNS, *SCORED_COLUMNS)
 
 
 # --- experiments ---------------------------------------------------------------
@@ -321,9 +324,14 @@ def experiment_grid(
     return res
 
 
-def experiment_grid_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The 48-point grid over the complete feature rows."""
-    return experiment_grid(experiment_input(complete_features(spark, folder)))
+def experiment_grid_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The 48-point grid over the complete feature rows, written as one CSV
+    ordered by trees then sample size."""
+    summary = experiment_grid(experiment_input(complete_features(spark, folder)))
+    # 48 rows: taken once, so writing and returning do not refit the grid.
+    result = spark.createDataFrame(summary.orderBy("n_trees", "sample_size").collect(), EXPERIMENT_SCHEMA)
+    write_csv(result, out or shared_folder(spark, "experiment-grid"), single_file=True)
+    return result
 
 
 def timed_grid(
@@ -432,10 +440,12 @@ def score_export(raw: DataFrame, out: str | None = None, carry: tuple[str, ...]
     )
 
 
-def score_whole_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Every kept export line scored, flagged and ranked."""
-    det = score_export(read_table(spark, folder, "sighting_export"))
-    return det.scored.select(*EXPORT_OUTPUT)
+def score_whole_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every kept export line scored, flagged and ranked; the table is written
+    in rank order and returned as written."""
+    base = out or shared_folder(spark, "score-whole-export")
+    score_export(read_table(spark, folder, "sighting_export"), out=base)
+    return spark.read.parquet(f"{base}/scores").select(*EXPORT_OUTPUT)
 
 
 def export_top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,10 +459,10 @@ def score_sampled_observations(spark: SparkSession, folder: str, out: str | None
     the sample (species frequency is not recomputed)."""
     sample = bernoulli_sample(complete_features(spark, folder), SAMPLE_FRACTION, SEED, ["row_id"])
     sample = materialize(require_rows(sample))
-    if out is not None:
-        sample.write.mode("overwrite").parquet(f"{out}/sample")
-    det = detect_anomalies(sample, out=out)
-    return det.scored.select(*FEATURE_ROW_COLUMNS, *SCORED_COLUMNS)
+    base = out or shared_folder(spark, "score-sampled")
+    sample.write.mode("overwrite").parquet(f"{base}/sample")
+    detect_anomalies(sample, out=base)
+    return spark.read.parquet(f"{base}/scores").select(*FEATURE_ROW_COLUMNS, *SCORED_COLUMNS)
 
 
 PREPARED_TEXT_SCHEMA = T.StructType(

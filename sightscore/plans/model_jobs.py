@@ -392,12 +392,14 @@ def top_scored(spark: SparkSession, folder: str, k: int = TOP_K, threshold: floa
 
 
 def top_anomalies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The 100 most anomalous complete rows, written in rank order."""
-    top = top_scored(spark, folder).select(
-        "row_id", "taxon_concept_id", *FEATURES, "reviewed", "anomaly_score", "is_anomaly", "anomaly_rank"
+    """The 100 most anomalous complete rows, written as one CSV in rank order
+    (then row_id) and returned."""
+    top = materialize(
+        top_scored(spark, folder).select(
+            "row_id", "taxon_concept_id", *FEATURES, "reviewed", "anomaly_score", "is_anomaly", "anomaly_rank"
+        )
     )
-    if out is not None:
-        write_ordered(top, out, ["anomaly_rank", "row_id"], fmt="csv", single_file=True)
+    write_ordered(top, out or shared_folder(spark, "top-anomalies"), ["anomaly_rank", "row_id"], fmt="csv", single_file=True)
     return top
 
 
