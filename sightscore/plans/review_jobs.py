@@ -129,3 +129,18 @@ def observer_anomaly_rate(spark: SparkSession, folder: str, threshold: float = T
         (F.count_if(s >= threshold) / F.count(F.lit(1))).alias("flagged_share"),
         F.avg(s).alias("mean_score"),
     )
+
+
+def scored_export_by_month(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Per observation month (1 to 12): kept export lines, lines flagged by a
+    forest fitted on all kept lines, the flagged share and the mean score --
+    to see whether the season features drive the flags."""
+    raw = read_table(spark, folder, "sighting_export").withColumn("observed_on", F.col("observation_date"))
+    scored = score_export(raw, carry=("observed_on",)).scored
+    s = F.col("anomaly_score")
+    return scored.groupBy(F.month(strict_date("observed_on")).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(s >= threshold).alias("flagged_lines"),
+        (F.count_if(s >= threshold) / F.count(F.lit(1))).alias("flagged_share"),
+        F.avg(s).alias("mean_score"),
+    )

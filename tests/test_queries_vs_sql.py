@@ -94,3 +94,9 @@ def test_observer_rates_cover_every_kept_line(spark, folder):
     assert sum(r["lines"] for r in rates) == kept
     assert all(0 <= r["flagged_lines"] <= r["lines"] for r in rates)
     assert all(r["flagged_share"] == r["flagged_lines"] / r["lines"] for r in rates)
+
+
+def test_month_report_covers_every_kept_line(spark, folder):
+    months = R.scored_export_by_month(spark, folder).collect()
+    assert {r["month"] for r in months} <= set(range(1, 13))
+    assert sum(r["lines"] for r in months) == J.prepare_observations_job(spark, folder).count()
