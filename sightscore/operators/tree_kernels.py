@@ -3,8 +3,7 @@
 A forest is compiled into flat arrays: one slot per node, trees one after
 another, nodes of a tree in ``node_id`` order. Because the children of node n
 are 2n and 2n+1, the right child always sits in the slot after the left one,
-so moving a whole batch one level down every tree is three gathers and an
-add. Leaves point to themselves with an infinite threshold, so rows that reach
+so moving a whole batch one level down a tree is three gathers and an add. Leaves point to themselves with an infinite threshold, so rows that reach
 a leaf early stay there.
 
 Path lengths are summed in fixed point (int64), which is exact and does not
@@ -19,10 +18,6 @@ import math
 import numpy as np
 import pandas as pd
 
-# Largest batch x trees block routed at once, to bound task memory.
-MAX_BLOCK = 2_000_000
-
-
 # A compiled forest is a plain dict of numpy arrays (so it unpickles on any
 # worker without this package installed):
 #   feature    split feature per slot (0 on leaves)
@@ -89,36 +84,44 @@ def compile_forest(nodes: pd.DataFrame, bits: int) -> CompiledForest:
     }
 
 
-def leaf_slots(cf: CompiledForest, X: np.ndarray) -> np.ndarray:
-    """Slot of the leaf each row reaches in each tree, shape (rows, trees)."""
-    rows, width = X.shape
-    flat = np.ascontiguousarray(X, dtype=np.float64).ravel()
-    base = (np.arange(rows, dtype=np.int64) * width)[:, None]
-    roots, feature, threshold, left = cf["roots"], cf["feature"], cf["threshold"], cf["left"]
-    idx = np.broadcast_to(roots, (rows, roots.shape[0])).copy()
+def _route_one(cf: CompiledForest, flat: np.ndarray, base: np.ndarray, root: int) -> np.ndarray:
+    """Slot of the leaf each row reaches in the tree rooted at ``root``."""
+    feature, threshold, left = cf["feature"], cf["threshold"], cf["left"]
+    idx = np.full(base.shape[0], root, dtype=np.int64)
     for _ in range(cf["depth"]):
-        go_right = flat[base + feature[idx]] >= threshold[idx]
-        idx = left[idx] + go_right
+        idx = left[idx] + (flat[base + feature[idx]] >= threshold[idx])
     return idx
 
 
-def _blocks(rows: int, trees: int):
-    step = max(1, MAX_BLOCK // max(trees, 1))
-    for start in range(0, rows, step):
-        yield start, min(rows, start + step)
+def _prepare(X: np.ndarray):
+    rows, width = X.shape
+    flat = np.ascontiguousarray(X, dtype=np.float64).ravel()
+    return flat, np.arange(rows, dtype=np.int64) * width
+
+
+def leaf_slots(cf: CompiledForest, X: np.ndarray) -> np.ndarray:
+    """Slot of the leaf each row reaches in each tree, shape (rows, trees)."""
+    flat, base = _prepare(X)
+    out = np.empty((X.shape[0], cf["roots"].shape[0]), dtype=np.int64)
+    for t, root in enumerate(cf["roots"]):
+        out[:, t] = _route_one(cf, flat, base, int(root))
+    return out
 
 
 def prefix_path_sums(cf: CompiledForest, X: np.ndarray, cuts: list[int]) -> np.ndarray:
     """Fixed-point path-length sums over the first ``c`` trees of this forest
-    for each ``c`` in ``cuts``, shape (rows, len(cuts))."""
-    rows = X.shape[0]
-    out = np.zeros((rows, len(cuts)), dtype=np.int64)
-    for a, b in _blocks(rows, cf["roots"].shape[0]):
-        paths = cf["path_fixed"][leaf_slots(cf, X[a:b])]
-        running = np.cumsum(paths, axis=1)
+    for each ``c`` in ``cuts``, shape (rows, len(cuts)). Trees are routed one
+    at a time over the whole batch, so memory stays at a few arrays of batch
+    length."""
+    flat, base = _prepare(X)
+    out = np.zeros((X.shape[0], len(cuts)), dtype=np.int64)
+    running = np.zeros(X.shape[0], dtype=np.int64)
+    path_fixed = cf["path_fixed"]
+    for t, root in enumerate(cf["roots"]):
+        running += path_fixed[_route_one(cf, flat, base, int(root))]
         for j, c in enumerate(cuts):
-            if c > 0:
-                out[a:b, j] = running[:, c - 1]
+            if c == t + 1:
+                out[:, j] = running
     return out
 
 
