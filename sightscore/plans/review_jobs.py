@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from sightscore.config import THRESHOLD
 from sightscore.functions import strict_date
+from sightscore.operators.ordering import exact_median
+from sightscore.plans.common import complete_features
 from sightscore.plans.forest_jobs import score_export
+from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL
 from sightscore.sources.tables import read_table
 
 # Fields recorded once per checklist and repeated on each of its lines.
@@ -144,3 +147,45 @@ def scored_export_by_month(spark: SparkSession, folder: str, threshold: float =
         (F.count_if(s >= threshold) / F.count(F.lit(1))).alias("flagged_share"),
         F.avg(s).alias("mean_score"),
     )
+
+
+# Robust z-score: (count - median) / (1.4826 x median absolute deviation);
+# 1.4826 makes the deviation comparable to a normal standard deviation.
+MAD_SCALE = 1.4826
+ROBUST_Z_LIMIT = 3.5
+
+SPECIES_COUNT_OUTLIERS_SQL = f"""
+WITH c AS ({COMPLETE_FEATURE_ROWS_SQL}),
+m AS (SELECT taxon_concept_id, median(observation_count) AS species_median FROM c GROUP BY 1),
+d AS (SELECT c.taxon_concept_id, median(abs(c.observation_count - m.species_median)) AS species_mad
+      FROM c JOIN m USING (taxon_concept_id) GROUP BY 1),
+z AS (SELECT c.row_id, c.taxon_concept_id, c.observation_count, m.species_median, d.species_mad,
+             CASE WHEN d.species_mad > 0
+                  THEN (c.observation_count - m.species_median) / ({MAD_SCALE} * d.species_mad) END AS robust_z
+      FROM c JOIN m USING (taxon_concept_id) JOIN d USING (taxon_concept_id))
+SELECT * FROM z WHERE abs(robust_z) > {ROBUST_Z_LIMIT}
+"""
+
+
+def species_count_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete feature rows whose count is far from their own species'
+    typical count: robust z-score above 3.5 in absolute value (undefined,
+    and not reported, when the species' counts have no spread).
+
+    Both medians are exact and computed per species from (species, value)
+    counts, so a species holding a large share of the rows is reduced on the
+    map side rather than gathered in one task.
+    """
+    rows = complete_features(spark, folder).select("row_id", "taxon_concept_id", "observation_count")
+    key = ["taxon_concept_id"]
+    med = exact_median(rows, "observation_count", key, out="species_median")
+    dev = rows.join(med, key).withColumn("_dev", F.abs(F.col("observation_count") - F.col("species_median")))
+    mad = exact_median(dev, "_dev", key, out="species_mad")
+    z = F.when(
+        F.col("species_mad") > 0,
+        (F.col("observation_count") - F.col("species_median")) / (F.lit(MAD_SCALE) * F.col("species_mad")),
+    )
+    out = rows.join(med, key).join(mad, key).withColumn("robust_z", z)
+    return out.filter(F.abs(F.col("robust_z")) > ROBUST_Z_LIMIT).select(
+        "row_id", "taxon_concept_id", "observation_count", "species_median", "species_mad", "robust_z"
+    )

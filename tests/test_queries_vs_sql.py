@@ -68,6 +68,7 @@ PAIRS = {
     "stream_flag_features": (FS.stream_flag_features, FS.STREAM_FLAG_FEATURES_SQL),
     "checklist_consistency": (R.checklist_consistency, R.CHECKLIST_CONSISTENCY_SQL),
     "late_edit_report": (R.late_edit_report, R.LATE_EDIT_REPORT_SQL),
+    "species_count_outliers": (R.species_count_outliers, R.SPECIES_COUNT_OUTLIERS_SQL),
 }
 
 
