@@ -142,3 +142,11 @@ def test_score_report_equals_separate_measures(scores):
     pdf = scores.toPandas()
     assert whole["score_median"] == pytest.approx(float(np.median(pdf["s"])))
     assert whole["score_std"] == pytest.approx(float(np.std(pdf["s"])), rel=1e-9)
+
+
+def test_auc_matches_mllib_without_binning(scores):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = scores.select(F.col("s").alias("rawPrediction"), F.col("y").cast("double").alias("label"))
+    mllib = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(data)
+    assert roc_auc(scores, "s", "y").first()["auc"] == pytest.approx(mllib, abs=1e-12)
