@@ -204,6 +204,17 @@ def experiment_input(rows: DataFrame, features: Sequence[str] = FEATURES, label:
     return materialize(spread(assert_binary_label(assert_finite(rows, features), label)))
 
 
+def _timed_fit_and_score(rows, n_trees, sample_size, seed, id_col, features, label, n):
+    """Fit, then score the same rows, timing each phase; the scores are
+    written once so the timed scoring pass is the only one."""
+    t0 = time.perf_counter()
+    forest = fit_forest(rows, n_trees, sample_size, seed, id_col, features, n_rows=n)
+    t1 = time.perf_counter()
+    scored = materialize(with_scores(rows.select(id_col, label, *features), forest, features=features))
+    t2 = time.perf_counter()
+    return forest, scored.select(label, "anomaly_score"), t1 - t0, t2 - t1
+
+
 def run_experiment(
     rows: DataFrame,
     n_trees: int = N_TREES,
@@ -218,13 +229,8 @@ def run_experiment(
     the same rows, and report AUC, train / eval / total seconds and score
     statistics. ``sample_size`` in the result is the clamped psi."""
     n = n_rows if n_rows is not None else rows.count()
-    t0 = time.perf_counter()
-    forest = fit_forest(rows, n_trees, sample_size, seed, id_col, features, n_rows=n)
-    t1 = time.perf_counter()
-    scored = materialize(with_scores(rows.select(id_col, label, *features), forest, features=features))
-    t2 = time.perf_counter()
+    forest, scored, train, evaluate = _timed_fit_and_score(rows, n_trees, sample_size, seed, id_col, features, label, n)
     report = score_report(scored, "anomaly_score", label).first()
-    train, evaluate = t1 - t0, t2 - t1
     return Row(
         n_trees=n_trees,
         sample_size=forest.sample_size,
@@ -342,19 +348,36 @@ def timed_grid(
     id_col: str = "row_id",
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
-) -> list[Row]:
-    """Run every grid point as its own experiment (fit, then score), trees
-    outermost, and return the rows with their timings."""
+) -> DataFrame:
+    """Run every grid point as its own fit and scoring pass (trees outermost),
+    timing each, then report AUC and score statistics of all points in one
+    grouped pass (AUC is outside the timings)."""
+    spark = rows.sparkSession
     n = rows.count()
-    return [
-        run_experiment(rows, t, s, seed, id_col, features, label, n_rows=n) for t in tree_grid for s in sample_grid
-    ]
+    timings, parts = [], []
+    for t in tree_grid:
+        for s in sample_grid:
+            forest, scored, train, evaluate = _timed_fit_and_score(rows, t, s, seed, id_col, features, label, n)
+            timings.append((t, s, forest.sample_size, train, evaluate, train + evaluate))
+            parts.append(scored.select(F.lit(t).alias("_t"), F.lit(s).alias("_s"), label, "anomaly_score"))
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    report = score_report(scores, "anomaly_score", label, by=["_t", "_s"])
+    times = spark.createDataFrame(
+        timings, "_t int, _s int, sample_size int, train_time_sec double, eval_time_sec double, total_time_sec double"
+    )
+    return (
+        times.join(report, ["_t", "_s"])
+        .withColumnRenamed("_t", "n_trees")
+        .select(*EXPERIMENT_SCHEMA.fieldNames())
+    )
 
 
 def grid_timing_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Separate timed runs of all 48 grid points."""
     rows = experiment_input(complete_features(spark, folder))
-    return spark.createDataFrame(timed_grid(rows), EXPERIMENT_SCHEMA)
+    return timed_grid(rows)
 
 
 def prefix_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
