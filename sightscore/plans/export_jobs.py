@@ -262,8 +262,8 @@ def rejected_export_lines(spark: SparkSession, folder: str, out: str | None = No
     """
     raw = export_table(spark, folder)
     base = out or shared_folder(spark, "export-cleaning")
-    clean_export(raw, keep=ID_COLS).write.mode("overwrite").parquet(f"{base}/clean")
-    rejected_lines(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
+    clean_export(raw, keep=ID_COLS).write.mode("errorifexists").parquet(f"{base}/clean")
+    rejected_lines(raw).write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select(*REJECTED_COLUMNS)
 
 
@@ -333,10 +333,10 @@ def latest_record_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_observations_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Feature rows prepared from the raw export, written as Parquet (replacing
-    earlier output) and returned as written."""
+    """Feature rows prepared from the raw export, written as Parquet to a new
+    folder (or ``out``, which must not exist yet) and returned as written."""
     target = out or shared_folder(spark, "prepared-observations")
-    prepare_observations(export_table(spark, folder)).write.mode("overwrite").parquet(target)
+    prepare_observations(export_table(spark, folder)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

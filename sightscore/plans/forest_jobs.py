@@ -483,7 +483,7 @@ def score_sampled_observations(spark: SparkSession, folder: str, out: str | None
     sample = bernoulli_sample(complete_features(spark, folder), SAMPLE_FRACTION, SEED, ["row_id"])
     sample = materialize(require_rows(sample))
     base = out or shared_folder(spark, "score-sampled")
-    sample.write.mode("overwrite").parquet(f"{base}/sample")
+    sample.write.mode("errorifexists").parquet(f"{base}/sample")
     detect_anomalies(sample, out=base)
     return spark.read.parquet(f"{base}/scores").select(*FEATURE_ROW_COLUMNS, *SCORED_COLUMNS)
 

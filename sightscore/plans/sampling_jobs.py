@@ -128,7 +128,7 @@ def stratified_sample(
     The bins serve the two reports only: each row is kept independently,
     whatever its bin, so proportions hold in expectation. The sample keeps the
     input's columns; an empty sample is an error. With ``out`` the sample is
-    written there as Parquet, replacing earlier output.
+    written there as Parquet; an existing folder is an error, never replaced.
     """
     bounds = approx_boundaries(rows, column, bins, relative_error)
     binned = label_bins(rows, column, bounds, "freq_bin")
@@ -136,7 +136,7 @@ def stratified_sample(
     require_rows(sampled)
     sample = sampled.drop("freq_bin")
     if out is not None:
-        sample.write.mode("overwrite").parquet(out)
+        sample.write.mode("errorifexists").parquet(out)
     return StratifiedSample(sample, bin_counts(binned), bin_counts(sampled), bounds)
 
 
@@ -145,6 +145,6 @@ def stratified_sample_job(spark: SparkSession, folder: str, out: str | None = No
     before and after sampling beside it; returns the sample as written."""
     base = out or shared_folder(spark, "stratified-sample")
     result = stratified_sample(complete_features(spark, folder), id_cols=["row_id"], out=f"{base}/sample")
-    result.bins_before.write.mode("overwrite").parquet(f"{base}/bins_before")
-    result.bins_after.write.mode("overwrite").parquet(f"{base}/bins_after")
+    result.bins_before.write.mode("errorifexists").parquet(f"{base}/bins_before")
+    result.bins_after.write.mode("errorifexists").parquet(f"{base}/bins_after")
     return spark.read.parquet(f"{base}/sample")

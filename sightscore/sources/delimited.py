@@ -67,8 +67,8 @@ def _cast_text(c: Column, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> None:
-    """Write ``df`` as delimited text with a header, replacing earlier output.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text with a header.
 
     Values are written as they are, surrounding spaces included (Spark's text
     writer would trim them). Files are written in parallel; ``single_file``
@@ -77,7 +77,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
@@ -86,9 +86,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",
     )
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as tab-separated text with a header and default quoting."""
-    write_csv(df, path, sep="\t")
+    write_csv(df, path, sep="\t", mode=mode)
 
 
 def write_ordered(
@@ -97,8 +97,9 @@ def write_ordered(
     order_by: Sequence[str | Column],
     fmt: str = "parquet",
     single_file: bool = False,
+    mode: str = "errorifexists",
 ) -> None:
-    """Write ``df`` sorted by ``order_by``, replacing earlier output.
+    """Write ``df`` sorted by ``order_by``.
 
     The global sort range-partitions the rows, and part files are numbered in
     key order, so reading the files in name order gives the rows in order.
@@ -106,7 +107,7 @@ def write_ordered(
     out = df.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

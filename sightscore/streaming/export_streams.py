@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sightscore.operators.cleaning import clean_export, first_failed_step, parse_export
@@ -19,7 +20,7 @@ from sightscore.plans.export_jobs import (
     SPECIES_COUNTS_SQL,
 )
 from sightscore.plans.prepare import prepare_observations
-from sightscore.sources.tables import read_table
+from sightscore.sources.tables import FEATURE_SCHEMA, read_table
 from sightscore.sources.workspace import shared_folder
 from sightscore.streaming.versioned import read_latest, touched_buckets, write_version
 
@@ -92,12 +93,14 @@ def start_quarantine_export(stream: DataFrame, paths: StreamPaths, available_now
 
 def start_species_counts(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Running count of kept lines per species. The counts live in the
-    checkpointed state store; every batch rewrites the (small) result table,
-    so a replayed batch leaves the same table."""
+    checkpointed state store; every batch writes the (small) result table as
+    a new version, and a replayed batch rewrites only its own version. Read
+    the current counts with :func:`read_latest`."""
     counts = key_counts(clean_export(stream), "taxon_concept_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.output)
+        # Version k of the (small) result; a replayed batch rewrites only it.
+        write_version(batch, paths.output, batch_id, "taxon_concept_id")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -202,7 +205,7 @@ def stream_species_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-species counts as kept by the counting stream."""
     paths = StreamPaths.fresh(spark, "stream-species-counts")
     finish(start_species_counts(table_stream(spark, folder, EXPORT), paths))
-    return spark.read.parquet(paths.output)
+    return _latest_or_empty(spark, paths.output, "taxon_concept_id string, species_count bigint")
 
 
 LATEST_STREAM_COLUMNS = (
@@ -218,7 +221,8 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of every export record, as upserted by the stream."""
     paths = StreamPaths.fresh(spark, "stream-latest-versions")
     finish(start_latest_versions(table_stream(spark, folder, EXPORT), paths))
-    return read_latest(spark, paths.output).select(*LATEST_STREAM_COLUMNS)
+    schema = ", ".join(f"{c} string" for c in LATEST_STREAM_COLUMNS)
+    return _latest_or_empty(spark, paths.output, schema).select(*LATEST_STREAM_COLUMNS)
 
 
 def upsert_prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,9 +235,19 @@ def upsert_prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
 def read_prepared(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current prepared feature rows of a prepared-upsert stream."""
     rows = read_latest(spark, f"{paths.output}/prepared")
+    if rows is None:
+        schema = T.StructType([T.StructField("global_unique_identifier", T.StringType()), *FEATURE_SCHEMA.fields])
+        return spark.createDataFrame([], schema)
     return rows.filter(F.col("kept")).drop("kept")
 
 
+def _latest_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest version of a versioned sink, or an empty table when the
+    stream has written nothing yet."""
+    rows = read_latest(spark, path)
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
 # --- SQL statements of the same final results -----------------------------------
 
 STREAM_CLEAN_EXPORT_SQL = (

@@ -89,7 +89,7 @@ def test_species_counts_not_double_counted(spark, source, scratch):
     drop_file(source, "sighting_export-2.parquet", [line("c", "t1")])
     run(spark, start_species_counts, source, paths)
     run(spark, start_species_counts, source, paths)
-    got = {r[0]: r[1] for r in spark.read.parquet(paths.output).collect()}
+    got = {r["taxon_concept_id"]: r["species_count"] for r in read_latest(spark, paths.output).collect()}
     assert got == {"txc-1": 2, "txc-2": 1}
 
 
