@@ -132,3 +132,44 @@ def test_latest_versions_rewrite_only_touched_buckets(spark, source, scratch):
     assert sorted(r["b"] for r in versions)[0] == 1
     latest = {r["global_unique_identifier"]: r["observation_count"] for r in read_latest(spark, paths.output).collect()}
     assert len(latest) == 40 and latest["r3"] == "5" and latest["r4"] == "3"
+
+
+def test_flag_stream_across_restart(spark, data_dir, scratch):
+    import numpy as np
+
+    from sightscore.operators.forest import with_scores
+    from sightscore.plans.common import saved_forest
+    from sightscore.streaming.feature_streams import start_flag_features
+
+    forest = saved_forest(spark, os.path.join(data_dir, "sf0.001"))
+    source = os.path.join(scratch, "features")
+    os.makedirs(source)
+    rng = np.random.default_rng(9)
+
+    def features_file(name, first_id, n):
+        # Made-up feature rows: typical values plus a few extreme counts.
+        count = rng.integers(1, 20, n).astype(float)
+        count[:3] = 30000.0
+        cols = {
+            "row_id": pa.array(np.arange(first_id, first_id + n), type=pa.int64()),
+            "taxon_concept_id": pa.array(["txc-1"] * n),
+            "species_frequency": pa.array(rng.uniform(0.001, 0.1, n)),
+            "observation_count": pa.array(count),
+            "latitude": pa.array(rng.uniform(48.5, 60.0, n)),
+            "longitude": pa.array(rng.uniform(-139.0, -114.5, n)),
+            "day_sin": pa.array(np.sin(rng.uniform(0, 6.28, n))),
+            "day_cos": pa.array(np.cos(rng.uniform(0, 6.28, n))),
+            "reviewed": pa.array(rng.integers(0, 2, n).astype(np.int32)),
+        }
+        pq.write_table(pa.table(cols), os.path.join(source, name))
+
+    paths = StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    features_file("sighting_features.parquet", 0, 200)
+    finish(start_flag_features(table_stream(spark, source, "sighting_features"), forest, paths))
+    features_file("sighting_features-2.parquet", 1000, 200)
+    finish(start_flag_features(table_stream(spark, source, "sighting_features"), forest, paths))
+    finish(start_flag_features(table_stream(spark, source, "sighting_features"), forest, paths))
+    got = sorted(r["row_id"] for r in spark.read.parquet(paths.output).collect())
+    batch = with_scores(spark.read.parquet(source), forest).filter("anomaly_score >= 0.6")
+    expected = sorted(r["row_id"] for r in batch.collect())
+    assert got == expected and len(got) == len(set(got)) and len(got) > 0
