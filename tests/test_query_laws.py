@@ -121,3 +121,15 @@ def test_prepare_then_sample_bounds(spark, folder):
     )
     assert within_sample_bound(sample.count(), remaining)
     assert sample.filter(F.col("taxon_concept_id").isNull()).count() == 0
+
+
+def test_stratified_sample_job_writes_sample_and_bin_reports(spark, folder, complete_count, scratch):
+    out = os.path.join(scratch, "strat")
+    sample = S.stratified_sample_job(spark, folder, out=out)
+    k = sample.count()
+    assert within_sample_bound(k, complete_count)
+    before = spark.read.parquet(os.path.join(out, "bins_before")).agg(F.sum("rows")).first()[0]
+    after = spark.read.parquet(os.path.join(out, "bins_after")).agg(F.sum("rows")).first()[0]
+    assert before == complete_count and after == k
+    with pytest.raises(Exception):
+        S.stratified_sample_job(spark, folder, out=out)
