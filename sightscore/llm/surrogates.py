@@ -70,9 +70,13 @@ def _values(raw: Column, kind: Column) -> Column:
     for g in ("m", "f"):
         gender = F.when(raw.rlike(f"^(?:{TITLES[g]})\\b"), F.lit(g)).otherwise(gender)
     script = F.when(raw.rlike(r"\p{IsCyrillic}{2}"), F.lit("cyrillic")).otherwise(F.lit("latin"))
-    part = lambda name, value: F.struct(F.concat_ws("_", name, gender, script).alias("type"), F.lower(value).alias("value"))
+
+    def part(name: Column, value: Column) -> Column:
+        return F.struct(F.concat_ws("_", name, script).alias("type"), F.lower(value).alias("value"))
+
     family = part(F.lit("family"), F.element_at(words, -1))
-    person = F.when(F.size(words) > 2, F.array(part(F.lit("given"), F.get(words, F.lit(1))), family)).otherwise(F.array(family))
+    given = part(F.concat(F.lit("given_"), gender), F.get(words, F.lit(1)))
+    person = F.when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
     digits = F.regexp_replace(raw, r"\D", "")
     value = (
         F.when(kind == "email", F.lower(raw))
@@ -132,7 +136,7 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
         names = F.when(kind == f"given_{group}", F.concat(_pick(given, digest, 0), F.coalesce(extra, F.lit("")))).otherwise(names)
     for script, syllables in SYLLABLES.items():
         more = F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.get(F.array(*map(F.lit, syllables.split())), F.conv(F.substr(digest, i % 128 + 1, F.lit(1)), 16, 10).cast("int"))), "")
-        names = F.when(kind.rlike(f"^family_._{script}$"), F.initcap(more)).otherwise(names)
+        names = F.when(kind == f"family_{script}", F.initcap(more)).otherwise(names)
     return (
         F.when(kind == "email", F.concat(local, F.lit("."), F.substring(decimal, 9, 4), F.lit("@example."), _pick("com net org", digest, 5)))
         .when(kind == "ip", F.concat_ws(".", *(octet(i) for i in range(4))))
