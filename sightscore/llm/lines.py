@@ -27,27 +27,28 @@ def normalised(line: str) -> str:
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
+    """Every line of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "body"):
-            keys, places, digests = [], [], []
-            for key, text in zip(zip(*(batch.column(c).to_pylist() for c in ("id", "text"))), batch.column("body").to_pylist()):
+            owners, places, digests = [], [], []
+            for k, text in enumerate(batch.column("body").to_pylist()):
                 for found in _LINE.finditer(text or ""):
                     line = normalised(found[0])
-                    if line.count(" ") >= min_words - 1 and line:
-                        keys.append(key)
+                    if line and line.count(" ") >= min_words - 1:
+                        owners.append(k)
                         places.append(found.span())
                         digests.append(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")))
-            if keys:
-                columns = [
-                    *np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T,
-                    *np.array(keys, np.int64).T,
-                    *np.array(places, np.int32).T,
-                ]
+            if owners:
+                numbers = [*np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T, *np.array(places, np.int32).T]
+                d1, d2, start, end = (pa.array(np.ascontiguousarray(c)) for c in numbers)
+                rank, id_, text = (batch.column(c).take(pa.array(owners)) for c in ("rank", "id", "text"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.ascontiguousarray(c)) for c in columns], names=["d1", "d2", "id", "text", "start", "end"]
+                    [d1, d2, rank, id_, text, start, end], names=["d1", "d2", "rank", "id", "text", "start", "end"]
                 )
 
-    return rows.mapInArrow(find, "d1 long, d2 long, id long, text long, start int, end int")
+    kind = rows.schema["rank"].dataType.simpleString()
+    return rows.mapInArrow(find, f"d1 long, d2 long, rank {kind}, id long, text long, start int, end int")
 
 
 def remove_repeated_lines(
@@ -63,16 +64,11 @@ def remove_repeated_lines(
     removed line takes its line break with it. Null texts stay null. Rows that
     repeat both id and text are treated as one document.
     """
-    rows = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("body")).select("key.*", "body")
-    lines = stored(_lines(rows, min_words), "lines")
-    ranks = docs.select(row_key(doc_id, text).alias("key"), F.col(rank or doc_id).alias("rank")).select("key.*", "rank")
-    several = lines.groupBy("d1", "d2").count().filter("count > 1").select("d1", "d2")
-    lines = stored(
-        lines.join(stored(several, "repeated-lines"), ["d1", "d2"]).join(ranks.distinct(), ["id", "text"]), "ranked-lines"
-    )
+    rows = docs.select(F.col(rank or doc_id).alias("rank"), row_key(doc_id, text).alias("key"), F.col(text).alias("body"))
+    lines = stored(_lines(rows.select("rank", "key.*", "body"), min_words), "lines")
     place = F.struct("rank", "id", "text", "start")
-    first = stored(lines.groupBy("d1", "d2").agg(F.min(place).alias("first")), "first-lines")
-    later = lines.join(first, ["d1", "d2"]).filter(~place.eqNullSafe(F.col("first")))
+    first = lines.groupBy("d1", "d2").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
+    later = lines.join(stored(first, "first-lines"), ["d1", "d2"]).filter(~place.eqNullSafe(F.col("first")))
     key, found = free_name(docs, "key"), free_name(docs, "found")
     spans = stored(
         later.groupBy(F.struct("id", "text").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(found)),
