@@ -9,6 +9,7 @@ repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightscore.llm import bpe, mixing, quality, simhash, surrogates
 from sightscore.llm.common import stored
@@ -16,9 +17,14 @@ from sightscore.llm.queries import surrogate_key, tokenizer_path
 from sightscore.sources.tables import read_table
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as their texts are now."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    return quality.cleaned_documents(docs)
+    return _counted(quality.cleaned_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with invented values for personal data."""
-    return surrogates.replace_personal_data(docs, surrogate_key(spark)).select(*docs.columns)
+    return _counted(surrogates.replace_personal_data(docs, surrogate_key(spark)).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,9 +14,7 @@ from sightscore.functions.parsing import (
 )
 from sightscore.functions.pathlength import (
     EULER_GAMMA,
-    average_path_length,
     average_path_length_expr,
-    harmonic_number,
     score_from_mean_path,
 )
 from sightscore.functions.season import cyclic_pair, day_of_year
@@ -24,11 +22,9 @@ from sightscore.functions.bins import quantile_bin_label
 
 __all__ = [
     "EULER_GAMMA",
-    "average_path_length",
     "average_path_length_expr",
     "cyclic_pair",
     "day_of_year",
-    "harmonic_number",
     "quantile_bin_label",
     "score_from_mean_path",
     "strict_date",

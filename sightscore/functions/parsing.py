@@ -24,9 +24,14 @@ def trimmed(c: str | Column) -> Column:
     return F.trim(_col(c))
 
 
+# Decimal numbers, NaN and infinity. A cast alone would also take '3d', '5f' and hexadecimal text.
+_NUMBER = r"(?i)^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
+
+
 def to_double(c: str | Column) -> Column:
     """Double, or null for empty or non-numeric text ('NaN' and 'inf' parse)."""
-    return _col(c).try_cast("double")
+    text = _col(c).cast("string")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def to_count(c: str | Column, sentinels: tuple[str, ...] = ("X",)) -> Column:
@@ -36,7 +41,7 @@ def to_count(c: str | Column, sentinels: tuple[str, ...] = ("X",)) -> Column:
     """
     t = trimmed(c)
     return F.when(t.isin(*sentinels), F.lit(None).cast("double")).otherwise(
-        t.try_cast("double")
+        to_double(t)
     )
 
 
@@ -45,7 +50,7 @@ def to_flag(c: str | Column) -> Column:
 
     Non-numeric text, NaN and values outside the int range become null.
     """
-    return _col(c).try_cast("double").try_cast("int")
+    return to_double(c).try_cast("int")
 
 
 def _pattern_regex(fmt: str) -> str:

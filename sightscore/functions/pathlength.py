@@ -9,7 +9,7 @@ scores to agree with forests scored elsewhere.
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,29 +20,12 @@ EULER_GAMMA = 0.5772156649
 EXACT_HARMONIC_LIMIT = 10
 
 
-def harmonic_number(k: int) -> float:
-    """H(k): 0 for k <= 0, the exact sum 1 + 1/2 + ... + 1/k up to the limit,
-    else ln k + Euler's constant."""
-    if k <= 0:
-        return 0.0
-    if k <= EXACT_HARMONIC_LIMIT:
-        return sum(1.0 / i for i in range(1, k + 1))
-    return math.log(k) + EULER_GAMMA
-
-
-def average_path_length(n: int) -> float:
-    """c(n) for a node or sample of n rows."""
-    if n <= 1:
-        return 0.0
-    return 2.0 * harmonic_number(n - 1) - (2.0 * (n - 1) / n)
-
-
-# H(1) .. H(10) as literals, in order.
-_EXACT_HARMONICS = [harmonic_number(k) for k in range(1, EXACT_HARMONIC_LIMIT + 1)]
+# H(1) to H(10).
+EXACT_HARMONICS = tuple(accumulate(1.0 / k for k in range(1, EXACT_HARMONIC_LIMIT + 1)))
 
 
 def _harmonic_expr(k: Column) -> Column:
-    table = F.array(*[F.lit(h) for h in _EXACT_HARMONICS])
+    table = F.array(*[F.lit(h) for h in EXACT_HARMONICS])
     return (
         F.when(k <= 0, F.lit(0.0))
         .when(k <= EXACT_HARMONIC_LIMIT, F.element_at(table, k.cast("int")))
@@ -64,8 +47,7 @@ def score_from_mean_path(mean_path: str | Column, sample_size: int) -> Column:
 
     Short average paths mean a row is easy to isolate, so higher is more anomalous.
     """
-    c = average_path_length(sample_size)
-    m = F.col(mean_path) if isinstance(mean_path, str) else mean_path
-    if c <= 0:
+    if sample_size <= 1:
         return F.lit(0.0)
-    return F.pow(F.lit(2.0), -(m / F.lit(c)))
+    m = F.col(mean_path) if isinstance(mean_path, str) else mean_path
+    return F.pow(F.lit(2.0), -(m / average_path_length_expr(F.lit(sample_size))))

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from sightscore.config import FEATURES, SEED, THRESHOLD
-from sightscore.functions.pathlength import average_path_length, average_path_length_expr, score_from_mean_path
+from sightscore.functions.pathlength import average_path_length_expr, score_from_mean_path
 from sightscore.operators import tree_kernels
 from sightscore.operators.sampling import draw_tree_samples
 
@@ -90,10 +90,6 @@ class Forest:
     seed: int | None = None
     _chunks: list = field(default_factory=list, repr=False)
 
-    @property
-    def c_psi(self) -> float:
-        return average_path_length(self.sample_size)
-
     def node_frame(self, spark: SparkSession) -> DataFrame:
         """The node table as a DataFrame (small by construction)."""
         arrays = []

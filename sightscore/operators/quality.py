@@ -62,7 +62,9 @@ def export_quality_report(raw: DataFrame, columns: Sequence[str] = EXPORT_NEEDED
 def duplicate_lines(raw: DataFrame, id_columns: Sequence[str] = ("global_unique_identifier", "last_edited_date")) -> DataFrame:
     """Groups of exactly equal lines (every column equal, null equal to null)
     with more than one line, named by ``id_columns`` and with their ``copies``."""
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Two hashes stand for the whole line, so that only the ids and these are shuffled; null fields count too.
+    line = [F.xxhash64(F.lit(salt), *raw.columns, *(F.col(c).isNull() for c in raw.columns)) for salt in (1, 2)]
+    grouped = raw.groupBy(*id_columns, *line).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1).select(*id_columns, "copies")
 
 

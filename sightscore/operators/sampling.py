@@ -40,6 +40,17 @@ def bernoulli_sample(
     return df.filter(u < F.lit(float(fraction)))
 
 
+def with_line_ids(df: DataFrame, keys: Sequence[str], values: Sequence[str], out: str) -> DataFrame:
+    """Add a long id to rows without a unique key: a hash of ``keys`` and of the
+    row's number among those with equal keys, in the order of ``values``.
+
+    Rows equal in both are interchangeable, so the ids don't depend on how the
+    table is stored. Few rows share their keys.
+    """
+    same = Window.partitionBy(*keys).orderBy(*values)
+    return df.withColumn(out, F.xxhash64(*keys, F.row_number().over(same)))
+
+
 def require_rows(df: DataFrame, what: str = "sample") -> DataFrame:
     """Raise when ``df`` has no rows (reads at most one row)."""
     if df.isEmpty():

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightscore.config import (
+    EDITED_AT,
     FEATURES,
     HISTOGRAM_BINS,
     LABEL,
     N_TREES,
+    RECORD_ID,
     SAMPLE_FRACTION,
     SAMPLE_GRID,
     SAMPLE_SIZE,
@@ -39,7 +41,7 @@ from sightscore.operators.forest import (
     NODE_SCHEMA,
 )
 from sightscore.operators.ordering import dense_rank_desc, ranks_within, top_rows
-from sightscore.operators.sampling import bernoulli_sample, draw_tree_samples, require_rows
+from sightscore.operators.sampling import bernoulli_sample, draw_tree_samples, require_rows, with_line_ids
 from sightscore.plans.common import complete_features, spread
 from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL, c_sql
 from sightscore.plans.prepare import prepare_observations
@@ -75,7 +77,9 @@ def tree_subsamples(spark: SparkSession, folder: str) -> DataFrame:
     """Rows drawn for each of 100 trees (psi = min(256, N), seed 42)."""
     rows = model_rows(spark, folder)
     n = rows.count()
-    samples, _ = draw_tree_samples(rows, FEATURES, N_TREES, [SAMPLE_SIZE], SEED, "row_id", n)
+    samples, candidates = draw_tree_samples(rows, FEATURES, N_TREES, [SAMPLE_SIZE], SEED, "row_id", n)
+    samples = materialize(samples)
+    candidates.unpersist()
     return samples.select(
         "tree_id", "row_id", *[F.col("x")[i].alias(f) for i, f in enumerate(FEATURES)]
     )
@@ -125,7 +129,7 @@ def forest_parameters(spark: SparkSession, folder: str) -> DataFrame:
 class Detection:
     """Outputs of a detection run."""
 
-    scored: DataFrame  # every row with score, flag and rank
+    scored: DataFrame  # every row with score, flag and, if asked for, rank
     top: DataFrame  # the top-k rows
     histogram: DataFrame  # equal-width score histogram
     locations: DataFrame  # longitude and latitude of the top-k rows
@@ -144,27 +148,31 @@ def detect_anomalies(
     top_k: int = TOP_K,
     bins: int = HISTOGRAM_BINS,
     out: str | None = None,
+    ranked: bool = True,
 ) -> Detection:
     """Fit a forest on ``rows`` and score, flag and rank every row.
 
     Features must be finite (checked inline). The scores are written once to
     the shared checkpoint folder and reused by the rank, the top-k, and the
     histogram. With ``out`` the ranked table is written in rank order to
-    ``out/scores`` (Parquet) and the top rows to ``out/top`` (CSV).
+    ``out/scores`` (Parquet) and the top rows to ``out/top`` (CSV). Without
+    ``ranked`` the scored rows have no rank, which saves two shuffles; the top
+    rows always have theirs.
     """
     checked = spread(assert_finite(rows, features))
     forest = fit_forest(checked, n_trees, sample_size, seed, id_col, features)
     scored = materialize(with_scores(checked, forest, features=features))
     order_cols = list(tie_break or [id_col])
-    ranked = dense_rank_desc(scored, "anomaly_score").withColumn("is_anomaly", flag("anomaly_score", threshold))
+    rows_out = dense_rank_desc(scored, "anomaly_score") if ranked or out is not None else scored
+    rows_out = rows_out.withColumn("is_anomaly", flag("anomaly_score", threshold))
     top = top_rows(scored, top_k, [F.col("anomaly_score").desc(), *[F.col(c).asc() for c in order_cols]])
     top = ranks_within(top, "anomaly_score").withColumn("is_anomaly", flag("anomaly_score", threshold))
     hist = histogram(scored.select("anomaly_score"), "anomaly_score", bins)
     locations = top.select(*([id_col] if id_col in top.columns else []), "longitude", "latitude", "anomaly_score")
     if out is not None:
-        write_ordered(ranked, f"{out}/scores", ["anomaly_rank", *order_cols])
+        write_ordered(rows_out, f"{out}/scores", ["anomaly_rank", *order_cols])
         write_ordered(top, f"{out}/top", ["anomaly_rank", *order_cols], fmt="csv", single_file=True)
-    return Detection(ranked, top, hist, locations, forest)
+    return Detection(rows_out, top, hist, locations, forest)
 
 
 FEATURE_ROW_COLUMNS = ("row_id", "taxon_concept_id", *FEATURES, "reviewed")
@@ -210,9 +218,10 @@ def _timed_fit_and_score(rows, n_trees, sample_size, seed, id_col, features, lab
     t0 = time.perf_counter()
     forest = fit_forest(rows, n_trees, sample_size, seed, id_col, features, n_rows=n)
     t1 = time.perf_counter()
-    scored = materialize(with_scores(rows.select(id_col, label, *features), forest, features=features))
+    scored = with_scores(rows.select(id_col, label, *features), forest, features=features)
+    scored = materialize(scored.select(label, "anomaly_score"))
     t2 = time.perf_counter()
-    return forest, scored.select(label, "anomaly_score"), t1 - t0, t2 - t1
+    return forest, scored, t1 - t0, t2 - t1
 
 
 def run_experiment(
@@ -451,16 +460,17 @@ def scoring_throughput_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 EXPORT_OUTPUT = ("global_unique_identifier", "taxon_concept_id", *FEATURES, "reviewed", *SCORED_COLUMNS)
 
 
-def score_export(raw: DataFrame, out: str | None = None, carry: tuple[str, ...] = ()) -> Detection:
+def score_export(
+    raw: DataFrame, out: str | None = None, carry: tuple[str, ...] = (), ranked: bool = True
+) -> Detection:
     """Prepare the raw export into feature rows and detect anomalies among all
-    kept lines. Each kept line gets a line id at the scan (the export has no
-    unique key); the prepared rows are written once and reused. ``carry``
-    names extra raw columns passed through to the result."""
-    lines = raw.withColumn("_line_id", F.monotonically_increasing_id())
-    prepared = materialize(prepare_observations(lines, carry=("_line_id", "global_unique_identifier", *carry)))
-    return detect_anomalies(
-        prepared, id_col="_line_id", tie_break=["global_unique_identifier", "_line_id"], out=out
-    )
+    kept lines. The export has no unique key, so each line is known by its
+    record, its last edit and a number among equal lines; results don't depend
+    on how the export is stored. The prepared rows are written once and
+    reused. ``carry`` names extra raw columns passed through to the result."""
+    prepared = prepare_observations(raw, carry=(RECORD_ID, EDITED_AT, *carry))
+    numbered = materialize(with_line_ids(prepared, [RECORD_ID, EDITED_AT], FEATURES, "_line_id"))
+    return detect_anomalies(numbered, id_col="_line_id", tie_break=[RECORD_ID, "_line_id"], out=out, ranked=ranked)
 
 
 def score_whole_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -473,7 +483,7 @@ def score_whole_export(spark: SparkSession, folder: str, out: str | None = None)
 
 def export_top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most anomalous kept export lines, straight from the raw export."""
-    det = score_export(read_table(spark, folder, "sighting_export"))
+    det = score_export(read_table(spark, folder, "sighting_export"), ranked=False)
     return det.top.select(*EXPORT_OUTPUT)
 
 
@@ -489,23 +499,26 @@ def score_sampled_observations(spark: SparkSession, folder: str, out: str | None
 
 
 PREPARED_TEXT_SCHEMA = T.StructType(
-    [T.StructField("global_unique_identifier", T.StringType()), *FEATURE_SCHEMA.fields]
+    [T.StructField(RECORD_ID, T.StringType()), T.StructField(EDITED_AT, T.StringType()), *FEATURE_SCHEMA.fields]
 )
 
 
 def prepare_then_sample(spark: SparkSession, folder: str, out: str | None = None):
     """Prepare the export, store the feature rows as CSV, read them back with
     the fixed schema (dropping incomplete rows, so an empty id is dropped
-    here), and keep a 5% Bernoulli sample with bin reports."""
+    here), and keep a 5% Bernoulli sample. The sample and the bin counts before
+    and after sampling are written side by side."""
     from sightscore.plans.sampling_jobs import stratified_sample
     from sightscore.operators.features import complete_rows
 
     base = out or shared_folder(spark, "prepare-then-sample")
-    prepared = prepare_observations(read_table(spark, folder, "sighting_export"))
+    prepared = prepare_observations(read_table(spark, folder, "sighting_export"), carry=(RECORD_ID, EDITED_AT))
     write_csv(prepared, f"{base}/features")
     back = read_typed_csv(spark, f"{base}/features", PREPARED_TEXT_SCHEMA)
-    rows = complete_rows(back)
-    result = stratified_sample(rows, out=f"{base}/sample")
+    rows = materialize(with_line_ids(complete_rows(back), [RECORD_ID, EDITED_AT], FEATURES, "_line_id"))
+    result = stratified_sample(rows, id_cols=["_line_id"], out=f"{base}/sample")
+    result.bins_before.write.mode("errorifexists").parquet(f"{base}/bins_before")
+    result.bins_after.write.mode("errorifexists").parquet(f"{base}/bins_after")
     return result
 
 
@@ -513,4 +526,4 @@ def prepare_then_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sample of :func:`prepare_then_sample`, read back from where it was written."""
     base = shared_folder(spark, "prepare-then-sample")
     prepare_then_sample(spark, folder, out=base)
-    return spark.read.parquet(f"{base}/sample")
+    return spark.read.parquet(f"{base}/sample").drop("_line_id", EDITED_AT)

@@ -46,8 +46,11 @@ def distinct_runs(runs: DataFrame, key: str = "run_id") -> DataFrame:
 
 
 def mean_by(runs: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Mean of ``value`` per ``group`` over distinct runs, ascending by group."""
-    return distinct_runs(runs).groupBy(group).agg(F.avg(value).alias(out)).orderBy(group)
+    """Mean of ``value`` per ``group``, ascending by group. In a log with run
+    ids each run counts once; a fresh grid summary has none, and each row counts."""
+    if "run_id" in runs.columns:
+        runs = distinct_runs(runs)
+    return runs.groupBy(group).agg(F.avg(value).alias(out)).orderBy(group)
 
 
 def union_logs(logs: Sequence[DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightscore.config import DEFAULT_MODEL_ID, FEATURES, THRESHOLD, TOP_K, PREVIEW_ROWS, HISTOGRAM_BINS
-from sightscore.functions.pathlength import EULER_GAMMA, harmonic_number, score_from_mean_path
+from sightscore.functions.pathlength import EULER_GAMMA, EXACT_HARMONICS, score_from_mean_path
 from sightscore.operators.evaluation import histogram, roc_auc, score_summary, threshold_sweep
 from sightscore.operators.forest import flag, mean_path_columns, tree_path_lengths as route_per_tree
 from sightscore.operators.forest import with_leaf_path_lengths
@@ -28,7 +28,7 @@ from sightscore.sources.workspace import materialize, shared_folder
 
 # --- SQL statements of the same results -------------------------------------
 
-_HARMONICS = ", ".join(repr(harmonic_number(k)) for k in range(1, 11))
+_HARMONICS = ", ".join(map(repr, EXACT_HARMONICS))
 
 
 def c_sql(n: str) -> str:
@@ -322,12 +322,12 @@ def anomaly_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, population deviation, min, exact median and max of the scores."""
-    return score_summary(materialize(scored_features(spark, folder)), "anomaly_score")
+    return score_summary(materialize(scored_features(spark, folder).select("anomaly_score")), "anomaly_score")
 
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram of the scores over their observed range."""
-    return histogram(materialize(scored_features(spark, folder)).select("anomaly_score"), "anomaly_score", bins)
+    return histogram(materialize(scored_features(spark, folder).select("anomaly_score")), "anomaly_score", bins)
 
 
 def roc_auc_job(spark: SparkSession, folder: str) -> DataFrame:

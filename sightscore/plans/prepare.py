@@ -11,6 +11,7 @@ from sightscore.config import SPECIES_KEY
 from sightscore.operators.cleaning import clean_export, require_columns
 from sightscore.operators.features import encode_season
 from sightscore.operators.frequency import frequency_encode, relative_frequency
+from sightscore.sources.delimited import normalize_headers
 
 PREPARED_COLUMNS = (
     "taxon_concept_id",
@@ -35,8 +36,9 @@ def prepare_observations(
     the observation date, and attaches each species' share of the kept lines.
     An all-blank species id is kept as '' and counted like any other id.
     Repeated lines stay repeated; ``carry`` names raw columns passed through in
-    front. Fails at once, naming every needed column the export lacks.
+    front. White space around column names is ignored. Fails at once, naming every needed column the export lacks.
     """
+    raw = normalize_headers(raw)
     require_columns(raw)
     kept = clean_export(raw, keep=carry, **limits)
     frequencies = relative_frequency(kept, SPECIES_KEY)

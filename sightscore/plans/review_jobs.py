@@ -11,11 +11,11 @@ rare birds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightscore.config import THRESHOLD
-from sightscore.functions import strict_date
+from sightscore.functions import strict_date, to_double, trimmed
 from sightscore.operators.ordering import exact_median
 from sightscore.plans.common import complete_features
 from sightscore.plans.forest_jobs import score_export
@@ -35,6 +35,8 @@ CHECKLIST_FIELDS = (
     "all_species_reported",
 )
 CHECKLIST_KEY = "sampling_event_identifier"
+# Fields compared as numbers, so that 10 and 10.0 agree.
+NUMERIC_FIELDS = ("duration_minutes", "effort_distance_km", "number_observers", "all_species_reported")
 
 # Edit-delay buckets: (label, first day, last day), last None for open-ended.
 EDIT_DELAY_BUCKETS = (
@@ -47,15 +49,28 @@ EDIT_DELAY_BUCKETS = (
 
 # --- SQL statements of the same results -------------------------------------
 
+
+
+def _field_value_sql(field: str) -> str:
+    text = f"nullif(trim({field}), '')"
+    return f"coalesce(TRY_CAST({text} AS DOUBLE)::VARCHAR, {text})" if field in NUMERIC_FIELDS else text
+
+
+def _fields_sql(condition: str) -> str:
+    return "concat_ws(',', " + ", ".join(f"CASE WHEN {condition.format(f=f)} THEN '{f}' END" for f in CHECKLIST_FIELDS) + ")"
+
+
 CHECKLIST_CONSISTENCY_SQL = f"""
 WITH c AS (
   SELECT {CHECKLIST_KEY}, count(*) AS lines,
-         {", ".join(f"count(DISTINCT {{'v': {f}}}) AS n_{f}" for f in CHECKLIST_FIELDS)}
+         {", ".join(f"count(DISTINCT {_field_value_sql(f)}) AS n_{f}, count({_field_value_sql(f)}) AS k_{f}" for f in CHECKLIST_FIELDS)}
   FROM sighting_export WHERE {CHECKLIST_KEY} IS NOT NULL GROUP BY {CHECKLIST_KEY}
+), f AS (
+  SELECT {CHECKLIST_KEY}, lines, {_fields_sql("n_{f} > 1")} AS conflicting_fields,
+         {_fields_sql("k_{f} > 0 AND k_{f} < lines")} AS incomplete_fields
+  FROM c
 )
-SELECT {CHECKLIST_KEY}, lines,
-       concat_ws(',', {", ".join(f"CASE WHEN n_{f} > 1 THEN '{f}' END" for f in CHECKLIST_FIELDS)}) AS conflicting_fields
-FROM c WHERE {" OR ".join(f"n_{f} > 1" for f in CHECKLIST_FIELDS)}
+SELECT * FROM f WHERE conflicting_fields <> '' OR incomplete_fields <> ''
 """
 
 
@@ -85,21 +100,35 @@ FROM d WHERE delay IS NOT NULL GROUP BY 1
 # --- jobs --------------------------------------------------------------------
 
 
-def checklist_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Checklists whose lines disagree on a checklist-level field (null counts
-    as a value), with the number of lines and the fields in conflict.
+def _field_value(field: str) -> Column:
+    text = F.nullif(trimmed(field), F.lit(""))
+    return F.coalesce(to_double(text).cast("string"), text) if field in NUMERIC_FIELDS else text
 
-    One aggregation per checklist; distinct counts are computed by Spark's
-    two-level distinct aggregation, so a very large checklist is reduced on
-    the map side rather than gathered in one task.
+
+def inconsistent_checklists(raw: DataFrame) -> DataFrame:
+    """Checklists whose lines disagree on a checklist-level field.
+
+    ``conflicting_fields`` names the fields with two different values,
+    ``incomplete_fields`` those that only some lines have. Values are compared
+    without surrounding spaces, and numbers as numbers. One aggregation with
+    the smallest, the largest and the number of values per field.
     """
-    raw = read_table(spark, folder, "sighting_export").filter(F.col(CHECKLIST_KEY).isNotNull())
-    counts = raw.groupBy(CHECKLIST_KEY).agg(
+    values = raw.filter(F.col(CHECKLIST_KEY).isNotNull()).select(
+        CHECKLIST_KEY, *(_field_value(f).alias(f) for f in CHECKLIST_FIELDS)
+    )
+    found = values.groupBy(CHECKLIST_KEY).agg(
         F.count(F.lit(1)).alias("lines"),
-        *[F.count_distinct(F.struct(F.col(f))).alias(f"n_{f}") for f in CHECKLIST_FIELDS],
+        *(F.struct(F.min(f).alias("low"), F.max(f).alias("high"), F.count(f).alias("n")).alias(f) for f in CHECKLIST_FIELDS),
     )
-    conflict = F.concat_ws(",", *[F.when(F.col(f"n_{f}") > 1, F.lit(f)) for f in CHECKLIST_FIELDS])
-    return counts.filter(conflict != F.lit("")).select(CHECKLIST_KEY, "lines", conflict.alias("conflicting_fields"))
+    conflict = F.concat_ws(",", *(F.when(F.col(f)["low"] != F.col(f)["high"], F.lit(f)) for f in CHECKLIST_FIELDS))
+    partly = F.concat_ws(",", *(F.when(F.col(f)["n"].between(1, F.col("lines") - 1), F.lit(f)) for f in CHECKLIST_FIELDS))
+    named = found.select(CHECKLIST_KEY, "lines", conflict.alias("conflicting_fields"), partly.alias("incomplete_fields"))
+    return named.filter("conflicting_fields != '' or incomplete_fields != ''")
+
+
+def checklist_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Checklists of the export with conflicting or incomplete checklist-level fields."""
+    return inconsistent_checklists(read_table(spark, folder, "sighting_export"))
 
 
 def late_edit_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +153,7 @@ def observer_anomaly_rate(spark: SparkSession, folder: str, threshold: float = T
     """Per observer: kept lines, lines flagged by a forest fitted on all kept
     lines, the flagged share and the mean score."""
     raw = read_table(spark, folder, "sighting_export")
-    scored = score_export(raw, carry=("observer_id",)).scored
+    scored = score_export(raw, carry=("observer_id",), ranked=False).scored
     s = F.col("anomaly_score")
     return scored.groupBy("observer_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -139,7 +168,7 @@ def scored_export_by_month(spark: SparkSession, folder: str, threshold: float =
     forest fitted on all kept lines, the flagged share and the mean score --
     to see whether the season features drive the flags."""
     raw = read_table(spark, folder, "sighting_export").withColumn("observed_on", F.col("observation_date"))
-    scored = score_export(raw, carry=("observed_on",)).scored
+    scored = score_export(raw, carry=("observed_on",), ranked=False).scored
     s = F.col("anomaly_score")
     return scored.groupBy(F.month(strict_date("observed_on")).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),

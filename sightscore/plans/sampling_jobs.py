@@ -14,7 +14,7 @@ from sightscore.operators.quantiles import (
     approx_boundaries,
     bin_counts,
     boundaries_frame,
-    exact_boundaries_frame,
+    exact_boundaries,
     label_bins,
 )
 from sightscore.operators.sampling import bernoulli_sample as keep_fraction
@@ -69,9 +69,8 @@ def frequency_quantile_boundaries(spark: SparkSession, folder: str) -> DataFrame
 
 
 def exact_frequency_boundaries(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact species-frequency octile boundaries."""
-    frame = exact_boundaries_frame(complete_features(spark, folder), FREQ, FREQUENCY_BINS)
-    return frame
+    """Exact species-frequency octile boundaries; fewer than two distinct ones is an error."""
+    return boundaries_frame(spark, exact_boundaries(complete_features(spark, folder), FREQ, FREQUENCY_BINS))
 
 
 def _binned(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,12 +103,10 @@ def write_ordered(
 
     The global sort range-partitions the rows, and part files are numbered in
     key order, so reading the files in name order gives the rows in order.
+    ``single_file`` sorts in one task and is meant only for small tables.
     """
-    out = df.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
-    writer = out.write.mode(mode)
+    out = df.coalesce(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        write_csv(out, path, mode=mode)
     else:
-        writer.format(fmt).save(path)
+        out.write.mode(mode).format(fmt).save(path)

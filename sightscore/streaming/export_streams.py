@@ -20,7 +20,7 @@ from sightscore.plans.export_jobs import (
     SPECIES_COUNTS_SQL,
 )
 from sightscore.plans.prepare import prepare_observations
-from sightscore.sources.tables import FEATURE_SCHEMA, read_table
+from sightscore.sources.tables import FEATURE_SCHEMA, is_folder, read_table, table_path
 from sightscore.sources.workspace import shared_folder
 from sightscore.streaming.versioned import read_latest, touched_buckets, write_version
 
@@ -41,14 +41,19 @@ class StreamPaths:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the Parquet files of table ``name`` in ``folder`` (files named
-    ``<name>.parquet`` or ``<name>*.parquet`` as they appear), with the
-    table's schema taken from the files already there."""
+    """Stream of the Parquet files of table ``name`` in ``folder``, with the
+    table's schema taken from the files already there.
+
+    A table stored as a folder ``<name>.parquet`` is streamed from that folder;
+    otherwise files named ``<name>*.parquet`` are taken as they appear.
+    """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def _append(df: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:

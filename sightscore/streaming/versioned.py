@@ -35,8 +35,11 @@ def read_latest(
     when given; only ``buckets`` when given), or None when there are none."""
     try:
         table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Only a target without any file counts as empty; one that can't be read must not be replaced.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     if before is not None:
         table = table.filter(F.col(VERSION) < F.lit(before))
     if buckets is not None:

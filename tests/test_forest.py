@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sightscore.functions.pathlength import average_path_length
+from sightscore.functions.pathlength import average_path_length_expr
 from sightscore.operators.forest import (
     Forest,
     fit_forest,
@@ -91,14 +91,14 @@ def forest(rows):
     return fit_forest(rows, n_trees=20, sample_size=64, seed=11, features=FEATS)
 
 
-def walk(nodes: pd.DataFrame, x) -> float:
-    """Plain recursive walk of one tree, for comparison."""
+def walk(nodes: pd.DataFrame, x, c: dict[int, float]) -> float:
+    """Plain walk of one tree, for comparison; ``c`` has c(n) for each leaf size."""
     by_id = {int(r.node_id): r for r in nodes.itertuples()}
     nid = 1
     while True:
         r = by_id[nid]
         if pd.isna(r.split_feature):
-            return r.depth + average_path_length(int(r.size))
+            return r.depth + c[int(r.size)]
         nid = 2 * nid if x[int(r.split_feature)] < r.split_value else 2 * nid + 1
 
 
@@ -127,10 +127,11 @@ def test_scores_match_plain_walk(spark, rows, forest):
     sample = rows.orderBy("row_id").limit(200).toPandas()
     got = with_scores(spark.createDataFrame(sample), forest, features=FEATS).toPandas().set_index("row_id")
     trees = {t: g for t, g in forest.nodes.groupby("tree_id")}
+    c = {r["id"]: r["c"] for r in spark.range(65).select("id", average_path_length_expr("id").alias("c")).collect()}
     for r in sample.itertuples():
         x = [getattr(r, f) for f in FEATS]
-        mean = sum(walk(trees[t], x) for t in sorted(trees)) / len(trees)
-        expected = 2.0 ** (-mean / average_path_length(64))
+        mean = sum(walk(trees[t], x, c) for t in sorted(trees)) / len(trees)
+        expected = 2.0 ** (-mean / c[64])
         assert got.loc[r.row_id, "anomaly_score"] == pytest.approx(expected, rel=1e-12)
 
 
