@@ -30,8 +30,8 @@ _NUMBER = r"(?i)^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|in
 
 def to_double(c: str | Column) -> Column:
     """Double, or null for empty or non-numeric text ('NaN' and 'inf' parse)."""
-    text = _col(c).cast("string")
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Extracting the match keeps nulls null, so comparisons still push "is not null" into the scan.
+    return F.regexp_extract(_col(c), _NUMBER, 0).try_cast("double")
 
 
 def to_count(c: str | Column, sentinels: tuple[str, ...] = ("X",)) -> Column:
