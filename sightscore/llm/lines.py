@@ -1,7 +1,9 @@
 """Removal of lines that occur more than once in a corpus.
 
 Lines are normalised and hashed, the hashes are grouped over all documents,
-and every occurrence after the first goes. Offsets refer to the original text.
+and every occurrence after the first goes. Lines that hold several sentences
+are compared sentence by sentence, so that a passage pasted into the middle of
+a line is found too. Offsets refer to the original text.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from sightscore.llm.common import by_size, free_name, row_key, stored
 
-_LINE = re.compile(r"[^\n]+")
+# A line, or a part of it up to the end of a sentence. One white-space character follows, or the text ends.
+_LINE = re.compile(r"([^\n]*?[.!?](?=\s)|[^\n]+)\s?")
 _NOT_WORD = re.compile(r"[\W_]+")
 
 
@@ -27,17 +30,17 @@ def normalised(line: str) -> str:
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Every line of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
+    """Every line or sentence of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "body"):
             owners, places, digests = [], [], []
             for k, text in enumerate(batch.column("body").to_pylist()):
                 for found in _LINE.finditer(text or ""):
-                    line = normalised(found[0])
+                    line = normalised(found[1])
                     if line and line.count(" ") >= min_words - 1:
                         owners.append(k)
-                        places.append(found.span())
+                        places.append(found.span(1))
                         digests.append(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")))
             if owners:
                 numbers = [*np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T, *np.array(places, np.int32).T]
@@ -56,12 +59,13 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """``docs`` with only the first occurrence of each line of ``min_words`` words or more.
 
-    Lines are equal if they are after ``normalised``. First is the smallest
+    A line of several sentences counts as so many lines. Lines are equal if
+    they are after ``normalised``. First is the smallest
     ``rank`` (by default ``doc_id``; nulls first), then the place in the
     document. Two columns are added (replacing any of their names):
     ``removed``, an array of the removed lines' ``start`` and ``end`` in
     characters of the original text, and ``n_removed``, their characters. A
-    removed line takes its line break with it. Null texts stay null. Rows that
+    removed line takes the break or space after it along. Null texts stay null. Rows that
     repeat both id and text are treated as one document.
     """
     rows = docs.select(F.col(rank or doc_id).alias("rank"), row_key(doc_id, text).alias("key"), F.col(text).alias("body"))
@@ -76,7 +80,7 @@ def remove_repeated_lines(
     )
     joined = docs.drop("removed", "n_removed").withColumn(key, row_key(doc_id, text)).join(spans, key, "left")
     spans_found = F.coalesce(F.col(found), F.expr("cast(array() as array<struct<start:int,end:int>>)"))
-    # What lies between the removed lines, each with its line break.
+    # What lies between the removed lines, each with the break or space after it.
     cut = F.aggregate(
         spans_found,
         F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("kept")),

@@ -85,6 +85,15 @@ def test_first_of_equal_lines_stays(make_docs):
     assert got[4].text == "Start\nshort one"
 
 
+def test_a_passage_inside_a_line_is_found(make_docs):
+    passage = "The same words stand in both texts. Is that so for these words, too?"
+    docs = make_docs([(1, f"First text of 3.5 pages. {passage} It ends here.", None), (2, f"Another one.  {passage}\n\nMore! {passage}", None)])
+    got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
+    assert got[1].removed == []
+    assert got[2].text == "Another one. \nMore! "
+    assert all(docs.filter("doc_id = 2").first().text[a:b].strip() in passage for a, b in got[2].removed)
+
+
 def test_repeated_lines_match_a_plain_pass(make_docs, copied_texts):
     docs = make_docs([(i, t, None) for i, t in enumerate(copied_texts)])
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
