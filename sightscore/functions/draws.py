@@ -27,9 +27,3 @@ def uniform_bits(*parts) -> Column:
 def uniform_draw(*parts) -> Column:
     """Uniform double in [0, 1) hashed from ``parts``."""
     return uniform_bits(*parts).cast("double") / F.lit(SCALE)
-
-
-def bits_below(probability: float) -> int:
-    """Integer cut so that ``uniform_bits(...) < cut`` has the given probability."""
-    p = min(max(probability, 0.0), 1.0)
-    return int(p * SCALE)

@@ -9,11 +9,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightscore.functions.draws import bits_below, uniform_bits, uniform_draw
+from sightscore.functions.draws import uniform_draw
 
 # Purpose tags keep the draws of different samplers unrelated.
 BERNOULLI_TAG = 1
 TREE_SAMPLE_TAG = 2
+TREE_BLOCK_TAG = 3
+# Trees whose keys for a row are drawn together. Part of the draw: another value gives other samples.
+TREES_PER_BLOCK = 64
 
 
 def bernoulli_sample(
@@ -82,7 +85,7 @@ def draw_tree_samples(
 ) -> tuple[DataFrame, DataFrame]:
     """Rows drawn per tree, uniformly without replacement, for several sample sizes.
 
-    Every (row, tree) pair gets a hashed key; a tree's sample of size s is the
+    Every (row, tree) pair has a uniform key; a tree's sample of size s is the
     s rows with the smallest keys (ties by id), so smaller samples are nested
     in larger ones and draws never depend on partitioning. Only pairs whose key
     falls below a cut sized for the largest sample (plus six standard
@@ -91,6 +94,11 @@ def draw_tree_samples(
     widened and the draw repeated, so every tree gets exactly
     ``min(s, n_rows)`` rows.
 
+    For each block of trees, a row's smallest key is drawn first, then the tree
+    that has it, then the keys above it. Together they are distributed like
+    separate draws, but one hash shows that no tree of the block wants the row,
+    which holds for most rows of a large table.
+
     Returns ``sample_size, tree_id, <id_col>, x`` with ``x`` the feature array;
     ``sample_size`` is the requested size each row belongs to. The second
     value is the cached candidate table, for the caller to unpersist.
@@ -101,16 +109,30 @@ def draw_tree_samples(
     rate = min(1.0, (need + 6.0 * math.sqrt(need) + 20.0) / max(n_rows, 1))
     rid = F.col(id_col)
     x = F.array(*[F.col(f).cast("double") for f in features]).alias("x")
+    columns = list(dict.fromkeys([id_col, *features]))
+    n_blocks = math.ceil(n_trees / TREES_PER_BLOCK)
+    # 1 - (1 - draw)^(1 / trees) turns one uniform draw into the smallest of so many.
+    draw = uniform_draw(seed, TREE_BLOCK_TAG, F.col("_block"), rid)
+    lowest = -F.expm1(F.log1p(-draw) / TREES_PER_BLOCK)
+    owner = F.floor(uniform_draw(seed, TREE_BLOCK_TAG, F.col("_block"), rid, "tree") * TREES_PER_BLOCK)
+    tree = F.col("_block") * TREES_PER_BLOCK + F.col("_place")
+    key = F.when(F.col("_place") == F.col("_owner"), F.col("_lowest")).otherwise(
+        F.col("_lowest") + (1 - F.col("_lowest")) * uniform_draw(seed, TREE_SAMPLE_TAG, tree, rid)
+    )
     while True:
-        cut = bits_below(rate) if rate < 1.0 else None
-        # One (row, tree) pair per row and tree, filtered by a hashed key inside
-        # generated code; only pairs under the cut reach the shuffle.
-        pairs = df.select(rid, x, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
-        key = uniform_bits(seed, TREE_SAMPLE_TAG, F.col("tree_id"), rid)
-        if cut is not None:
-            pairs = pairs.filter(key < F.lit(cut))
-        cands = pairs.withColumn("_key", key).persist(StorageLevel.MEMORY_AND_DISK)
-        if cut is None:
+        blocks = df.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_block"))
+        if rate < 1.0:
+            # The draw at which the smallest key reaches the cut, a little more for rounding.
+            blocks = blocks.filter(draw < F.lit(-math.expm1(TREES_PER_BLOCK * math.log1p(-rate)) * (1 + 1e-9)))
+        pairs = blocks.select(
+            rid, x, "_block", lowest.alias("_lowest"), owner.alias("_owner"),
+            F.explode(F.sequence(F.lit(0), F.lit(TREES_PER_BLOCK - 1))).alias("_place"),
+        )
+        pairs = pairs.select(rid, "x", tree.alias("tree_id"), key.alias("_key")).filter(F.col("tree_id") < n_trees)
+        if rate < 1.0:
+            pairs = pairs.filter(F.col("_key") < F.lit(rate))
+        cands = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+        if rate == 1.0:
             break
         full = cands.groupBy("tree_id").count().filter(F.col("count") >= need).count()
         if full == n_trees:
