@@ -130,18 +130,27 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     )
     octet = lambda i: (_number(digest, i) % 254 + 1).cast("string")
     local = F.translate(F.substring(digest, 1, 6), HEX, "bcdfghjklmnprstv")
+
+    def made_up(script: str, syllables: Column, start: int = 0) -> Column:
+        """A capitalised name of so many syllables."""
+        options = F.array(*map(F.lit, SYLLABLES[script].split()))
+        place = lambda i: F.conv(F.substr(digest, (i + start) % 128 + 1, F.lit(1)), 16, 10).cast("int")
+        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), syllables), lambda i: F.get(options, place(i))), ""))
+
     names = F.lit(None).cast("string")
     for group, given in GIVEN.items():
-        extra = F.when(attempt > 0, F.concat(F.lit("-"), _pick(given, digest, 1), F.when(attempt > 1, attempt.cast("string")).otherwise(F.lit(""))))
-        names = F.when(kind == f"given_{group}", F.concat(_pick(given, digest, 0), F.coalesce(extra, F.lit("")))).otherwise(names)
-    for script, syllables in SYLLABLES.items():
-        more = F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.get(F.array(*map(F.lit, syllables.split())), F.conv(F.substr(digest, i % 128 + 1, F.lit(1)), 16, 10).cast("int"))), "")
-        names = F.when(kind == f"family_{script}", F.initcap(more)).otherwise(names)
+        first = _pick(given, digest, 0)
+        double = F.concat_ws("-", first, made_up(group[2:], attempt + 1, start=8))
+        names = F.when(kind == f"given_{group}", F.when(attempt > 0, double).otherwise(first)).otherwise(names)
+    for script in SYLLABLES:
+        names = F.when(kind == f"family_{script}", made_up(script, attempt + 3)).otherwise(names)
+    # As many digits as the original has, so that none are lost in its layout.
+    phone = F.concat(F.translate(F.substring(decimal, 1, 1), "01", "23"), F.substr(decimal, F.lit(2), F.length(value) - 1))
     return (
         F.when(kind == "email", F.concat(local, F.lit("."), F.substring(decimal, 9, 4), F.lit("@example."), _pick("com net org", digest, 5)))
         .when(kind == "ip", F.concat_ws(".", *(octet(i) for i in range(4))))
         .when(kind == "card", F.concat(body, ((10 - luhn % 10) % 10).cast("string")))
-        .when(kind == "phone", F.concat(F.translate(F.substring(decimal, 1, 1), "01", "23"), F.substring(decimal, 2, 9)))
+        .when(kind == "phone", phone)
         .when(kind == "national_id", F.substring(decimal, 1, 9))
         .when(kind == "access_key", filled(4))
         .when(kind == "iban", filled(2))
