@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightscore.llm.common import free_name, row_key, stored
+from sightscore.llm.common import free_name, stored
 
 # Titles before a name, by the gender they tell (n: none).
 TITLES = {
@@ -204,7 +204,7 @@ def _rendered(raw: Column, kind: Column, new: Column) -> Column:
     )
 
 
-def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates for personal data in ``text``, and their number in ``n_entities``.
 
     Finds e-mail and network addresses, phone, card, account and national
@@ -213,16 +213,19 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     null. An existing column ``n_entities`` is replaced.
     """
     docs = docs.drop("n_entities")
-    found = docs.select(row_key(doc_id, text).alias("row"), F.posexplode(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))).alias("place", "raw"))
-    found = stored(found.distinct(), "found-entities").withColumn("kind", _kind(F.col("raw")))
-    parts = stored(found.select("row", "place", "raw", "kind", F.posexplode(_values(F.col("raw"), F.col("kind"))).alias("part", "v")).select("*", "v.*").drop("v"), "entity-parts")
-    surrogates = distinct_surrogates(parts, key)
-    named = parts.join(surrogates, ["type", "value"]).groupBy("row", "place", "raw", "kind")
+    row, found, new = (free_name(docs, c) for c in ("row", "found", "new"))
+    entities = F.coalesce(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), F.expr("cast(array() as array<string>)"))
+    # Written once: texts are searched once, and those without personal data are never shuffled.
+    searched = stored(docs.select("*", F.monotonically_increasing_id().alias(row), entities.alias(found)), "searched-texts")
+    some = F.size(found) > 0
+    raw = searched.filter(some).select(F.col(row).alias("row"), F.posexplode(found).alias("place", "raw")).withColumn("kind", _kind(F.col("raw")))
+    parts = stored(raw.select("*", F.posexplode(_values(F.col("raw"), F.col("kind"))).alias("part", "v")).select("*", "v.*").drop("v"), "entity-parts")
+    named = parts.join(distinct_surrogates(parts, key), ["type", "value"]).groupBy("row", "place", "raw", "kind")
     whole = named.agg(F.sort_array(F.collect_list(F.struct("part", "surrogate"))).alias("new"))
-    whole = whole.select("row", F.struct("place", _rendered(F.col("raw"), F.col("kind"), F.col("new.surrogate")).alias("new")).alias("one"))
-    row, new = free_name(docs, "row"), free_name(docs, "new")
-    per_row = stored(whole.groupBy(F.col("row").alias(row)).agg(F.sort_array(F.collect_list("one")).alias(new)), "row-surrogates")
-    joined = docs.withColumn(row, row_key(doc_id, text)).join(per_row, row, "left")
+    whole = whole.select(F.col("row").alias(row), F.struct("place", _rendered(F.col("raw"), F.col("kind"), F.col("new.surrogate")).alias("new")).alias("one"))
+    per_row = stored(whole.groupBy(row).agg(F.sort_array(F.collect_list("one")).alias(new)), "row-surrogates")
     pieces = F.zip_with(F.split(text, ANY, -1), F.col(f"{new}.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    replaced = F.when(F.col(new).isNull(), F.col(text)).otherwise(F.array_join(pieces, ""))
-    return joined.select(*(replaced.alias(text) if c == text else F.col(c) for c in docs.columns), F.coalesce(F.size(new), F.lit(0)).cast("long").alias("n_entities"))
+    changed = searched.filter(some).join(per_row, row).withColumn(text, F.array_join(pieces, ""))
+    return searched.filter(~some).select(*docs.columns, F.lit(0).cast("long").alias("n_entities")).unionAll(
+        changed.select(*docs.columns, F.size(found).cast("long").alias("n_entities"))
+    )
