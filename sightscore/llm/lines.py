@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed, the hashes are grouped over all documents,
 and every occurrence after the first goes. Lines that hold several sentences
-are compared sentence by sentence, so that a passage pasted into the middle of
-a line is found too. Offsets refer to the original text.
+are compared as a whole and sentence by sentence, so that a passage pasted into
+the middle of a line is found too. Offsets refer to the original text.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from sightscore.llm.common import by_size, free_name, row_key, stored
 
-# A line, or a part of it up to the end of a sentence. One white-space character follows, or the text ends.
-_LINE = re.compile(r"([^\n]*?[.!?](?=\s)|[^\n]+)\s?")
+_LINE = re.compile(r"[^\n]+")
+# A part of a line up to the end of a sentence. One white-space character follows, or the line ends.
+_PART = re.compile(r"([^\n]*?[.!?](?=\s)|[^\n]+)\s?")
+CUT = "text string, removed array<struct<start:int,end:int>>, n_removed long"
 _NOT_WORD = re.compile(r"[\W_]+")
 
 
@@ -29,6 +31,41 @@ def normalised(line: str) -> str:
     return _NOT_WORD.sub(" ", line.lower()).strip()
 
 
+def compared(text: str, min_words: int) -> Iterator[tuple[str, tuple[int, int]]]:
+    """The normalised lines of a text, and the sentences in them, with their start and end."""
+    for found in _LINE.finditer(text):
+        line = normalised(found[0])
+        if line and line.count(" ") >= min_words - 1:
+            yield line, found.span()
+        for part in _PART.finditer(text, *found.span()):
+            sentence = normalised(part[1])
+            # A sentence with all words of its line is that line, not a copy of it.
+            if sentence and sentence != line and sentence.count(" ") >= min_words - 1:
+                yield sentence, part.span(1)
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without ``spans`` and the white space after each, and the spans that lie in no other."""
+    kept, removed, at = [], [], 0
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if not removed or start >= removed[-1][1]:
+            kept.append(text[at:start])
+            removed.append((start, end))
+            at = end + text[end : end + 1].isspace()
+    return "".join(kept) + text[at:], removed
+
+
+def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+    rows = []
+    for text, spans in zip(texts, found):
+        spans = [(span["start"], span["end"]) for span in spans.as_py() or ()]
+        kept, removed = without(text.as_py(), spans) if spans else (text.as_py(), [])
+        places = [{"start": start, "end": end} for start, end in removed]
+        rows.append({"text": kept, "removed": places, "n_removed": sum(end - start for start, end in removed)})
+    place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(place)), ("n_removed", pa.int64())]))
+
+
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
     """Every line or sentence of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
 
@@ -36,12 +73,10 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
         for batch in by_size(batches, "body"):
             owners, places, digests = [], [], []
             for k, text in enumerate(batch.column("body").to_pylist()):
-                for found in _LINE.finditer(text or ""):
-                    line = normalised(found[1])
-                    if line and line.count(" ") >= min_words - 1:
-                        owners.append(k)
-                        places.append(found.span(1))
-                        digests.append(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")))
+                for line, span in compared(text or "", min_words):
+                    owners.append(k)
+                    places.append(span)
+                    digests.append(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")))
             if owners:
                 numbers = [*np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T, *np.array(places, np.int32).T]
                 d1, d2, start, end = (pa.array(np.ascontiguousarray(c)) for c in numbers)
@@ -59,8 +94,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """``docs`` with only the first occurrence of each line of ``min_words`` words or more.
 
-    A line of several sentences counts as so many lines. Lines are equal if
-    they are after ``normalised``. First is the smallest
+    The sentences of a line are compared, too, with each other and with whole
+    lines. Both are equal if they are after ``normalised``. First is the smallest
     ``rank`` (by default ``doc_id``; nulls first), then the place in the
     document. Two columns are added (replacing any of their names):
     ``removed``, an array of the removed lines' ``start`` and ``end`` in
@@ -78,20 +113,9 @@ def remove_repeated_lines(
         later.groupBy(F.struct("id", "text").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(found)),
         "removed-lines",
     )
-    joined = docs.drop("removed", "n_removed").withColumn(key, row_key(doc_id, text)).join(spans, key, "left")
-    spans_found = F.coalesce(F.col(found), F.expr("cast(array() as array<struct<start:int,end:int>>)"))
-    # What lies between the removed lines, each with the break or space after it.
-    cut = F.aggregate(
-        spans_found,
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("kept")),
-        lambda acc, span: F.struct(
-            (span["end"] + 1).alias("at"),
-            F.concat(acc["kept"], F.array(F.substr(F.col(text), acc["at"] + 1, span["start"] - acc["at"]))).alias("kept"),
-        ),
-        lambda acc: F.concat(F.array_join(acc["kept"], ""), F.substr(F.col(text), acc["at"] + 1)),
-    )
-    return joined.select(
-        *(F.when(F.size(spans_found) > 0, cut).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns if c not in ("removed", "n_removed")),
-        spans_found.alias("removed"),
-        F.aggregate(spans_found, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+    docs = docs.drop("removed", "n_removed")
+    joined = docs.withColumn(key, row_key(doc_id, text)).join(spans, key, "left")
+    cut = free_name(docs, "cut")
+    return joined.withColumn(cut, F.arrow_udf(_cut, CUT)(text, found)).select(
+        *(F.col(f"{cut}.text").alias(text) if c == text else F.col(c) for c in docs.columns), f"{cut}.removed", f"{cut}.n_removed"
     )

@@ -94,6 +94,19 @@ def test_a_passage_inside_a_line_is_found(make_docs):
     assert all(docs.filter("doc_id = 2").first().text[a:b].strip() in passage for a, b in got[2].removed)
 
 
+def test_a_repeated_line_goes_with_its_short_sentences(make_docs):
+    line = "The ferry runs every day in summer. Not in winter. Ask us."
+    docs = make_docs([(1, f"Own start\n{line}", None), (2, f"{line}\nOwn end", None), (3, "So. It. Is. As. We. Said.", None), (4, "So. It. Is. As. We. Said.", None)])
+    got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
+    assert [got[i].text for i in (1, 2, 3, 4)] == [f"Own start\n{line}", "Own end", "So. It. Is. As. We. Said.", ""]
+    assert [tuple(s) for s in got[2].removed] == [(0, len(line))] and got[2].n_removed == len(line)
+
+
+def test_a_line_is_no_copy_of_its_only_sentence(make_docs):
+    text = "- . The only words of this line. -"
+    assert remove_repeated_lines(make_docs([(1, text, None)])).first().text == text
+
+
 def test_repeated_lines_match_a_plain_pass(make_docs, copied_texts):
     docs = make_docs([(i, t, None) for i, t in enumerate(copied_texts)])
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
