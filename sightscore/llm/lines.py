@@ -9,6 +9,7 @@ the middle of a line is found too. Offsets refer to the original text.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,27 +21,42 @@ from pyspark.sql import functions as F
 from sightscore.llm.common import by_size, free_name, row_key, stored
 
 _LINE = re.compile(r"[^\n]+")
-# A part of a line up to the end of a sentence. One white-space character follows, or the line ends.
-_PART = re.compile(r"([^\n]*?[.!?](?=\s)|[^\n]+)\s?")
+# A part of a line up to the end of a sentence, which in some scripts no space follows.
+_PART = re.compile(r"([^\n]*?(?:[.!?](?=\s)|[。！？][」』”’）]*)|[^\n]+)\s?")
 CUT = "text string, removed array<struct<start:int,end:int>>, n_removed long"
+# Vowel signs and accents belong to words; variation selectors only style the character before them.
+_SIGNS = "".join(c for c in map(chr, range(0x300, 0x1E950)) if unicodedata.category(c) in ("Mn", "Mc") and not "\ufe00" <= c <= "\ufe0f")
+_SIGN = re.compile(f"[{_SIGNS}]")
 _NOT_WORD = re.compile(r"[\W_]+")
+_NOT_WORD_OR_SIGN = re.compile(rf"(?:[^\w{_SIGNS}]|_)+")
+# Two characters of a script without spaces between words (Thai to Tibetan, Burmese, Khmer, kana, Chinese), about a word.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}")
 
 
 def normalised(line: str) -> str:
     """The line in lower case, with each run of anything but letters and digits as one space."""
-    return _NOT_WORD.sub(" ", line.lower()).strip()
+    between = _NOT_WORD_OR_SIGN if not line.isascii() and _SIGN.search(line) else _NOT_WORD
+    return between.sub(" ", line.lower()).strip()
+
+
+def n_words(line: str) -> int:
+    """About how many words a normalised line has, in any script."""
+    return line.count(" ") + 1 + (0 if line.isascii() else len(_UNSPACED.findall(line)))
 
 
 def compared(text: str, min_words: int) -> Iterator[tuple[str, tuple[int, int]]]:
-    """The normalised lines of a text, and the sentences in them, with their start and end."""
+    """The normalised lines of a text, and the sentences of ``min_words`` in them, with their start and end."""
     for found in _LINE.finditer(text):
-        line = normalised(found[0])
-        if line and line.count(" ") >= min_words - 1:
+        # Lines without words, such as rulers, are compared by their marks.
+        line = normalised(found[0]) or "".join(found[0].split())
+        if line:
             yield line, found.span()
         for part in _PART.finditer(text, *found.span()):
+            if part.span(1) == found.span():
+                break
             sentence = normalised(part[1])
             # A sentence with all words of its line is that line, not a copy of it.
-            if sentence and sentence != line and sentence.count(" ") >= min_words - 1:
+            if sentence and sentence != line and n_words(sentence) >= min_words:
                 yield sentence, part.span(1)
 
 
@@ -67,7 +83,7 @@ def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Every line or sentence of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
+    """Every line, and every sentence of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "body"):
@@ -92,10 +108,10 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
 def remove_repeated_lines(
     docs: DataFrame, min_words: int = 5, rank: str | None = None, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``docs`` with only the first occurrence of each line of ``min_words`` words or more.
+    """``docs`` with only the first occurrence of each line that isn't blank.
 
-    The sentences of a line are compared, too, with each other and with whole
-    lines. Both are equal if they are after ``normalised``. First is the smallest
+    Sentences of ``min_words`` words or more are compared, too, with each other
+    and with whole lines. Both are equal if they are after ``normalised``. First is the smallest
     ``rank`` (by default ``doc_id``; nulls first), then the place in the
     document. Two columns are added (replacing any of their names):
     ``removed``, an array of the removed lines' ``start`` and ``end`` in

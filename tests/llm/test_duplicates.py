@@ -74,7 +74,8 @@ def test_first_of_equal_lines_stays(make_docs):
             (3, "A line that many pages have.\nOwn words of the third page here", None),
             (1, "Start\nA  line, that many pages HAVE\nend", None),
             (2, "a line that many pages have\na line that many pages have\nlast", None),
-            (4, "Start\nshort one", None),
+            (4, "Start\nshort one\n\n---", None),
+            (5, "Short one\n\n***\n---", None),
         ]
     )
     got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
@@ -82,7 +83,8 @@ def test_first_of_equal_lines_stays(make_docs):
     assert got[2].text == "last"
     assert [tuple(s) for s in got[2].removed] == [(0, 27), (28, 55)] and got[2].n_removed == 54
     assert got[3].text == "Own words of the third page here"
-    assert got[4].text == "Start\nshort one"
+    assert got[4].text == "short one\n\n---"
+    assert got[5].text == "\n***\n"
 
 
 def test_a_passage_inside_a_line_is_found(make_docs):
@@ -102,6 +104,13 @@ def test_a_repeated_line_goes_with_its_short_sentences(make_docs):
     assert [tuple(s) for s in got[2].removed] == [(0, len(line))] and got[2].n_removed == len(line)
 
 
+def test_lines_and_passages_without_spaces_are_found(make_docs):
+    passage = "河上的旧桥在春天被水冲走了。"
+    docs = make_docs([(1, f"第一篇文章。{passage}这里结束。", None), (2, f"另一篇。{passage}还有别的话。\nสวัสดี", None), (3, "สวัสดี\nกัน", None), (4, "กิน", None)])
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: f"第一篇文章。{passage}这里结束。", 2: "另一篇。还有别的话。\nสวัสดี", 3: "กัน", 4: "กิน"}
+
+
 def test_a_line_is_no_copy_of_its_only_sentence(make_docs):
     text = "- . The only words of this line. -"
     assert remove_repeated_lines(make_docs([(1, text, None)])).first().text == text
@@ -118,7 +127,7 @@ def test_repeated_lines_match_a_plain_pass(make_docs, copied_texts):
         kept = []
         for line in text.split("\n"):
             words = normalised(line)
-            if len(words.split()) < 5 or words not in seen:
+            if not words or words not in seen:
                 kept.append(line)
             seen.add(words)
         assert got[i].rstrip("\n") == "\n".join(kept).rstrip("\n"), i
