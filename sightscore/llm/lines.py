@@ -24,8 +24,8 @@ _LINE = re.compile(r"[^\n]+")
 # A part of a line up to the end of a sentence, which in some scripts no space follows.
 _PART = re.compile(r"([^\n]*?(?:[.!?](?=\s)|[。！？][」』”’）]*)|[^\n]+)\s?")
 CUT = "text string, removed array<struct<start:int,end:int>>, n_removed long"
-# Vowel signs and accents belong to words; variation selectors only style the character before them.
-_SIGNS = "".join(c for c in map(chr, range(0x300, 0x1E950)) if unicodedata.category(c) in ("Mn", "Mc") and not "\ufe00" <= c <= "\ufe0f")
+# Vowel signs and accents belong to words, as do the rarer scripts as a whole; variation selectors only style a character.
+_SIGNS = "".join(c for c in map(chr, range(0x300, 0xFE00)) if unicodedata.category(c) in ("Mn", "Mc")) + "\U00010000-\U0001e94f"
 _SIGN = re.compile(f"[{_SIGNS}]")
 _NOT_WORD = re.compile(r"[\W_]+")
 _NOT_WORD_OR_SIGN = re.compile(rf"(?:[^\w{_SIGNS}]|_)+")
@@ -83,7 +83,7 @@ def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Every line, and every sentence of ``min_words`` or more: its digest, its document's rank and key, its start and end."""
+    """Every line, and every sentence of ``min_words`` or more: its digest, its document's rank, key and row, its start and end."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "body"):
@@ -96,13 +96,13 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
             if owners:
                 numbers = [*np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T, *np.array(places, np.int32).T]
                 d1, d2, start, end = (pa.array(np.ascontiguousarray(c)) for c in numbers)
-                rank, id_, text = (batch.column(c).take(pa.array(owners)) for c in ("rank", "id", "text"))
+                documents = [batch.column(c).take(pa.array(owners)) for c in ("rank", "id", "text", "row")]
                 yield pa.RecordBatch.from_arrays(
-                    [d1, d2, rank, id_, text, start, end], names=["d1", "d2", "rank", "id", "text", "start", "end"]
+                    [d1, d2, *documents, start, end], names=["d1", "d2", "rank", "id", "text", "row", "start", "end"]
                 )
 
     kind = rows.schema["rank"].dataType.simpleString()
-    return rows.mapInArrow(find, f"d1 long, d2 long, rank {kind}, id long, text long, start int, end int")
+    return rows.mapInArrow(find, f"d1 long, d2 long, rank {kind}, id long, text long, row long, start int, end int")
 
 
 def remove_repeated_lines(
@@ -117,21 +117,20 @@ def remove_repeated_lines(
     ``removed``, an array of the removed lines' ``start`` and ``end`` in
     characters of the original text, and ``n_removed``, their characters. A
     removed line takes the break or space after it along. Null texts stay null. Rows that
-    repeat both id and text are treated as one document.
+    repeat both id and text are copies like any other.
     """
-    rows = docs.select(F.col(rank or doc_id).alias("rank"), row_key(doc_id, text).alias("key"), F.col(text).alias("body"))
-    lines = stored(_lines(rows.select("rank", "key.*", "body"), min_words), "lines")
-    place = F.struct("rank", "id", "text", "start")
+    docs = docs.drop("removed", "n_removed")
+    row, found, cut = (free_name(docs, c) for c in ("row", "found", "cut"))
+    # Written once, so that every later read sees the same row numbers.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    rows = numbered.select(F.col(rank or doc_id).alias("rank"), row_key(doc_id, text).alias("key"), F.col(row).alias("row"), F.col(text).alias("body"))
+    lines = stored(_lines(rows.select("rank", "key.*", "row", "body"), min_words), "lines")
+    # The key decides between equal ranks however the table is stored, and the row between equal documents.
+    place = F.struct("rank", "id", "text", "row", "start")
     first = lines.groupBy("d1", "d2").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
     later = lines.join(stored(first, "first-lines"), ["d1", "d2"]).filter(~place.eqNullSafe(F.col("first")))
-    key, found = free_name(docs, "key"), free_name(docs, "found")
-    spans = stored(
-        later.groupBy(F.struct("id", "text").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(found)),
-        "removed-lines",
-    )
-    docs = docs.drop("removed", "n_removed")
-    joined = docs.withColumn(key, row_key(doc_id, text)).join(spans, key, "left")
-    cut = free_name(docs, "cut")
-    return joined.withColumn(cut, F.arrow_udf(_cut, CUT)(text, found)).select(
+    spans = stored(later.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "end")).alias(found)), "removed-lines")
+    joined = numbered.join(spans, row, "left").withColumn(cut, F.arrow_udf(_cut, CUT)(text, found))
+    return joined.select(
         *(F.col(f"{cut}.text").alias(text) if c == text else F.col(c) for c in docs.columns), f"{cut}.removed", f"{cut}.n_removed"
     )

@@ -111,6 +111,12 @@ def test_lines_and_passages_without_spaces_are_found(make_docs):
     assert got == {1: f"第一篇文章。{passage}这里结束。", 2: "另一篇。还有别的话。\nสวัสดี", 3: "กัน", 4: "กิน"}
 
 
+def test_equal_rows_keep_one_copy(make_docs):
+    docs = make_docs([(None, "Words that all rows have", None)] * 3 + [(7, "Another text, loaded twice", None)] * 2)
+    texts = [r.text for r in remove_repeated_lines(docs).collect()]
+    assert sorted(texts) == ["", "", "", "Another text, loaded twice", "Words that all rows have"]
+
+
 def test_a_line_is_no_copy_of_its_only_sentence(make_docs):
     text = "- . The only words of this line. -"
     assert remove_repeated_lines(make_docs([(1, text, None)])).first().text == text
@@ -136,7 +142,8 @@ def test_repeated_lines_match_a_plain_pass(make_docs, copied_texts):
 def test_repeated_lines_in_odd_and_no_rows(odd_docs, no_docs):
     rows = remove_repeated_lines(odd_docs)
     assert rows.columns == [*odd_docs.columns, "removed", "n_removed"]
-    assert sorted(r.text or "" for r in rows.filter("doc_id = 4").collect())[1:] == ["some more words"] * 2
+    # Of two equal rows the first keeps its own words; the other text under this id is no copy.
+    assert sorted(r.text or "" for r in rows.filter("doc_id = 4").collect()) == ["", "another text under the same id", "some more words"]
     assert remove_repeated_lines(no_docs).count() == 0
 
 
