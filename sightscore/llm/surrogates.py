@@ -21,7 +21,26 @@ TITLES = {
     "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа",
     "n": "Dr|Prof",
 }
-NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+# Common given names, which tell a person without a title when more names follow.
+KNOWN = {
+    "m": "Adam|Albert|Alexander|Andrew|Anthony|Antonio|Arthur|Brian|Carlos|Charles|Christopher|Daniel|David|Donald|Edward|Eric|"
+    "François|Franz|Fritz|George|Günter|Hans|Heinrich|Henry|Jacques|James|Jason|Javier|Jean|Jeffrey|Johann|John|Jorge|José|Joseph|"
+    "Joshua|Juan|Jürgen|Kenneth|Kevin|Klaus|Larry|Louis|Luis|Manuel|Martin|Matthew|Michael|Michel|Miguel|Nicolas|Otto|Pablo|Patrick|"
+    "Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Ronald|Stefan|Stephen|Steven|Thomas|Timothy|Tom|Walter|Werner|William|Wolfgang|"
+    "Александр|Алексей|Андрей|Борис|Владимир|Дмитрий|Иван|Михаил|Николай|Павел|Сергей",
+    "f": "Alice|Amanda|Amy|Angela|Anna|Anne|Ashley|Barbara|Brigitte|Carmen|Carol|Catherine|Christine|Claudia|Deborah|Donna|Elena|"
+    "Elizabeth|Emily|Emma|Françoise|Helen|Helga|Ingrid|Isabel|Jane|Jennifer|Jessica|Julia|Karen|Katharina|Kimberly|Laura|Linda|Lisa|"
+    "Lucía|Margaret|Maria|María|Marie|Mary|Melissa|Michelle|Monika|Nancy|Nathalie|Nicole|Patricia|Petra|Rachel|Rebecca|Renate|Ruth|"
+    "Sabine|Sandra|Sarah|Sharon|Sophie|Stephanie|Susan|Sylvie|Teresa|Ursula|Анна|Вера|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Татьяна",
+}
+TITLE = "|".join(TITLES.values())
+# What no letter, digit, or name joined by a hyphen or apostrophe comes before.
+START = r"(?<![\p{L}\p{N}_])(?<!\p{L}['’-])"
+NAME = r"\p{Lu}(?:\p{L}|['’-]\p{L}{2}){1,40}"
+# Words before a family name: given names, initials, and particles.
+BEFORE = (
+    rf"(?:(?!(?:{TITLE})\b)(?:{NAME}|\p{{Lu}}\.?)|von(?: de[rmn])?|van(?: de[rn]?)?|de(?: l[ae]| l[ao]s)?|del|della|di|da|dos|du|ten|ter|bin|ibn) "
+)
 # Patterns by type, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
@@ -32,7 +51,7 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\w)",
-    "person": rf"(?<!\w)(?:{'|'.join(TITLES.values())})\.? {NAME}(?: {NAME})?",
+    "person": rf"{START}(?=\p{{Lu}})(?:(?:(?:{TITLE})\.? ){{1,4}}(?:{BEFORE}){{0,6}}|(?=(?:{'|'.join(KNOWN.values())}) )(?:{BEFORE}){{1,6}})(?!(?:{TITLE})\b){NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -60,23 +79,38 @@ def _kind(raw: Column) -> Column:
     return kind
 
 
+def _title(raw: Column) -> Column:
+    """The titles before a name, with the space after them."""
+    return F.regexp_extract(raw, rf"^(?:(?:{TITLE})\.? )*", 0)
+
+
+def _name_words(raw: Column) -> Column:
+    """The words of a person's name after the titles."""
+    return F.split(F.substr(raw, F.length(_title(raw)) + 1), " ")
+
+
+def _is_name(word: Column) -> Column:
+    """Whether a word of a name is more than an initial or a particle."""
+    return word.rlike(r"^\p{Lu}[^.]")
+
+
 def _values(raw: Column, kind: Column) -> Column:
     """The parts of an entity that are replaced: ``type`` and ``value``, one for most types, a name's words for persons.
 
     Equal values are one thing: case and layout don't matter.
     """
-    words = F.split(raw, " ")
+    words = F.filter(_name_words(raw), _is_name)
     gender = F.lit("n")
-    for g in ("m", "f"):
-        gender = F.when(raw.rlike(f"^(?:{TITLES[g]})\\b"), F.lit(g)).otherwise(gender)
+    for names in (KNOWN, TITLES):
+        for g in ("m", "f"):
+            gender = F.when(raw.rlike(f"^(?:{names[g]})\\.? "), F.lit(g)).otherwise(gender)
     script = F.when(raw.rlike(r"\p{IsCyrillic}{2}"), F.lit("cyrillic")).otherwise(F.lit("latin"))
 
     def part(name: Column, value: Column) -> Column:
         return F.struct(F.concat_ws("_", name, script).alias("type"), F.lower(value).alias("value"))
 
-    family = part(F.lit("family"), F.element_at(words, -1))
-    given = part(F.concat(F.lit("given_"), gender), F.get(words, F.lit(1)))
-    person = F.when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+    last = F.size(words) - 1
+    person = F.transform(words, lambda w, i: part(F.when(i == last, F.lit("family")).otherwise(F.concat(F.lit("given_"), gender)), w))
     digits = F.regexp_replace(raw, r"\D", "")
     value = (
         F.when(kind == "email", F.lower(raw))
@@ -183,10 +217,30 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     return done
 
 
-def _rendered(raw: Column, kind: Column, new: Column) -> Column:
+def _cased(surrogate: Column, name: Column) -> Column:
+    """A name's surrogate, in capitals if the name is."""
+    return F.when(name == F.upper(name), F.upper(surrogate)).otherwise(surrogate)
+
+
+def _initial(word: Column, family: Column, key: str) -> Column:
+    """Another letter for an initial, the same one for equal family names."""
+    letters = F.when(word.rlike(r"^\p{IsCyrillic}"), F.lit("АБВГДЕИКЛМНОПРСТ")).otherwise(F.lit("ABCDEFGHIJKLMNOPRSTVW"))
+    others = F.replace(letters, F.substring(word, 1, 1), F.lit(""))
+    place = _number(F.sha2(F.concat_ws("\u0001", F.lit(key), word, family), 256), 0) % F.length(others)
+    return F.concat(F.substr(others, place + 1, F.lit(1)), F.substring(word, 2, 1))
+
+
+def _rendered(raw: Column, kind: Column, new: Column, key: str) -> Column:
     """The surrogates in the layout of the original."""
     one = F.get(new, F.lit(0))
-    title = F.regexp_extract(raw, r"^(\S+) ", 1)
+    words = _name_words(raw)
+    names_before = lambda i: F.size(F.filter(F.slice(words, F.lit(1), i), _is_name))
+    person = F.transform(
+        words,
+        lambda w, i: F.when(_is_name(w), _cased(F.get(new, names_before(i)), w))
+        .when(w.rlike(r"^\p{Lu}"), _initial(w, F.element_at(new, -1), key))
+        .otherwise(w),
+    )
     after = lambda i: F.length(F.regexp_replace(F.substr(raw, i + 2), r"[^0-9A-Za-z]", ""))
     # From the right, so that what comes before the value, such as a country code, stays.
     fill = F.array_join(
@@ -197,35 +251,55 @@ def _rendered(raw: Column, kind: Column, new: Column) -> Column:
         "",
     )
     return (
-        F.when(kind == "person", F.concat_ws(" ", title, F.array_join(new, " ")))
+        F.when(kind == "person", F.concat(_title(raw), F.array_join(person, " ")))
         .when(kind.isin("phone", "card", "national_id", "iban"), fill)
         .when(kind == "secret", F.concat(F.regexp_extract(raw, r"^(\w+\s*[=:]\s*[\x22']?)", 1), one))
         .otherwise(one)
     )
 
 
+def _with_mentions(piece: Column, names: Column) -> Column:
+    """A piece of text as ``text`` parts, with names that the document has elsewhere replaced, and whether each was (``hit``)."""
+
+    def replaced(part: Column) -> Column:
+        name = F.regexp_extract(part, f"^{NAME}", 0)
+        new = F.get(F.filter(names, lambda n: n["value"] == F.lower(name)), F.lit(0))["surrogate"]
+        text = F.concat(_cased(new, name), F.substr(part, F.length(name) + 1))
+        return F.struct(F.coalesce(text, part).alias("text"), new.isNotNull().alias("hit"))
+
+    whole = F.array(F.struct(piece.alias("text"), F.lit(False).alias("hit")))
+    return F.when(F.size(names) > 0, F.transform(F.split(piece, rf"{START}(?=\p{{Lu}})", -1), replaced)).otherwise(whole)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates for personal data in ``text``, and their number in ``n_entities``.
 
     Finds e-mail and network addresses, phone, card, account and national
-    numbers, passwords and access keys, and names after a title. The same
+    numbers, passwords and access keys, names after a title or beginning with a
+    common given name, and all other mentions of these names in the same text. The same
     ``key`` gives the same surrogates for the same corpus. Null texts stay
     null. An existing column ``n_entities`` is replaced.
     """
     docs = docs.drop("n_entities")
-    row, found, new = (free_name(docs, c) for c in ("row", "found", "new"))
+    row, found, new, names, out = (free_name(docs, c) for c in ("row", "found", "new", "names", "out"))
     entities = F.coalesce(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), F.expr("cast(array() as array<string>)"))
     # Written once: texts are searched once, and those without personal data are never shuffled.
     searched = stored(docs.select("*", F.monotonically_increasing_id().alias(row), entities.alias(found)), "searched-texts")
     some = F.size(found) > 0
     raw = searched.filter(some).select(F.col(row).alias("row"), F.posexplode(found).alias("place", "raw")).withColumn("kind", _kind(F.col("raw")))
     parts = stored(raw.select("*", F.posexplode(_values(F.col("raw"), F.col("kind"))).alias("part", "v")).select("*", "v.*").drop("v"), "entity-parts")
-    named = parts.join(distinct_surrogates(parts, key), ["type", "value"]).groupBy("row", "place", "raw", "kind")
-    whole = named.agg(F.sort_array(F.collect_list(F.struct("part", "surrogate"))).alias("new"))
-    whole = whole.select(F.col("row").alias(row), F.struct("place", _rendered(F.col("raw"), F.col("kind"), F.col("new.surrogate")).alias("new")).alias("one"))
-    per_row = stored(whole.groupBy(row).agg(F.sort_array(F.collect_list("one")).alias(new)), "row-surrogates")
-    pieces = F.zip_with(F.split(text, ANY, -1), F.col(f"{new}.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = searched.filter(some).join(per_row, row).withColumn(text, F.array_join(pieces, ""))
+    named = stored(parts.join(distinct_surrogates(parts, key), ["type", "value"]), "named-parts")
+    whole = named.groupBy("row", "place", "raw", "kind").agg(F.sort_array(F.collect_list(F.struct("part", "surrogate"))).alias("new"))
+    rendered = _rendered(F.col("raw"), F.col("kind"), F.col("new.surrogate"), key)
+    per_row = whole.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", rendered.alias("new")))).alias(new))
+    # A word that is both a given and a family name counts as the latter.
+    mentions = named.filter("kind = 'person'").groupBy("row", "value").agg(F.min(F.struct("type", "surrogate")).alias("first"))
+    mentions = mentions.groupBy("row").agg(F.collect_list(F.struct("value", "first.surrogate")).alias(names))
+    per_row = stored(per_row.join(mentions, "row", "left").withColumnRenamed("row", row), "row-surrogates")
+    known = F.coalesce(F.col(names), F.expr("cast(array() as array<struct<value:string,surrogate:string>>)"))
+    entity = lambda b: F.array(F.struct(F.coalesce(b, F.lit("")).alias("text"), b.isNotNull().alias("hit")))
+    pieces = F.zip_with(F.split(text, ANY, -1), F.col(f"{new}.new"), lambda a, b: F.concat(_with_mentions(a, known), entity(b)))
+    changed = searched.filter(some).join(per_row, row).withColumn(out, F.flatten(pieces)).withColumn(text, F.array_join(F.col(f"{out}.text"), ""))
     return searched.filter(~some).select(*docs.columns, F.lit(0).cast("long").alias("n_entities")).unionAll(
-        changed.select(*docs.columns, F.size(found).cast("long").alias("n_entities"))
+        changed.select(*docs.columns, F.size(F.filter(F.col(f"{out}.hit"), lambda hit: hit)).cast("long").alias("n_entities"))
     )
