@@ -1,7 +1,7 @@
 """Quality rules for documents: lines are cleaned first, then documents judged.
 
 A line fails if it is mostly marks, a row of menu entries, a short heading or
-a known notice. A document fails by its own counts, or if failing lines hold
+mostly known notices. A document fails by its own counts, or if failing lines hold
 too large a part of its words. Everything is built-in column functions.
 """
 
@@ -27,10 +27,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 MARKS = r"[!?]{2,}|[#*$%&<>=~_^]{2,}"
 SEPARATORS = r"(?:^|[\x20\x09])[|·»›>•](?=[\x20\x09]|$)"
 CLOSED = r"[.!?:;\"'’”»)…。！？][\x20\x09\x0D]*$"
-# Notices that sites put on every page.
+# Share of a line's words that notices must hold for it to fail.
+MIN_NOTICE = 0.4
+# Notices that sites put on every page. Most run to the end of their sentence. Those that prose has
+# in its sentences, too ("powered by steam"), only count where a sentence begins.
 NOTICES = (
-    "all rights reserved|terms of (?:use|service)|privacy policy|cookie|enable javascript|"
-    "sign up for|subscribe to|click here|powered by"
+    r"(?i)(?:(?:copyright|©|\(c\))[^\n]{0,100}?)?all rights reserved|"
+    r"(?:by (?:using|visiting|continuing|clicking|signing)[^.!?]{0,100})?\b(?:terms of (?:use|service)|privacy policy|cookie (?:policy|notice|settings|preferences))\b|"
+    r"\b(?:(?:we|(?:this|our) (?:web ?)?(?:site|page|blog|shop|store)) uses? cookies|accept (?:all |our )?cookies|(?:please |you (?:must|need to) )?enable javascript)\b[^.!?]*|"
+    r"(?:^|[.!?|:©]\s{1,9})\s{0,9}(?:please )?(?:sign up for|subscribe to|click here|powered by)\b[^.!?]*"
 )
 
 
@@ -40,7 +45,9 @@ def line_fails(line: Column) -> Column:
     marks = F.regexp_count(line, F.lit(MARKS)) > MAX_MARKS * words
     menu = F.regexp_count(line, F.lit(SEPARATORS)) > MAX_MARKS * words
     heading = (words < MIN_LINE_WORDS) & ~line.rlike(CLOSED)
-    return (words > 0) & (heading | marks | menu | line.rlike(f"(?i){NOTICES}"))
+    in_notices = F.regexp_count(F.array_join(F.regexp_extract_all(line, F.lit(NOTICES), F.lit(0)), " "), F.lit(WORD))
+    notice = line.rlike(NOTICES) & (in_notices >= MIN_NOTICE * words)
+    return (words > 0) & (heading | marks | menu | notice)
 
 
 def _empty(kind: str) -> Column:
