@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sightscore.llm.common import by_size
-from sightscore.llm.words import WordIds
+from sightscore.llm.words import WordIds, flat
 
 
 def byte_characters() -> list[str]:
@@ -104,8 +104,9 @@ class Vocabulary:
                 out += self.merge(piece)
         return out
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [self.encode_word(w) for w in words]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        return flat([self.encode_word(w) for w in words])
 
 
 @functools.lru_cache(maxsize=2)
@@ -135,8 +136,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text):
-            flat, offsets = _word_ids(tokenizer).encode_texts(batch.column(text))
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat.astype(np.int32)))
+            found, offsets = _word_ids(tokenizer).encode_texts(batch.column(text))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], names=[*kept, ids])
 
     return docs.mapInArrow(encode, schema)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightscore.llm.common import by_size, stored
-from sightscore.llm.words import WordIds
+from sightscore.llm.words import WordIds, flat
 
 # Magic numbers of zstandard's skippable frames (any of 16) and of the seekable format's footer.
 INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -41,15 +41,35 @@ NO_ID = -(2**63)
 MANIFEST = "part int, path string, n_docs long, n_tokens long"
 
 
+# Words encoded together as one text.
+JOINED = 100
+
+
 @functools.lru_cache(maxsize=2)
-def _library_ids(path: str) -> WordIds:
+def library_ids(path: str) -> WordIds:
+    """Ids by the tokenizers library with the vocabulary file ``path``, read once in each Python worker."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flat([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    whole, apart = encode(["Ab, cd"])[0], encode(["ab", ",", "cd"])[0]
+    if not np.array_equal(whole, apart):
+        raise ValueError(f"{path}: not a vocabulary that encodes words and marks separately and without case")
+    # Every run of letters ends in an id of its own kind, which shows where words end when many are encoded at once.
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode_letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = encode([" ".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)])
+        return ids, np.diff(np.flatnonzero(last[ids]), prepend=-1)
+
+    return WordIds(encode, encode_letters)
 
 
 class FrameWriter:
@@ -66,6 +86,8 @@ class FrameWriter:
         self._seek += struct.pack("<III", len(frame), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF)
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        if len(ids) and int(ids.max()) >> (8 * self._width):
+            raise ValueError(f"token id {ids.max()} doesn't fit in {self._width} bytes")
         plain = ids.astype(f"<u{self._width}").tobytes()
         self._frame(self._compress(plain), plain)
         self._doc_ids.append(NO_ID if doc_id is None else doc_id)
@@ -131,12 +153,12 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _library_ids(tokenizer)
+        encoder = library_ids(tokenizer)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tok.zst"
         files, inner = pafs.FileSystem.from_uri(path)
         stream = writer = None
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", 8 << 20):
             if writer is None:
                 files.create_dir(inner.rpartition("/")[0], recursive=True)
                 stream = files.open_output_stream(inner, compression=None)
