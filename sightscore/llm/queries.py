@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightscore.llm import bpe, chat, lines, maxscore, mixing, quality, simhash, substrings, surrogates, token_files
+from sightscore.llm import bpe, chat, lines, maxscore, mixing, packing, quality, simhash, substrings, surrogates, token_files
 from sightscore.sources.tables import read_table
 from sightscore.sources.workspace import shared_folder
 
@@ -114,3 +114,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return maxscore.top_k(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.pack_documents(docs, tokenizer_path(), END_ID)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "step_id"
+    )
