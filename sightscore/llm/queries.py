@@ -94,7 +94,10 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    """Each document without its strings of 400 bytes that occur elsewhere, with how much was removed and a digest of the rest.
+
+    A character that was cut in two shows as a replacement mark in ``text``; the digest is of the bytes.
+    """
     docs = read_table(spark, folder, "documents")
     return substrings.remove_repeated_strings(docs, REPEATED_BYTES).select(
         "doc_id",
@@ -102,6 +105,7 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

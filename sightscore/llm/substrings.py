@@ -30,9 +30,9 @@ ANCHOR = 100
 BLOCK = 16
 SEGMENT = 1 << 20
 
-# An odd multiplier and its inverse modulo 2^64, and a random value for each byte.
+# An odd multiplier and its inverse modulo 2^64, and random values for each byte, for two kinds of names.
 _BASE = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
+_BYTES = np.random.default_rng(7).integers(0, 2**64, (2, 256), dtype=np.uint64)
 
 
 def _powers(base: int) -> np.ndarray:
@@ -42,13 +42,13 @@ def _powers(base: int) -> np.ndarray:
 
 
 class Names:
-    """Names of the substrings of one stretch of bytes."""
+    """Names of the substrings of one stretch of bytes. Those of another ``kind`` are independent."""
 
     _up, _down = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, kind: int = 0):
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * self._up[: len(data)], out=self._sums[1:])
+        np.cumsum(_BYTES[kind][data] * self._up[: len(data)], out=self._sums[1:])
 
     def of(self, start, end) -> np.ndarray:
         """A name for the bytes from ``start`` to ``end``, whatever their place."""
@@ -143,7 +143,7 @@ def _blocks(rows: DataFrame, length: int) -> DataFrame:
                     run = np.repeat(np.arange(len(sizes)), sizes)
                     cut = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(run, prepend=-1) != 0))
                     shared = at[cut] - block[cut] * BLOCK
-                    cores.append(names.of(shared, shared - BLOCK + 1 + length))
+                    cores.append(Names(part, 1).of(shared, shared - BLOCK + 1 + length))
                     starts.append(place[cut] + offset)
                     counts.append(np.diff(cut, append=len(place)))
                     all_names.append(names.of(place, place + length))
@@ -193,10 +193,11 @@ def repeated_starts(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
     )
     blocks = stored(_blocks(rows.dropna().join(speakers, ["id", "text"]), length), "blocks")
     cores = stored(blocks.groupBy("core").count().filter("count > 1").select("core"), "cores")
-    places = blocks.join(cores, "core").select("id", "text", "start", F.posexplode("names").alias("k", "name"))
-    places = stored(places.select("id", "text", (F.col("start") + F.col("k")).alias("start"), "name"), "places")
-    names = stored(places.groupBy("name").count().filter("count > 1").select("name"), "names")
-    single = places.join(names, "name").select("id", "text", "start", F.lit(1).alias("n"))
+    places = blocks.join(cores, "core").select("id", "text", "start", "core", F.posexplode("names").alias("k", "name"))
+    places = stored(places.select("id", "text", (F.col("start") + F.col("k")).alias("start"), "core", "name"), "places")
+    # Equal strings have equal cores. With two kinds of names, different strings don't meet by chance, however many there are.
+    names = stored(places.groupBy("core", "name").count().filter("count > 1").select("core", "name"), "names")
+    single = places.join(names, ["core", "name"]).select("id", "text", "start", F.lit(1).alias("n"))
     both = equal.select("id", "text", "start", "n").unionAll(single)
     return both.groupBy("id", "text").agg(F.collect_set(F.struct("start", "n")).alias("starts"))
 
