@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightscore.llm.common import by_size, row_key, stored
+from sightscore.llm.common import by_size, discard, row_key, stored
 
 ANCHOR = 100
 BLOCK = 16
@@ -180,6 +180,7 @@ def repeated_starts(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
     runs = stored(_runs(rows, length), "runs")
     common = stored(runs.groupBy("name").count().filter("count > 1").select("name"), "anchors")
     live = stored(runs.join(common, "name"), "live-runs")
+    discard(runs, common)
 
     one = F.struct("id", "text", "start", "n", "anchor")
     classes = stored(live.groupBy("name", "whole").agg(F.count("*").alias("copies"), F.min(one).alias("one")), "classes")
@@ -193,9 +194,12 @@ def repeated_starts(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
     )
     blocks = stored(_blocks(rows.dropna().join(speakers, ["id", "text"]), length), "blocks")
     cores = stored(blocks.groupBy("core").count().filter("count > 1").select("core"), "cores")
+    # 32 more bits are enough: with 96, different strings don't meet by chance among 10^13.
+    half = F.shiftright("core", 32).cast("int")
     places = blocks.join(cores, "core").select("id", "text", "start", "core", F.posexplode("names").alias("k", "name"))
-    places = stored(places.select("id", "text", (F.col("start") + F.col("k")).alias("start"), "core", "name"), "places")
-    # Equal strings have equal cores. With two kinds of names, different strings don't meet by chance, however many there are.
+    places = stored(places.select("id", "text", (F.col("start") + F.col("k")).alias("start"), half.alias("core"), "name"), "places")
+    discard(several, speakers, blocks, cores)
+    # Equal strings have equal cores, and these are names of another kind.
     names = stored(places.groupBy("core", "name").count().filter("count > 1").select("core", "name"), "names")
     single = places.join(names, ["core", "name"]).select("id", "text", "start", F.lit(1).alias("n"))
     both = equal.select("id", "text", "start", "n").unionAll(single)
