@@ -5,14 +5,11 @@ Model.  A forest is a node table (one row per node; root 1, children of n are
 whatever the data size, which is what lets a fitted forest be collected and
 broadcast -- with that bound checked before it is.
 
-Growing.  Each tree is grown from its own subsample, level by level, with
-ordinary DataFrame operations: one aggregation gives every open node its size
-and per-feature minimum and maximum, a hashed draw picks the split feature
-and value, and a join moves the node's rows to its children. All trees (and
-all forests of a grid) grow together, so a forest costs one small job per
-level. Draws depend only on seed, forest, tree and node, so the same seed
-gives the same forest on any partitioning, and a forest of fewer trees is a
-prefix of a larger one.
+Growing.  The trees' subsamples, of all forests of a grid together, are
+shuffled once by tree, and each tree is grown in a task of its own. Draws
+depend only on seed, sample size, tree and node, so the same seed gives the
+same forest on any partitioning, and a forest of fewer trees is a prefix of a
+larger one.
 
 Scoring.  Rows are routed through every tree inside an Arrow-batched pandas
 UDF (see :mod:`sightscore.operators.tree_kernels`); nothing is shuffled and no
@@ -86,7 +83,6 @@ class Forest:
     sample_size: int  # psi actually used, min(requested, rows)
     height_limit: int
     features: tuple[str, ...] = FEATURES
-    requested_sample_size: int | None = None
     seed: int | None = None
     _chunks: list = field(default_factory=list, repr=False)
 
@@ -110,7 +106,6 @@ class Forest:
             self.sample_size,
             self.height_limit,
             self.features,
-            self.requested_sample_size,
             self.seed,
         )
 
@@ -141,14 +136,32 @@ def load_saved_forest(models: DataFrame, nodes: DataFrame, model_id: int) -> For
         sample_size=int(m["effective_sample_size"]),
         height_limit=int(m["height_limit"]),
         features=tuple(m["feature_names"]),
-        requested_sample_size=int(m["sample_size"]),
         seed=int(m["random_state"]),
     )
 
 
+def save_forest(spark: SparkSession, forest: Forest, folder: str, model_id: int = 1) -> None:
+    """Write a forest to a new ``folder``, as a table of its parameters and one of its
+    nodes; :func:`load_saved_forest` reads both."""
+    models = spark.createDataFrame(
+        [(model_id, forest.n_trees, forest.sample_size, forest.height_limit, forest.seed, list(forest.features))],
+        "model_id long, n_trees int, effective_sample_size int, height_limit int, random_state long, feature_names array<string>",
+    )
+    nodes = forest.node_frame(spark).drop("path_length").withColumn("model_id", F.lit(model_id).cast("long"))
+    models.withColumn("trained_at", F.current_timestamp()).coalesce(1).write.parquet(f"{folder}/forest_models.parquet")
+    nodes.write.parquet(f"{folder}/forest_nodes.parquet")
+
+
 # --- applying a forest ---------------------------------------------------------
 
 
+def release(forest: Forest) -> None:
+    """Free the memory that a forest's copies take on the executors; scores made with it must be written."""
+    for _, _, handle in forest._chunks:
+        handle.destroy()
+    forest._chunks.clear()
+
+
 def _tree_chunks(forest: Forest) -> list[tuple[int, int, pd.DataFrame]]:
     """Trees grouped into consecutive chunks of at most MAX_BROADCAST_NODES nodes:
     (first tree position, end position, nodes)."""
@@ -312,8 +325,7 @@ def tree_path_lengths(
 
 @dataclass(frozen=True)
 class ForestSpec:
-    sample_size: int  # requested psi; keys the forest
-    effective_sample_size: int
+    sample_size: int  # psi actually used; keys the forest
     height_limit: int
 
 
@@ -370,7 +382,7 @@ def grow_forests(
     flat = flat.repartition(parts, "sample_size", "tree_id")
     grown = flat.groupBy("sample_size", "tree_id").applyInPandas(grow, GROWN_SCHEMA)
     # A tree of psi rows has at most 2 psi - 1 nodes.
-    bound = sum(n_trees * (2 * s.effective_sample_size - 1) for s in specs)
+    bound = sum(n_trees * (2 * s.sample_size - 1) for s in specs)
     return collect_nodes(with_leaf_path_lengths(grown), "grown forest", bound)
 
 
@@ -387,7 +399,8 @@ def fit_forests(
 
     ``df`` holds finite features and a unique ``id_col``. psi is clamped to the
     row count and the height limit is ceil(log2 psi). Returns forests keyed by
-    requested sample size; the label never enters.
+    requested sample size, where sizes clamped to the same psi have the same
+    forest; the label never enters.
     """
     if n_trees <= 0:
         raise ValueError("n_trees must be positive")
@@ -396,28 +409,26 @@ def fit_forests(
     n = n_rows if n_rows is not None else df.count()
     if n < 2:
         raise ValueError("need at least 2 rows to fit an isolation forest")
-    specs = []
-    for s in sorted(set(int(v) for v in sample_sizes)):
-        eff = min(s, n)
-        specs.append(ForestSpec(s, eff, height_limit(eff)))
+    # Requested sizes above the row count share one forest.
+    effective = {int(s): min(int(s), n) for s in sample_sizes}
+    specs = [ForestSpec(s, height_limit(s)) for s in sorted(set(effective.values()))]
     samples, cands = draw_tree_samples(df, features, n_trees, [s.sample_size for s in specs], seed, id_col, n)
     try:
         nodes = grow_forests(samples, specs, len(features), seed, n_trees)
     finally:
         cands.unpersist()
-    forests = {}
-    for s in specs:
-        part = nodes[nodes["sample_size"] == s.sample_size].drop(columns=["sample_size"]).reset_index(drop=True)
-        forests[s.sample_size] = Forest(
-            nodes=part,
+    forests = {
+        s.sample_size: Forest(
+            nodes=nodes[nodes["sample_size"] == s.sample_size].drop(columns=["sample_size"]).reset_index(drop=True),
             n_trees=n_trees,
-            sample_size=s.effective_sample_size,
+            sample_size=s.sample_size,
             height_limit=s.height_limit,
             features=tuple(features),
-            requested_sample_size=s.sample_size,
             seed=seed,
         )
-    return forests
+        for s in specs
+    }
+    return {requested: forests[used] for requested, used in sorted(effective.items())}
 
 
 def fit_forest(

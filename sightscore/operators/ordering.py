@@ -103,15 +103,31 @@ def running_totals(
 
 def dense_rank_desc(df: DataFrame, value: str, out: str = "anomaly_rank", by: Sequence[str] = ()) -> DataFrame:
     """Add a dense rank by descending ``value`` (1 = highest; ties share a rank,
-    no gaps), exact over the whole table.
+    no gaps), exact over the whole table or over each ``by`` group.
 
-    Ranks are computed on the distinct values and joined back on the value;
-    adaptive execution splits the partition of a value held by many rows.
+    Rows are shuffled once, by value range, ranked inside it, and moved on by the
+    number of distinct values in the ranges before. The boundaries, among which
+    are all values held by many rows, are ranges of their own. Their rows need no
+    order, so they stay spread over tasks. ``df`` is read three times; pass a
+    written table.
     """
-    distinct = df.select(*by, value).distinct()
-    ranked = running_totals(distinct, value, (), by, descending=True)
-    ranks = ranked.select(*by, value, (F.col("distinct_before") + 1).cast("long").alias(out))
-    return df.join(ranks, [*by, value])
+    n_ranges = _default_ranges(df)
+    probs = [i / n_ranges for i in range(1, n_ranges)] or [0.5]
+    bounds = df.select(F.percentile_approx(value, probs, 10 * n_ranges)).scalar()
+    staged = _search_ranges(df.withColumn("_range", F.lit(0)), bounds, len(probs), F.col(value), descending=True)
+    at_bound = F.get(bounds, F.lit(len(probs) - 1) - F.col("_range")) == F.col(value)
+    # Values between two bounds come before the lower one.
+    staged = staged.withColumn("_range", F.col("_range") * 2 + F.coalesce(at_bound, F.lit(False)).cast("int"))
+    staged = staged.withColumn("_spread", F.when(F.col("_range") % 2 == 1, F.spark_partition_id()).otherwise(-1))
+    inside = Window.partitionBy(*by, "_range", "_spread").orderBy(F.col(value).desc())
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = staged.select(*by, "_range", value).distinct().groupBy(*by, "_range").agg(F.count("*").alias("_n"))
+    offsets = offsets.select(*by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if not by:
+        # At most two rows per range: a bounded broadcast.
+        offsets = F.broadcast(offsets)
+    ranked = staged.withColumn(out, F.dense_rank().over(inside)).join(offsets, [*by, "_range"])
+    return ranked.select(*df.columns, (F.col(out) + F.col("_offset")).cast("long").alias(out))
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
@@ -136,12 +152,6 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
     return middle.groupBy(*by).agg(F.avg(value).alias(out))
 
 
-def sort_by_score(df: DataFrame, score: str = "anomaly_score", tie_break: Sequence[str] = ()) -> DataFrame:
-    """The whole table by descending score, ties by ``tie_break`` ascending; a
-    global sort that range-partitions the rows (for ordered output only)."""
-    return df.orderBy(F.col(score).desc(), *[F.col(c).asc() for c in tie_break])
-
-
 def top_rows(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``: each task keeps its own best k, then k
     rows per task are merged (planned as TakeOrderedAndProject)."""

@@ -161,9 +161,10 @@ FEATURE_DRAW = 1
 VALUE_DRAW = 2
 
 
-def grow_tree(X: np.ndarray, height: int, seed: int, forest: int, tree: int) -> dict:
-    """Grow one isolation tree from its sample ``X`` (rows x features), level
-    by level, and return its nodes as column arrays.
+def grow_tree(X: np.ndarray, height: int, seed: int, forest: int, tree: int | np.ndarray) -> dict:
+    """Grow isolation trees from the samples ``X`` (rows x features), level by
+    level, and return their nodes as column arrays. ``tree`` is the id of the
+    tree, or of the tree that each row belongs to.
 
     At each level every open node gets its size and per-feature min and max.
     It becomes a leaf when the depth reached ``height``, it holds at most one
@@ -175,9 +176,10 @@ def grow_tree(X: np.ndarray, height: int, seed: int, forest: int, tree: int) ->
     larger one.
     """
     rows, width = X.shape
-    node = np.ones(rows, dtype=np.int64)
+    # Tree and node in one number; a tree has fewer than 2^32 nodes.
+    node = (np.broadcast_to(np.asarray(tree, dtype=np.int64), rows) << 32) + 1
     open_rows = np.arange(rows)
-    out = {k: [] for k in ("node_id", "depth", "size", "split_feature", "split_value")}
+    out = {k: [] for k in ("tree_id", "node_id", "depth", "size", "split_feature", "split_value")}
     for depth in range(height + 1):
         if open_rows.size == 0:
             break
@@ -190,15 +192,17 @@ def grow_tree(X: np.ndarray, height: int, seed: int, forest: int, tree: int) ->
         hi = np.maximum.reduceat(sub, start, axis=0)
         cand = hi > lo
         n_cand = cand.sum(axis=1)
-        u_feature = hashed_uniform([seed, forest, tree, uniq, FEATURE_DRAW])
-        u_value = hashed_uniform([seed, forest, tree, uniq, VALUE_DRAW])
+        of_tree, node_id = uniq >> 32, uniq & 0xFFFFFFFF
+        u_feature = hashed_uniform([seed, forest, of_tree, node_id, FEATURE_DRAW])
+        u_value = hashed_uniform([seed, forest, of_tree, node_id, VALUE_DRAW])
         kth = np.floor(u_feature * n_cand).astype(np.int64)
         feat = np.argmax(np.cumsum(cand, axis=1) > kth[:, None], axis=1)
         pick = np.arange(uniq.size)
         lo_k, hi_k = lo[pick, feat], hi[pick, feat]
         split = lo_k + u_value * (hi_k - lo_k)
         internal = (depth < height) & (counts > 1) & (n_cand > 0) & (split > lo_k)
-        out["node_id"].append(uniq)
+        out["tree_id"].append(of_tree)
+        out["node_id"].append(node_id)
         out["depth"].append(np.full(uniq.size, depth, dtype=np.int32))
         out["size"].append(counts.astype(np.int32))
         out["split_feature"].append(np.where(internal, feat, -1))
@@ -206,6 +210,7 @@ def grow_tree(X: np.ndarray, height: int, seed: int, forest: int, tree: int) ->
         slot = np.repeat(np.arange(uniq.size), counts)
         moving = internal[slot]
         go_right = X[members, feat[slot]] >= split[slot]
-        node[members] = np.where(moving, 2 * node[members] + go_right, node[members])
+        below = node[members] + (node[members] & 0xFFFFFFFF) + go_right
+        node[members] = np.where(moving, below, node[members])
         open_rows = members[moving]
     return {k: np.concatenate(v) for k, v in out.items()}

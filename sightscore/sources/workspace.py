@@ -9,7 +9,6 @@ private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,6 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for the local file system only."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -64,7 +58,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

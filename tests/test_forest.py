@@ -248,3 +248,13 @@ def test_shared_grid_equals_separate_experiments(spark, rows):
             for k in ("score_mean", "score_std", "score_min", "score_median", "score_max"):
                 assert shared[k] == pytest.approx(one[k], rel=1e-12, abs=1e-12)
             assert shared["train_time_sec"] is None and one["train_time_sec"] > 0
+
+
+def test_sizes_above_the_row_count_share_one_forest(spark):
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame(rng.random((97, 6)), columns=list("abcdef"))
+    pdf.insert(0, "row_id", np.arange(97))
+    forests = fit_forests(spark.createDataFrame(pdf), 7, [64, 97, 128, 4096], seed=42, features=list("abcdef"))
+    assert [f.sample_size for f in forests.values()] == [64, 97, 97, 97]
+    assert forests[97].nodes.equals(forests[128].nodes) and forests[97].nodes.equals(forests[4096].nodes)
+    assert not forests[64].nodes.equals(forests[97].nodes)

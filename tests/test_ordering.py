@@ -38,6 +38,15 @@ def test_dense_rank_small_example(spark):
     assert [(r["id"], r["r"]) for r in top] == [(1, 1), (2, 2)]
 
 
+def test_dense_rank_by_group_and_its_plan(spark, scores):
+    ours = dense_rank_desc(scores, "s", "r", by=["g"]).select("id", "r")
+    plain = scores.select("id", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("s").desc())).alias("p"))
+    assert ours.join(plain, "id").filter("r = p").count() == scores.count() == ours.count()
+    # Values held by many rows are never sorted or joined by value.
+    text = dense_rank_desc(scores, "s", "r")._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in text and "[s" not in "".join(line for line in text.splitlines() if "Join" in line)
+
+
 def test_running_totals_by_group(scores):
     d = scores.groupBy("g", "s").agg(F.count("*").alias("n"))
     got = running_totals(d, "s", ["n"], by=["g"]).toPandas().sort_values(["g", "s"])
