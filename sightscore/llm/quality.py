@@ -26,7 +26,9 @@ MIN_LINE_WORDS = 5
 WORD = r"[^\x20\x09-\x0D]+"
 MARKS = r"[!?]{2,}|[#*$%&<>=~_^]{2,}"
 SEPARATORS = r"(?:^|[\x20\x09])[|·»›>•](?=[\x20\x09]|$)"
-CLOSED = r"[.!?:;\"'’”»)…。！？][\x20\x09\x0D]*$"
+CLOSED = r"[.!?:;\"'’”»)…。！？।॥؟۔][\x20\x09\x0D]*$"
+# Two characters of a script without spaces between words (Thai to Tibetan, Burmese, Khmer, kana, Chinese), about a word.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]{2}"
 # Share of a line's words that notices must hold for it to fail.
 MIN_NOTICE = 0.4
 # Notices that sites put on every page. Most run to the end of their sentence. Those that prose has
@@ -41,7 +43,9 @@ NOTICES = (
 
 def line_fails(line: Column) -> Column:
     """Whether a line holds no prose: marks, menus, notices, or a few words without an end."""
-    words = F.regexp_count(line, F.lit(WORD))
+    spaced = F.regexp_count(line, F.lit(WORD))
+    # Only a line with few spaces can be of such a script.
+    words = F.when(spaced < MIN_LINE_WORDS, spaced + F.regexp_count(line, F.lit(UNSPACED))).otherwise(spaced)
     marks = F.regexp_count(line, F.lit(MARKS)) > MAX_MARKS * words
     menu = F.regexp_count(line, F.lit(SEPARATORS)) > MAX_MARKS * words
     heading = (words < MIN_LINE_WORDS) & ~line.rlike(CLOSED)

@@ -8,6 +8,7 @@ operator's result over the whole table, in short columns (counts and digests).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from sightscore.sources.workspace import shared_folder
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 REPEATED_BYTES = 400
-# The session setting that holds the secret for surrogates; without it they can be guessed.
+# The session setting that holds the secret for surrogates. Without it, each run has its own.
 KEY_SETTING = "sightscore.surrogates.key"
 
 
@@ -29,7 +30,8 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "sightscore")
+    """The configured secret, by which equal values have equal surrogates in all runs, or a new one."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def hex_fingerprint(value: Column) -> Column:
