@@ -29,6 +29,7 @@ from sightscore.operators.quality import (
 from sightscore.plans.prepare import prepare_observations
 from sightscore.sources.delimited import read_raw_tsv, write_tsv
 from sightscore.sources.tables import read_table
+from sightscore.sources.versions import output_folder
 from sightscore.sources.workspace import shared_folder
 
 EXPORT = "sighting_export"
@@ -333,9 +334,9 @@ def latest_record_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_observations_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Feature rows prepared from the raw export, written as Parquet to a new
-    folder (or ``out``, which must not exist yet) and returned as written."""
-    target = out or shared_folder(spark, "prepared-observations")
+    """Feature rows prepared from the raw export, written as Parquet and returned
+    as written; in ``out`` they replace earlier ones."""
+    target = output_folder(spark, out, "prepared-observations")
     prepare_observations(export_table(spark, folder)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

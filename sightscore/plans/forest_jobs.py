@@ -47,6 +47,7 @@ from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL, c_sql
 from sightscore.plans.prepare import prepare_observations
 from sightscore.sources.delimited import read_typed_csv, write_csv, write_ordered
 from sightscore.sources.tables import FEATURE_SCHEMA, read_table
+from sightscore.sources.versions import output_folder, read_current
 from sightscore.sources.workspace import materialize, shared_folder
 
 SCORED_COLUMNS = ("anomaly_score", "is_anomaly", "anomaly_rank")
@@ -511,7 +512,7 @@ def prepare_then_sample(spark: SparkSession, folder: str, out: str | None = None
     from sightscore.plans.sampling_jobs import stratified_sample
     from sightscore.operators.features import complete_rows
 
-    base = out or shared_folder(spark, "prepare-then-sample")
+    base = output_folder(spark, out, "prepare-then-sample")
     prepared = prepare_observations(read_table(spark, folder, "sighting_export"), carry=(RECORD_ID, EDITED_AT))
     write_csv(prepared, f"{base}/features")
     back = read_typed_csv(spark, f"{base}/features", PREPARED_TEXT_SCHEMA)
@@ -526,4 +527,4 @@ def prepare_then_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sample of :func:`prepare_then_sample`, read back from where it was written."""
     base = shared_folder(spark, "prepare-then-sample")
     prepare_then_sample(spark, folder, out=base)
-    return spark.read.parquet(f"{base}/sample").drop("_line_id", EDITED_AT)
+    return read_current(spark, base, "sample").drop("_line_id", EDITED_AT)

@@ -10,20 +10,24 @@ router.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightscore.config import DEFAULT_MODEL_ID, FEATURES, THRESHOLD, TOP_K, PREVIEW_ROWS, HISTOGRAM_BINS
 from sightscore.functions.pathlength import EULER_GAMMA, EXACT_HARMONICS, score_from_mean_path
 from sightscore.operators.evaluation import histogram, roc_auc, score_summary, threshold_sweep
-from sightscore.operators.forest import flag, mean_path_columns, tree_path_lengths as route_per_tree
-from sightscore.operators.forest import with_leaf_path_lengths
+from sightscore.operators.forest import MAX_BROADCAST_NODES, flag, mean_path_columns, release, with_leaf_path_lengths
+from sightscore.operators.forest import tree_path_lengths as route_per_tree
 from sightscore.operators.features import assert_finite
 from sightscore.operators.ordering import dense_rank_desc, ranks_within, top_rows
 from sightscore.operators.quantiles import exact_boundaries, label_bins
 from sightscore.plans.common import complete_features, saved_forest, scored_features, spread
 from sightscore.sources.delimited import write_ordered
 from sightscore.sources.tables import read_table
+from sightscore.sources.versions import output_folder
 from sightscore.sources.workspace import materialize, shared_folder
 
 # --- SQL statements of the same results -------------------------------------
@@ -335,44 +339,60 @@ def roc_auc_job(spark: SparkSession, folder: str) -> DataFrame:
     return roc_auc(scored_features(spark, folder), "anomaly_score", "reviewed")
 
 
-def _all_model_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(model_id, row_id, reviewed, anomaly_score) for every saved forest, from
-    one pass over the rows; and the model table."""
-    models = read_table(spark, folder, "forest_models")
-    ids = [r["model_id"] for r in models.select("model_id").orderBy("model_id").collect()]
-    rows = spread(complete_features(spark, folder))
-    pairs = []
-    checked = None
-    for mid in ids:
-        forest = saved_forest(spark, folder, mid)
-        if checked is None:
-            checked = assert_finite(rows, forest.features)
-        mean = mean_path_columns(spark, forest, features=forest.features)[0]
-        pairs.append(F.struct(F.lit(mid).cast("long").alias("model_id"),
-                              score_from_mean_path(mean, forest.sample_size).alias("anomaly_score")))
-    base = checked if checked is not None else rows
-    long = base.select("row_id", "reviewed", F.explode(F.array(*pairs)).alias("_m")).select(
-        "_m.model_id", "row_id", "reviewed", "_m.anomaly_score"
-    )
-    return long, models
+def _model_batches(models: DataFrame) -> Iterator[list[int]]:
+    """Ids of the saved models in batches that fit in one broadcast; a larger model is a batch of its own."""
+    # Trees of psi rows have at most 2 psi - 1 nodes each.
+    size = F.col("n_trees").cast("long") * (2 * F.col("effective_sample_size") - 1)
+    batch, nodes = [], 0
+    for model in models.select("model_id", size.alias("nodes")).orderBy("model_id").toLocalIterator():
+        if batch and nodes + model["nodes"] > MAX_BROADCAST_NODES:
+            yield batch
+            batch, nodes = [], 0
+        batch.append(model["model_id"])
+        nodes += model["nodes"]
+    if batch:
+        yield batch
+
+
+def report_per_model(spark: SparkSession, folder: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``report`` of every saved forest's scores (``model_id``, ``reviewed``, ``anomaly_score``).
+
+    Models are applied in batches of bounded size, each in one pass over the
+    rows, and freed before the next is loaded. Only the reports are kept.
+    """
+    rows = materialize(spread(assert_finite(complete_features(spark, folder))))
+    done = [report(rows.limit(0).select(F.lit(0).cast("long").alias("model_id"), "reviewed", F.lit(0.0).alias("anomaly_score")))]
+    for batch in _model_batches(read_table(spark, folder, "forest_models")):
+        forests = {model: saved_forest(spark, folder, model) for model in batch}
+        scores = [
+            F.struct(
+                F.lit(model).cast("long").alias("model_id"),
+                score_from_mean_path(mean_path_columns(spark, forest)[0], forest.sample_size).alias("anomaly_score"),
+            )
+            for model, forest in forests.items()
+        ]
+        scored = rows.select("reviewed", F.explode(F.array(*scores)).alias("one"))
+        done.append(materialize(report(materialize(scored.select("one.model_id", "reviewed", "one.anomaly_score")))))
+        for forest in forests.values():
+            release(forest)
+    return reduce(DataFrame.unionAll, done[1:] or done)
 
 
 def auc_per_model(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of every saved forest's scores."""
-    scores, models = _all_model_scores(spark, folder)
-    auc = roc_auc(scores, "anomaly_score", "reviewed", by=["model_id"])
-    return models.select("model_id", "n_trees", "effective_sample_size").join(
-        auc.select("model_id", "auc"), "model_id", "left"
-    )
+    auc = report_per_model(spark, folder, lambda scores: roc_auc(scores, "anomaly_score", "reviewed", by=["model_id"]))
+    models = read_table(spark, folder, "forest_models").select("model_id", "n_trees", "effective_sample_size")
+    return models.join(auc.select("model_id", "auc"), "model_id", "left")
 
 
 def score_summary_per_model(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score statistics and flagged rows of every saved forest."""
-    scores, _ = _all_model_scores(spark, folder)
-    scores = materialize(scores)
-    summary = score_summary(scores, "anomaly_score", by=["model_id"])
-    flagged = scores.groupBy("model_id").agg(F.count_if(F.col("anomaly_score") >= threshold).alias("flagged_rows"))
-    return summary.join(flagged, "model_id")
+
+    def summary(scores: DataFrame) -> DataFrame:
+        flagged = scores.groupBy("model_id").agg(F.count_if(F.col("anomaly_score") >= threshold).alias("flagged_rows"))
+        return score_summary(scores, "anomaly_score", by=["model_id"]).join(flagged, "model_id")
+
+    return report_per_model(spark, folder, summary)
 
 
 THRESHOLDS = tuple(round(0.50 + 0.05 * i, 2) for i in range(7))
@@ -439,7 +459,7 @@ def reviewed_in_top_k(spark: SparkSession, folder: str) -> DataFrame:
 def write_ranked_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the scored, flagged and ranked rows in rank order (then row_id),
     replacing earlier output, and return the table as written."""
-    target = out or shared_folder(spark, "ranked-scores")
+    target = output_folder(spark, out, "ranked-scores")
     write_ordered(ranked_scores(spark, folder), target, ["anomaly_rank", "row_id"])
     return spark.read.parquet(target)
 

@@ -22,7 +22,7 @@ from sightscore.operators.sampling import require_rows
 from sightscore.plans.common import complete_features
 from sightscore.plans.model_jobs import COMPLETE_FEATURE_ROWS_SQL, EXACT_BOUNDARIES_SQL
 from sightscore.sources.tables import read_table
-from sightscore.sources.workspace import shared_folder
+from sightscore.sources.versions import output_folder
 
 FREQ = "species_frequency"
 
@@ -142,7 +142,7 @@ def stratified_sample(
 def stratified_sample_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """5% sample of the complete rows, written as Parquet with the bin counts
     before and after sampling beside it; returns the sample as written."""
-    base = out or shared_folder(spark, "stratified-sample")
+    base = output_folder(spark, out, "stratified-sample")
     result = stratified_sample(complete_features(spark, folder), id_cols=["row_id"], out=f"{base}/sample")
     result.bins_before.write.mode("errorifexists").parquet(f"{base}/bins_before")
     result.bins_after.write.mode("errorifexists").parquet(f"{base}/bins_after")

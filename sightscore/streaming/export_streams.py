@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sightscore.operators.cleaning import clean_export, first_failed_step, parse_export
-from sightscore.operators.frequency import key_counts
-from sightscore.operators.quality import latest_versions
+from sightscore.config import EDITED_AT, RECORD_ID, SPECIES_KEY
+from sightscore.operators.cleaning import clean_export, first_failed_step, keep_predicate, parse_export
+from sightscore.operators.features import encode_season
+from sightscore.operators.frequency import frequency_encode, key_counts, relative_frequency
 from sightscore.plans.export_jobs import (
     KEPT_EXPORT_SQL,
     LATEST_RECORD_VERSIONS_SQL,
@@ -19,10 +20,11 @@ from sightscore.plans.export_jobs import (
     REJECTED_EXPORT_LINES_SQL,
     SPECIES_COUNTS_SQL,
 )
-from sightscore.plans.prepare import prepare_observations
+from sightscore.plans.prepare import PREPARED_COLUMNS
 from sightscore.sources.tables import FEATURE_SCHEMA, is_folder, read_table, table_path
+from sightscore.sources.versions import read_current, write_version
 from sightscore.sources.workspace import shared_folder
-from sightscore.streaming.versioned import read_latest, touched_buckets, write_version
+from sightscore.streaming.versioned import merge_batch, read_merged
 
 EXPORT = "sighting_export"
 
@@ -100,12 +102,12 @@ def start_species_counts(stream: DataFrame, paths: StreamPaths, available_now: b
     """Running count of kept lines per species. The counts live in the
     checkpointed state store; every batch writes the (small) result table as
     a new version, and a replayed batch rewrites only its own version. Read
-    the current counts with :func:`read_latest`."""
+    the current counts with :func:`read_current`."""
     counts = key_counts(clean_export(stream), "taxon_concept_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Version k of the (small) result; a replayed batch rewrites only it.
-        write_version(batch, paths.output, batch_id, "taxon_concept_id")
+        write_version(batch, paths.output, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -116,77 +118,34 @@ def start_species_counts(stream: DataFrame, paths: StreamPaths, available_now: b
     return writer.start()
 
 
-def merge_latest(previous: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Keyed upsert where a row replaces the stored one only when its
-    ``version`` is later; exact repeats change nothing."""
-    incoming = latest_versions(batch, key, version)
-    if previous is None:
-        return incoming
-    return latest_versions(previous.unionByName(incoming), key, version)
+def _start_merging(rows: DataFrame, paths: StreamPaths, key: str, edited: str, available_now: bool) -> StreamingQuery:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            merge_batch(batch, paths.output, batch_id, key, edited)
 
-
-def start_latest_versions(
-    stream: DataFrame,
-    paths: StreamPaths,
-    key: str = "global_unique_identifier",
-    version: str = "last_edited_date",
-    buckets: int = 64,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep the latest version of each record in a bucketed, versioned target:
-    batch k merges its rows into the current state of the buckets they fall
-    in and writes version k of those buckets only."""
-    spark = stream.sparkSession
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = touched_buckets(batch, key, buckets)
-        if not touched:
-            return
-        previous = read_latest(spark, paths.output, before=batch_id, buckets=touched)
-        write_version(merge_latest(previous, batch, key, version), paths.output, batch_id, key, buckets)
-
-    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(upsert)
+    writer = rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def start_prepared_upserts(
-    stream: DataFrame,
-    paths: StreamPaths,
-    buckets: int = 64,
-    available_now: bool = True,
+def start_latest_versions(
+    stream: DataFrame, paths: StreamPaths, key: str = RECORD_ID, version: str = EDITED_AT, available_now: bool = True
 ) -> StreamingQuery:
+    """Keep the latest version of each record; read it with :func:`read_merged`."""
+    return _start_merging(stream, paths, key, version, available_now)
+
+
+def start_prepared_upserts(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Keep prepared feature rows current as export batches arrive.
 
-    Each batch is merged into the latest raw version of every record (later
-    edit wins), rewriting only the key buckets it touches; the feature table
-    is then rebuilt from those versions, since species frequencies depend on
-    the whole table. A record whose latest version fails cleaning drops out.
-    Both targets are versioned by batch, so a restart neither loses nor
-    doubles a merge.
+    The target holds the parsed latest version of every record and whether it
+    passes the cleaning, so a version that doesn't pass takes the record out.
+    Species frequencies depend on the whole table and are joined on when it is
+    read, see :func:`read_prepared`; a batch touches no rows but its own.
     """
-    spark = stream.sparkSession
-    key = "global_unique_identifier"
-    raw_path = f"{paths.output}/latest_raw"
-    prepared_path = f"{paths.output}/prepared"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = touched_buckets(batch, key, buckets)
-        if not touched:
-            return
-        previous = read_latest(spark, raw_path, before=batch_id, buckets=touched)
-        merged = merge_latest(previous, batch, key, "last_edited_date")
-        write_version(merged, raw_path, batch_id, key, buckets)
-        current = read_latest(spark, raw_path)
-        # Every record keeps a row, flagged when its latest version passes
-        # cleaning, so a bucket whose records all fail still gets a version.
-        features = prepare_observations(current).withColumn("kept", F.lit(True))
-        rows = current.select(key).join(features, key, "left").withColumn("kept", F.coalesce("kept", F.lit(False)))
-        write_version(rows, prepared_path, batch_id, key, buckets)
-
-    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(upsert)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    parsed = encode_season(parse_export(stream, keep=(RECORD_ID, EDITED_AT))).withColumn("kept", keep_predicate())
+    columns = [c for c in PREPARED_COLUMNS if c != "species_frequency"]
+    return _start_merging(parsed.select(RECORD_ID, EDITED_AT, "kept", *columns), paths, RECORD_ID, EDITED_AT, available_now)
 
 
 # --- jobs: stream the whole table, then return the sink ---------------------------
@@ -210,7 +169,8 @@ def stream_species_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-species counts as kept by the counting stream."""
     paths = StreamPaths.fresh(spark, "stream-species-counts")
     finish(start_species_counts(table_stream(spark, folder, EXPORT), paths))
-    return _latest_or_empty(spark, paths.output, "taxon_concept_id string, species_count bigint")
+    counts = read_current(spark, paths.output)
+    return counts if counts is not None else spark.createDataFrame([], "taxon_concept_id string, species_count bigint")
 
 
 LATEST_STREAM_COLUMNS = (
@@ -226,8 +186,10 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of every export record, as upserted by the stream."""
     paths = StreamPaths.fresh(spark, "stream-latest-versions")
     finish(start_latest_versions(table_stream(spark, folder, EXPORT), paths))
-    schema = ", ".join(f"{c} string" for c in LATEST_STREAM_COLUMNS)
-    return _latest_or_empty(spark, paths.output, schema).select(*LATEST_STREAM_COLUMNS)
+    latest = read_merged(spark, paths.output, RECORD_ID, EDITED_AT)
+    if latest is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in LATEST_STREAM_COLUMNS))
+    return latest.select(*LATEST_STREAM_COLUMNS)
 
 
 def upsert_prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,19 +200,12 @@ def upsert_prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_prepared(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current prepared feature rows of a prepared-upsert stream."""
-    rows = read_latest(spark, f"{paths.output}/prepared")
+    """The current feature rows of a prepared-upsert stream, with each species' share of them."""
+    rows = read_merged(spark, paths.output, RECORD_ID, EDITED_AT)
     if rows is None:
-        schema = T.StructType([T.StructField("global_unique_identifier", T.StringType()), *FEATURE_SCHEMA.fields])
-        return spark.createDataFrame([], schema)
-    return rows.filter(F.col("kept")).drop("kept")
-
-
-def _latest_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The latest version of a versioned sink, or an empty table when the
-    stream has written nothing yet."""
-    rows = read_latest(spark, path)
-    return rows if rows is not None else spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType([T.StructField(RECORD_ID, T.StringType()), *FEATURE_SCHEMA.fields]))
+    kept = rows.filter("kept")
+    return frequency_encode(kept, relative_frequency(kept, SPECIES_KEY), SPECIES_KEY).select(RECORD_ID, *PREPARED_COLUMNS)
 
 
 # --- SQL statements of the same final results -----------------------------------

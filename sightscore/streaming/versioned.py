@@ -1,68 +1,57 @@
-"""A keyed table kept as numbered versions of hash buckets, for upserts
-without a table format.
-
-Rows live in partitions ``bucket=b/version=k``: the bucket is a hash of the
-key, and micro-batch ``k`` writes version ``k`` of only the buckets its rows
-fall in, with dynamic partition overwrite. Replaying a batch after a failure
-replaces its own versions and nothing else; untouched buckets are never
-rewritten. Readers take the highest version of every bucket.
+"""A keyed table that takes batches of changes, without a table format.
+
+Each batch writes only its own rows, as a version of ``changes``. Readers take
+the latest row of every key from the merged table and the changes after it.
+When these have grown to a part of the merged table, both are merged into a new
+version of it, so each row is rewritten a few times however many batches come,
+and a small batch stays small. A batch that is repeated after a failure writes
+the same versions again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BUCKET = "bucket"
-VERSION = "version"
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """Bucket number of a key: a hash of it modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+from sightscore.operators.quality import latest_versions
+from sightscore.sources.versions import retire, version_path, versions, write_version
 
-
-def read_latest(
-    spark: SparkSession,
-    path: str,
-    before: int | None = None,
-    buckets: Sequence[int] | None = None,
-) -> DataFrame | None:
-    """Rows of the highest version of each bucket (versions below ``before``
-    when given; only ``buckets`` when given), or None when there are none."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException as error:
-        # Only a target without any file counts as empty; one that can't be read must not be replaced.
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    if before is not None:
-        table = table.filter(F.col(VERSION) < F.lit(before))
-    if buckets is not None:
-        table = table.filter(F.col(BUCKET).isin(*[int(b) for b in buckets]))
-    # One row per bucket: a bounded broadcast.
-    latest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    if latest.isEmpty():
-        return None
-    return table.join(F.broadcast(latest), [BUCKET, VERSION]).drop(BUCKET, VERSION)
+# Share of the merged table that changes may reach before they are merged into it.
+REBUILD_SHARE = 0.5
 
 
-def touched_buckets(df: DataFrame, key: str, buckets: int) -> list[int]:
-    """Buckets that rows of ``df`` fall in (at most ``buckets`` values)."""
-    return [r[0] for r in df.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+def _parts(spark: SparkSession, path: str, before: int | None) -> tuple[int | None, DataFrame | None, list[DataFrame]]:
+    """The merged table and its version, and the changes after it; of batches below ``before`` if given."""
+    early = lambda numbers: [n for n in numbers if before is None or n < before]
+    read = lambda kind, n: spark.read.parquet(version_path(f"{path}/{kind}", n))
+    merged = max(early(versions(spark, f"{path}/merged")), default=None)
+    later = [n for n in early(versions(spark, f"{path}/changes")) if merged is None or n > merged]
+    return merged, None if merged is None else read("merged", merged), [read("changes", n) for n in later]
 
 
-def write_version(df: DataFrame, path: str, version: int, key: str, buckets: int = 1) -> None:
-    """Write ``df`` as version ``version`` of the buckets its rows fall in,
-    replacing only those partitions."""
-    (
-        df.withColumns({BUCKET: bucket_of(key, buckets), VERSION: F.lit(int(version))})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, VERSION)
-        .parquet(path)
-    )
+def read_merged(spark: SparkSession, path: str, key: str, edited: str) -> DataFrame | None:
+    """The row with the latest ``edited`` of every ``key``, or None if there has been no batch."""
+    _, merged, changes = _parts(spark, path, None)
+    tables = [t for t in (merged, *changes) if t is not None]
+    if not tables:
+        return None
+    return merged if not changes else latest_versions(reduce(DataFrame.unionByName, tables), key, edited)
+
+
+def merge_batch(batch: DataFrame, path: str, number: int, key: str, edited: str) -> None:
+    """Add batch ``number`` to the table in ``path``: its rows replace those of equal ``key`` with an
+    earlier ``edited``; exact repeats change nothing."""
+    spark = batch.sparkSession
+    write_version(latest_versions(batch, key, edited), f"{path}/changes", number)
+    base, merged, changes = _parts(spark, path, number)
+    changes.append(spark.read.parquet(version_path(f"{path}/changes", number)))
+    # Row counts come from the files' footers.
+    if merged is not None and sum(c.count() for c in changes) <= REBUILD_SHARE * merged.count():
+        return
+    tables = changes if merged is None else [merged, *changes]
+    write_version(latest_versions(reduce(DataFrame.unionByName, tables), key, edited), f"{path}/merged", number)
+    if base is not None:
+        # Those before the last merged table are kept until the next one, for readers that have begun.
+        retire(spark, f"{path}/merged", base)
+        retire(spark, f"{path}/changes", base)

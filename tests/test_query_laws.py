@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightscore.config import FEATURES
+from sightscore.sources.versions import read_current
 from sightscore.plans import export_jobs as J
 from sightscore.plans import forest_jobs as FJ
 from sightscore.plans import sampling_jobs as S
@@ -128,8 +129,6 @@ def test_stratified_sample_job_writes_sample_and_bin_reports(spark, folder, comp
     sample = S.stratified_sample_job(spark, folder, out=out)
     k = sample.count()
     assert within_sample_bound(k, complete_count)
-    before = spark.read.parquet(os.path.join(out, "bins_before")).agg(F.sum("rows")).first()[0]
-    after = spark.read.parquet(os.path.join(out, "bins_after")).agg(F.sum("rows")).first()[0]
+    before = read_current(spark, out, "bins_before").agg(F.sum("rows")).first()[0]
+    after = read_current(spark, out, "bins_after").agg(F.sum("rows")).first()[0]
     assert before == complete_count and after == k
-    with pytest.raises(Exception):
-        S.stratified_sample_job(spark, folder, out=out)

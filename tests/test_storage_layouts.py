@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sightscore.plans.export_jobs import prepare_observations_job
 from sightscore.plans.forest_jobs import prepare_then_sample_job, score_export
+from sightscore.plans.sampling_jobs import stratified_sample_job
 from sightscore.sources.tables import read_table
 from sightscore.streaming import export_streams as streams
-from sightscore.streaming.versioned import read_latest
+from sightscore.sources.versions import read_current
 
 EXPORT = "sighting_export"
 JOBS = (
@@ -55,11 +57,25 @@ def test_scores_and_samples_ignore_file_layout(spark, one_file, part_files):
 
 
 def test_a_target_that_cannot_be_read_is_an_error(spark, scratch):
-    assert read_latest(spark, f"{scratch}/never-written") is None
-    os.makedirs(f"{scratch}/target/bucket=0/version=0")
-    assert read_latest(spark, f"{scratch}/target") is None
-    # Deliberately not a Parquet file.
-    with open(f"{scratch}/target/bucket=0/version=0/part-0.parquet", "w") as file:
-        file.write("damaged")
+    assert read_current(spark, f"{scratch}/never-written") is None
+    os.makedirs(f"{scratch}/target/version=1")
+    assert read_current(spark, f"{scratch}/target") is None
+    # Deliberately not a Parquet file, in a version marked as finished.
+    for name, text in (("part-0.parquet", "damaged"), ("_SUCCESS", "")):
+        with open(f"{scratch}/target/version=1/{name}", "w") as file:
+            file.write(text)
     with pytest.raises(Exception, match="footer"):
-        read_latest(spark, f"{scratch}/target")
+        read_current(spark, f"{scratch}/target")
+
+
+def test_later_output_replaces_earlier(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    jobs = {"": prepare_observations_job, "sample": stratified_sample_job}
+    for table, job in jobs.items():
+        out = f"{scratch}/{job.__name__}"
+        first = job(spark, folder, out=out).count()
+        # A later run that didn't finish doesn't count.
+        os.makedirs(f"{out}/version=2/{table}")
+        assert read_current(spark, out, table).count() == first > 0
+        job(spark, folder, out=out)
+        assert os.path.exists(f"{out}/version=3") and read_current(spark, out, table).count() == first

@@ -18,8 +18,9 @@ from sightscore.streaming.export_streams import (
     start_species_counts,
     table_stream,
 )
-from sightscore.streaming.versioned import read_latest
 from sightscore.sources.tables import EXPORT_NEEDED_COLUMNS
+from sightscore.sources.versions import read_current, versions
+from sightscore.streaming.versioned import merge_batch, read_merged
 
 COLUMNS = ["global_unique_identifier", "last_edited_date", *EXPORT_NEEDED_COLUMNS]
 
@@ -89,7 +90,7 @@ def test_species_counts_not_double_counted(spark, source, scratch):
     drop_file(source, "sighting_export-2.parquet", [line("c", "t1")])
     run(spark, start_species_counts, source, paths)
     run(spark, start_species_counts, source, paths)
-    got = {r["taxon_concept_id"]: r["species_count"] for r in read_latest(spark, paths.output).collect()}
+    got = {r["taxon_concept_id"]: r["species_count"] for r in read_current(spark, paths.output).collect()}
     assert got == {"txc-1": 2, "txc-2": 1}
 
 
@@ -103,7 +104,7 @@ def test_latest_versions_upsert(spark, source, scratch):
         [line("a", "2021-01-01", observation_count="9"), line("b", "2019-01-01", observation_count="7")],
     )
     run(spark, start_latest_versions, source, paths)
-    got = {r["global_unique_identifier"]: r["observation_count"] for r in read_latest(spark, paths.output).collect()}
+    got = {r["global_unique_identifier"]: r["observation_count"] for r in read_merged(spark, paths.output, "global_unique_identifier", "last_edited_date").collect()}
     assert got == {"a": "9", "b": "3"}
 
 
@@ -121,17 +122,24 @@ def test_prepared_upserts_drop_records_failing_cleaning(spark, source, scratch):
     assert read_prepared(spark, paths).count() == 0
 
 
-def test_latest_versions_rewrite_only_touched_buckets(spark, source, scratch):
-    paths = StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
-    drop_file(source, "sighting_export.parquet", [line(f"r{i}", "2020-01-01") for i in range(40)])
-    finish(start_latest_versions(table_stream(spark, source, "sighting_export"), paths, buckets=8))
-    drop_file(source, "sighting_export-2.parquet", [line("r3", "2021-01-01", observation_count="5")])
-    finish(start_latest_versions(table_stream(spark, source, "sighting_export"), paths, buckets=8))
-    stored = spark.read.parquet(paths.output)
-    versions = stored.groupBy("version").agg(F.countDistinct("bucket").alias("b")).collect()
-    assert sorted(r["b"] for r in versions)[0] == 1
-    latest = {r["global_unique_identifier"]: r["observation_count"] for r in read_latest(spark, paths.output).collect()}
-    assert len(latest) == 40 and latest["r3"] == "5" and latest["r4"] == "3"
+def test_small_batches_write_little_and_repeats_change_nothing(spark, scratch):
+    rows = lambda ids, edited, n: spark.createDataFrame([(i, edited, n) for i in ids], "k string, edited string, n int")
+    read = lambda: {r.k: r.n for r in read_merged(spark, scratch, "k", "edited").collect()}
+    merge = lambda number, batch: merge_batch(batch, scratch, number, "k", "edited")
+    merge(0, rows(map(str, range(100)), "2020", 0))
+    for number in range(1, 4):
+        merge(number, rows(["3", "4", f"new{number}"], f"202{number}", number))
+    assert versions(spark, f"{scratch}/merged") == [0] and versions(spark, f"{scratch}/changes") == [0, 1, 2, 3]
+    want = {str(i): 0 for i in range(100)} | {"3": 3, "4": 3, "new1": 1, "new2": 2, "new3": 3}
+    assert read() == want
+    merge(3, rows(["3", "4", "new3"], "2023", 3))
+    merge(4, rows(["3"], "2019", 9))
+    assert read() == want
+    # Large changes are merged, and what came before the last merged table goes.
+    merge(5, rows(map(str, range(80)), "2025", 5))
+    merge(6, rows(map(str, range(80)), "2026", 6))
+    assert versions(spark, f"{scratch}/merged") == [5, 6] and versions(spark, f"{scratch}/changes") == [5, 6]
+    assert read() == want | {str(i): 6 for i in range(80)}
 
 
 def test_flag_stream_across_restart(spark, data_dir, scratch):
