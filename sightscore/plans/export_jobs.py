@@ -70,7 +70,7 @@ FROM sighting_export
 """
 
 # First failed cleaning step of every line (null when kept).
-_FAILED_STEP_SQL = f"""
+FAILED_STEP_SQL = f"""
 SELECT p.*,
   CASE
     WHEN NOT coalesce(category = 'species', false) THEN 1
@@ -88,7 +88,7 @@ SELECT p.*,
 FROM ({PARSED_EXPORT_SQL}) p
 """
 
-KEPT_EXPORT_SQL = f"SELECT * FROM ({_FAILED_STEP_SQL}) f WHERE failed_step IS NULL"
+KEPT_EXPORT_SQL = f"SELECT * FROM ({FAILED_STEP_SQL}) f WHERE failed_step IS NULL"
 
 CHECK_REQUIRED_COLUMNS_SQL = """
 SELECT c AS missing_column
@@ -106,7 +106,7 @@ FROM ({PARSED_EXPORT_SQL}) p
 """
 
 CLEANING_FUNNEL_SQL = f"""
-WITH f AS ({_FAILED_STEP_SQL}), steps AS (SELECT range AS step FROM range(0, 10))
+WITH f AS ({FAILED_STEP_SQL}), steps AS (SELECT range AS step FROM range(0, 10))
 SELECT CAST(step AS INTEGER) AS step,
        (SELECT count(*) FROM f WHERE failed_step IS NULL OR failed_step > steps.step) AS rows
 FROM steps
@@ -117,7 +117,7 @@ SELECT global_unique_identifier, last_edited_date, failed_step,
        raw_category AS category, raw_observation_type AS observation_type,
        raw_observation_date AS observation_date, raw_taxon_concept_id AS taxon_concept_id,
        raw_observation_count AS observation_count
-FROM ({_FAILED_STEP_SQL}) f WHERE failed_step IS NOT NULL
+FROM ({FAILED_STEP_SQL}) f WHERE failed_step IS NOT NULL
 """
 
 SEASON_ENCODING_SQL = f"""

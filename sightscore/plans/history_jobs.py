@@ -7,20 +7,26 @@ later change no earlier score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightscore.config import FEATURES, N_TREES, RECORD_ID, SAMPLE_SIZE, SEED, SPECIES_KEY, THRESHOLD
+from sightscore.config import EDITED_AT, FEATURES, LABEL, N_TREES, RECORD_ID, SAMPLE_SIZE, SEED, SPECIES_KEY, THRESHOLD
 from sightscore.operators.cleaning import clean_export, require_columns
+from sightscore.operators.evaluation import roc_auc
 from sightscore.operators.features import assert_finite, encode_season
 from sightscore.operators.forest import fit_forest, flag, load_saved_forest, save_forest, with_scores
 from sightscore.operators.frequency import frequency_encode, relative_frequency
+from sightscore.operators.quality import latest_versions
 from sightscore.operators.sampling import with_copy_ids
 from sightscore.plans.common import spread
 from sightscore.sources.tables import read_table
 from sightscore.sources.workspace import materialize, shared_folder
 
 HISTORY_ENDS = "2024-01-01"
+BACKTEST_YEARS = tuple(range(2016, 2026))
 FREQUENCY_TABLE = "species_frequency"
 
 
@@ -64,3 +70,39 @@ def score_new_observations(spark: SparkSession, folder: str, out: str | None = N
     return score_with_history(lines.filter(F.col("observation_date") >= HISTORY_ENDS), history).select(
         RECORD_ID, SPECIES_KEY, "observation_date", *FEATURES, "reviewed", "anomaly_score", "is_anomaly"
     )
+
+
+BACKTEST_SCHEMA = (
+    "cutoff date, past_records long, new_records long, reviewed_records long, flagged_records long, reviewed_flagged long, auc double"
+)
+
+
+def backtest(raw: DataFrame, out: str, years: Sequence[int] = BACKTEST_YEARS) -> DataFrame:
+    """What the scores of a year's new records would have been at its start, beside their review flags.
+
+    For each year, a forest is fitted on the latest versions of all records
+    edited before it, and saved in the new folder ``out``. It scores the records
+    that first appear in that year, in the last version of the year. Later edits
+    change no earlier row. With fewer than two past records nothing is scored.
+    """
+    spark, rows = raw.sparkSession, []
+    for year in years:
+        known = raw.filter(F.col(EDITED_AT) < f"{year}-01-01")
+        arrived = raw.filter(F.col(EDITED_AT) < f"{year + 1}-01-01").join(known.select(RECORD_ID).distinct(), RECORD_ID, "left_anti")
+        past, new = (materialize(kept_lines(latest_versions(lines))) for lines in (known, arrived))
+        n_past, flags = past.count(), (None, None, None)
+        reviewed = F.when(F.col(LABEL) == 1, 1).otherwise(0)
+        n_new, n_reviewed = new.agg(F.count("*"), F.coalesce(F.sum(reviewed), F.lit(0))).first()
+        if n_past > 1:
+            learn_history(past, f"{out}/{year}")
+            scored = materialize(score_with_history(new, f"{out}/{year}").select(reviewed.alias(LABEL), "anomaly_score", "is_anomaly"))
+            flagged = scored.agg(F.count_if(F.col("is_anomaly") == 1), F.count_if((F.col("is_anomaly") == 1) & (F.col(LABEL) == 1))).first()
+            auc = roc_auc(scored, "anomaly_score", LABEL).first()
+            flags = (*flagged, auc and auc["auc"])
+        rows.append((date(year, 1, 1), n_past, n_new, n_reviewed, *flags))
+    return spark.createDataFrame(rows, BACKTEST_SCHEMA)
+
+
+def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten past years replayed: would the forest have flagged what reviewers then examined?"""
+    return backtest(read_table(spark, folder, "sighting_export"), shared_folder(spark, "yearly-backtest"))

@@ -82,3 +82,12 @@ def test_typical_rows_keep_their_score(spark, folder):
     changed = typical.filter(F.col("row_id") == one.row_id).withColumns({f: F.lit(medians[f]) for f in ("day_sin", "day_cos")})
     assert with_scores(changed, forest).first().anomaly_score == one.typical_score
     assert explain_jobs.explain_flags(with_scores(rows, forest), forest, ["row_id"], threshold=1.1).isEmpty()
+
+
+def test_later_edits_change_no_earlier_year(spark, folder, scratch):
+    raw = read_table(spark, folder, "sighting_export")
+    row = history_jobs.backtest(raw, f"{scratch}/all", [2020]).collect()
+    assert row == history_jobs.backtest(raw.filter("last_edited_date < '2021-01-01'"), f"{scratch}/early", [2020]).collect()
+    assert row[0].past_records > row[0].new_records > 0 and row[0].flagged_records >= row[0].reviewed_flagged
+    nothing = history_jobs.backtest(raw, f"{scratch}/none", [1990]).first()
+    assert nothing.past_records == 0 and nothing.auc is None

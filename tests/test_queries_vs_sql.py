@@ -10,6 +10,7 @@ from sightscore.plans import grid_jobs as G
 from sightscore.plans import model_jobs as M
 from sightscore.plans import review_jobs as R
 from sightscore.plans import sampling_jobs as S
+from sightscore.plans import species_jobs as SP
 from sightscore.streaming import export_streams as ES
 from sightscore.streaming import feature_streams as FS
 from tests.oracle import compare, duck_connection
@@ -20,6 +21,8 @@ PAIRS = {
     "cleaning_funnel": (J.cleaning_funnel_job, J.CLEANING_FUNNEL_SQL),
     "rejected_export_lines": (J.rejected_export_lines, J.REJECTED_EXPORT_LINES_SQL),
     "season_encoding": (J.season_encoding, J.SEASON_ENCODING_SQL),
+    "nearest_same_species": (SP.nearest_same_species, SP.NEAREST_SAME_SPECIES_SQL),
+    "local_species_frequency": (SP.local_species_frequency, SP.LOCAL_SPECIES_FREQUENCY_SQL),
     "species_counts": (J.species_counts, J.SPECIES_COUNTS_SQL),
     "species_frequency": (J.species_frequency, J.SPECIES_FREQUENCY_SQL),
     "export_quality_report": (J.export_quality, J.EXPORT_QUALITY_REPORT_SQL),
