@@ -41,9 +41,17 @@ NOTICES = (
 )
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line holds no prose: marks, menus, notices, or a few words without an end."""
-    spaced = F.regexp_count(line, F.lit(WORD))
+def _with_words(lines: Column) -> Column:
+    """Each line with its number of words, which the rules need often."""
+    return F.transform(lines, lambda x: F.struct(x.alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+
+
+def line_fails(line: Column, spaced: Column | None = None) -> Column:
+    """Whether a line holds no prose: marks, menus, notices, or a few words without an end.
+
+    ``spaced`` is its number of words, where that is known.
+    """
+    spaced = F.regexp_count(line, F.lit(WORD)) if spaced is None else spaced
     # Only a line with few spaces can be of such a script.
     words = F.when(spaced < MIN_LINE_WORDS, spaced + F.regexp_count(line, F.lit(UNSPACED))).otherwise(spaced)
     marks = F.regexp_count(line, F.lit(MARKS)) > MAX_MARKS * words
@@ -92,9 +100,8 @@ def measured(docs: DataFrame, text: str = "text", name: str = "quality") -> Data
         F.lit(0).cast("long"),
         lambda total, x: total + x,
     )
-    lost = F.aggregate(
-        F.filter(lines, line_fails), F.lit(0).cast("long"), lambda total, x: total + F.regexp_count(x, F.lit(WORD))
-    )
+    failing = F.filter(_with_words(F.col(lines)), lambda x: line_fails(x["line"], x["words"]))
+    lost = F.aggregate(failing, F.lit(0).cast("long"), lambda total, x: total + x["words"])
     without = lambda characters: F.length(F.translate(body, characters, ""))
     counts = {
         "n_words": F.size(w),
@@ -114,7 +121,7 @@ def measured(docs: DataFrame, text: str = "text", name: str = "quality") -> Data
 def cleaned_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` that pass the rules, without their failing lines."""
     name, place = free_name(docs, "quality"), free_name(docs, "place")
-    prose = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line_fails(line)), "\n")
+    prose = F.array_join(F.filter(_with_words(F.split(text, "\n")), lambda x: ~line_fails(x["line"], x["words"]))["line"], "\n")
     # A filter on a row's place stays above the counts; moved below, it would compute each of them again for every use.
     judged = measured(docs, text, name).withColumn(place, F.monotonically_increasing_id())
     passed = judged.filter(F.col(name)["kept"] & (F.col(place) >= 0))
