@@ -138,5 +138,6 @@ def manifest(docs: DataFrame, columns: Sequence[str], group: str = "lang", order
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
     kept = F.struct(order, *carry)
     leaves = docs.select(name.alias("tree"), F.col(order).alias("by"), row_digest(columns).alias("digest"), kept.alias("kept"))
-    nodes = _numbered(leaves, ["by", "digest"]).select("tree", "place", "digest", "kept")
+    # Sorting reads its rows twice; stored leaves keep it from reading and hashing the whole texts again.
+    nodes = _numbered(stored(leaves, "leaf-digests"), ["by", "digest"]).select("tree", "place", "digest", "kept")
     return _with_proofs(nodes, _join_trees).select("kept.*", F.col("digest").alias("leaf"), "subroot", "root", "proof")

@@ -36,9 +36,10 @@ def _beginnings(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     the node above, and ``words`` of its last turn."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turn_hash = [F.xxhash64(F.lit(salt), role, text).alias(name) for salt, name in ((1, "t1"), (2, "t2"))]
-    words = F.regexp_count(text, F.lit(f"[^{SPACES}]+")).cast("long").alias("words")
-    turns = turns.filter("conv_id is not null")
-    rows = in_ranges(turns.select("conv_id", "turn", *turn_hash, words), "conv_id", ["turn", "t1", "t2"], "turns")
+    words = F.size(F.array_remove(F.split(text, f"[{SPACES}]+"), "")).cast("long").alias("words")
+    # Sorting into ranges reads its rows twice; from here on they are a few numbers each, without texts.
+    turns = stored(turns.filter("conv_id is not null").select("conv_id", "turn", *turn_hash, words), "turn-hashes")
+    rows = in_ranges(turns, "conv_id", ["turn", "t1", "t2"], "turns")
     order = ["turn", "t1", "t2"]
     rows = with_running(rows, "conv_id", order, {"depth": F.lit(1)})
     last = {p: F.xxhash64("depth", t) for p, t in (("p1", "t1"), ("p2", "t2"))}
