@@ -30,6 +30,7 @@ from sightscore.config import (
 )
 from sightscore.functions.pathlength import average_path_length_expr
 from sightscore.operators.evaluation import histogram, score_report
+from sightscore.operators.score_blocks import block_report, score_blocks
 from sightscore.operators.features import assert_binary_label, assert_finite
 from sightscore.operators.forest import (
     Forest,
@@ -317,7 +318,7 @@ def experiment_grid(
     n = rows.count()
     scores = grid_scores(rows, tree_grid, sample_grid, seed, id_col, features, (label,), n_rows=n)
     keys = ["n_trees", "sample_size"]
-    report = score_report(scores, "anomaly_score", label, by=keys)
+    report = block_report(score_blocks(scores, "anomaly_score", label, keys), keys)
     clamped = F.least(F.col("sample_size"), F.lit(n)).cast("int").alias("effective_sample_size")
     nulls = {c: F.lit(None).cast("double") for c in ("train_time_sec", "eval_time_sec", "total_time_sec")}
     res = (
@@ -373,7 +374,7 @@ def timed_grid(
     scores = parts[0]
     for p in parts[1:]:
         scores = scores.unionByName(p)
-    report = score_report(scores, "anomaly_score", label, by=["_t", "_s"])
+    report = block_report(score_blocks(scores, "anomaly_score", label, ["_t", "_s"]), ["_t", "_s"])
     times = spark.createDataFrame(
         timings, "_t int, _s int, sample_size int, train_time_sec double, eval_time_sec double, total_time_sec double"
     )
