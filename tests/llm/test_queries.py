@@ -110,6 +110,17 @@ def test_repeated_strings(spark, folder, texts):
         assert r.kept_sha256 == sha(kept) and r.text == kept.decode()
 
 
+def test_mix_is_put_in_training_order(spark, folder):
+    rows = queries.mixed_sources(spark, folder).collect()
+    assert len(rows) == spark.read.parquet(f"{folder}/documents.parquet").count()
+    taken = sorted((at, r.doc_id, r.size, start) for r in rows for at, start in zip(r.positions, r.starts, strict=True))
+    words = 0
+    for _, _, size, start in taken:
+        assert start == words
+        words += size
+    assert words == sum(r.taken for r in rows) > 0
+
+
 def test_conversations(spark, folder):
     found = {r.conv_id: r for r in queries.formatted_conversations(spark, folder).collect()}
     assert sorted(found) == [2, 4, 5] and found[2].n_turns == 3
