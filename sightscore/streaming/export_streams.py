@@ -185,7 +185,8 @@ LATEST_STREAM_COLUMNS = (
 def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of every export record, as upserted by the stream."""
     paths = StreamPaths.fresh(spark, "stream-latest-versions")
-    finish(start_latest_versions(table_stream(spark, folder, EXPORT), paths))
+    # Only the columns that are returned go through the merge's sorts.
+    finish(start_latest_versions(table_stream(spark, folder, EXPORT).select(*LATEST_STREAM_COLUMNS), paths))
     latest = read_merged(spark, paths.output, RECORD_ID, EDITED_AT)
     if latest is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in LATEST_STREAM_COLUMNS))

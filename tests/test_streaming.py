@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sightscore.streaming import export_streams
 from sightscore.streaming.export_streams import (
     StreamPaths,
     finish,
@@ -181,3 +182,12 @@ def test_flag_stream_across_restart(spark, data_dir, scratch):
     batch = with_scores(spark.read.parquet(source), forest).filter("anomaly_score >= 0.6")
     expected = sorted(r["row_id"] for r in batch.collect())
     assert got == expected and len(got) == len(set(got)) and len(got) > 0
+
+
+def test_latest_versions_are_merged_without_unused_columns(spark, scratch):
+    columns = export_streams.LATEST_STREAM_COLUMNS
+    rows = [("a", "t", "1", "0", "2020", "note"), ("a", "t", "2", "0", "2021", "note"), ("b", "t", "X", None, "2020", None)]
+    spark.createDataFrame(rows, [*columns, "comment"]).write.parquet(f"{scratch}/sighting_export.parquet")
+    latest = export_streams.stream_latest_versions(spark, scratch)
+    assert sorted(tuple(r) for r in latest.collect()) == [("a", "t", "2", "0", "2021"), ("b", "t", "X", None, "2020")]
+    assert spark.read.parquet(*latest.inputFiles()).columns == list(columns)
