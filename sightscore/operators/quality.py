@@ -86,17 +86,18 @@ def unmatched_keys(raw: DataFrame, known: DataFrame, key: str = "taxon_concept_i
 
 def latest_versions(
     raw: DataFrame,
-    key: str = "global_unique_identifier",
+    key: str | Sequence[str] = "global_unique_identifier",
     version: str = "last_edited_date",
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One line per ``key``: the one with the greatest ``version`` (text order).
+    """One line per ``key`` (one column or several): the one with the greatest ``version`` (text order).
 
     ``max_by`` aggregates partially, so a record re-issued many times is
     reduced on the map side instead of being sorted in one task. Lines equal in
     key and version are identical, so which of them wins does not matter.
     """
     cols = list(columns) if columns is not None else list(raw.columns)
-    others = [c for c in cols if c != key]
-    latest = raw.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_v"))
-    return latest.select(key, *[F.col("_v")[c].alias(c) for c in others]).select(*cols)
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in cols if c not in keys]
+    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in others]).select(*cols)

@@ -62,16 +62,17 @@ def with_copy_ids(df: DataFrame, out: str) -> DataFrame:
     """Add a long id to rows that have no key at all: a hash of all their values
     and of a number among the rows that are equal in every column.
 
-    Equal rows are counted, not gathered, and then numbered in blocks, so a row
-    that makes up a third of the table is spread over many tasks. The ids don't
+    Equal rows are counted, not gathered. Where they are many, they are numbered in
+    blocks, so a row that makes up a third of the table is spread over many tasks. The ids don't
     depend on how the table is stored.
     """
     values = df.columns
     counted = df.groupBy(*values).agg(F.count(F.lit(1)).alias("_n"))
+    few = counted.filter(F.col("_n") <= COPIES_TOGETHER).select("*", F.lit(1).cast("long").alias("_first"))
     first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES_TOGETHER).cast("long")))
-    blocks = counted.select("*", first.alias("_first")).repartition(*values, "_first")
+    many = counted.filter(F.col("_n") > COPIES_TOGETHER).select("*", first.alias("_first")).repartition(*values, "_first")
     last = F.least(F.col("_n"), F.col("_first") + (COPIES_TOGETHER - 1))
-    copies = blocks.select(*values, F.explode(F.sequence("_first", last)).alias("_copy"))
+    copies = few.unionAll(many).select(*values, F.explode(F.sequence("_first", last)).alias("_copy"))
     return copies.select(*values, F.xxhash64(*values, "_copy").alias(out))
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightscore.config import EDITED_AT, FEATURES, LABEL, N_TREES, RECORD_ID, SAMPLE_SIZE, SEED, SPECIES_KEY, THRESHOLD
-from sightscore.operators.cleaning import clean_export, require_columns
+from sightscore.operators.cleaning import clean_export, keep_predicate, parse_export, require_columns
 from sightscore.operators.evaluation import roc_auc
 from sightscore.operators.features import assert_finite, encode_season
 from sightscore.operators.forest import fit_forest, flag, load_saved_forest, save_forest, with_scores
@@ -44,12 +44,13 @@ def learn_history(
     ``lines`` are as :func:`kept_lines` returns them; fewer than two are an error.
     """
     spark = lines.sparkSession
-    shares = relative_frequency(lines, SPECIES_KEY).select(SPECIES_KEY, "species_frequency")
-    shares.write.parquet(f"{folder}/{FREQUENCY_TABLE}.parquet")
+    shares = relative_frequency(lines, SPECIES_KEY)
+    n = shares.agg(F.sum("species_count")).first()[0] or 0
+    shares.select(SPECIES_KEY, "species_frequency").write.parquet(f"{folder}/{FREQUENCY_TABLE}.parquet")
     rows = frequency_encode(lines, read_table(spark, folder, FREQUENCY_TABLE), SPECIES_KEY)
-    # Equal lines are numbered, since lines have no key.
-    rows = materialize(with_copy_ids(assert_finite(rows.select(*FEATURES)), "line_id"))
-    save_forest(spark, fit_forest(spread(rows), n_trees, sample_size, seed, "line_id"), folder)
+    # Equal lines are numbered, since lines have no key. They are read once, for the samples, so they aren't stored.
+    rows = with_copy_ids(assert_finite(rows.select(*FEATURES)), "line_id")
+    save_forest(spark, fit_forest(rows, n_trees, sample_size, seed, "line_id", n_rows=n), folder)
 
 
 def score_with_history(lines: DataFrame, folder: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -77,6 +78,31 @@ BACKTEST_SCHEMA = (
 )
 
 
+def _year_ends(years: Sequence[int]) -> list[str]:
+    """First days of ``years`` and of the years after them, ascending, as text."""
+    return sorted({f"{y}-01-01" for year in years for y in (year, year + 1)})
+
+
+def record_states(raw: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """The states that each record had at the given days, for records that pass the cleaning then.
+
+    A state is the latest of the lines edited between two neighbouring days. It
+    is the record's from day number ``since`` on, up to but not including
+    ``until`` (null: to the last day); ``is_new`` tells that no earlier line exists.
+    """
+    require_columns(raw)
+    day = sum(F.when(F.col(EDITED_AT) >= end, 1).otherwise(0) for end in ends)
+    lines = parse_export(raw.filter(F.col(EDITED_AT) < ends[-1]), keep=(RECORD_ID, EDITED_AT))
+    # Of lines that fail, only their place in time is needed.
+    values = ("observation_date", SPECIES_KEY, "observation_count", "latitude", "longitude", LABEL)
+    passes = keep_predicate()
+    lines = lines.select(RECORD_ID, EDITED_AT, day.alias("since"), passes.alias("passes"), *[F.when(passes, F.col(c)).alias(c) for c in values])
+    latest = latest_versions(lines, (RECORD_ID, "since")).drop(EDITED_AT)
+    record = Window.partitionBy(RECORD_ID).orderBy("since")
+    states = latest.withColumns({"until": F.lead("since").over(record), "is_new": F.lag("since").over(record).isNull()})
+    return encode_season(states.filter("passes")).drop(RECORD_ID, "passes", "observation_date", "day_of_year")
+
+
 def backtest(raw: DataFrame, out: str, years: Sequence[int] = BACKTEST_YEARS) -> DataFrame:
     """What the scores of a year's new records would have been at its start, beside their review flags.
 
@@ -84,12 +110,15 @@ def backtest(raw: DataFrame, out: str, years: Sequence[int] = BACKTEST_YEARS) ->
     edited before it, and saved in the new folder ``out``. It scores the records
     that first appear in that year, in the last version of the year. Later edits
     change no earlier row. With fewer than two past records nothing is scored.
+    The export is read once; all years take their records from its stored states.
     """
-    spark, rows = raw.sparkSession, []
+    spark, rows, ends = raw.sparkSession, [], _year_ends(years)
+    record_states(raw, ends).write.parquet(f"{out}/states.parquet")
+    states = read_table(spark, out, "states")
     for year in years:
-        known = raw.filter(F.col(EDITED_AT) < f"{year}-01-01")
-        arrived = raw.filter(F.col(EDITED_AT) < f"{year + 1}-01-01").join(known.select(RECORD_ID).distinct(), RECORD_ID, "left_anti")
-        past, new = (materialize(kept_lines(latest_versions(lines))) for lines in (known, arrived))
+        day = ends.index(f"{year}-01-01")
+        past = states.filter((F.col("since") <= day) & (F.col("until").isNull() | (F.col("until") > day)))
+        new = states.filter(F.col("is_new") & (F.col("since") == day + 1))
         n_past, flags = past.count(), (None, None, None)
         reviewed = F.when(F.col(LABEL) == 1, 1).otherwise(0)
         n_new, n_reviewed = new.agg(F.count("*"), F.coalesce(F.sum(reviewed), F.lit(0))).first()

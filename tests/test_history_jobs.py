@@ -91,3 +91,29 @@ def test_later_edits_change_no_earlier_year(spark, folder, scratch):
     assert row[0].past_records > row[0].new_records > 0 and row[0].flagged_records >= row[0].reviewed_flagged
     nothing = history_jobs.backtest(raw, f"{scratch}/none", [1990]).first()
     assert nothing.past_records == 0 and nothing.auc is None
+
+
+def test_years_share_one_reading_of_the_export(spark, folder, scratch):
+    raw = read_table(spark, folder, "sighting_export")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    found = history_jobs.backtest(raw.mapInArrow(count, raw.schema), f"{scratch}/years", [2018, 2021])
+    assert found.count() == 2 and seen.value == raw.count()
+
+
+def test_states_of_records_between_days(spark, folder):
+    # Made up: copies of one valid line under other records and edit times.
+    raw = read_table(spark, folder, "sighting_export")
+    line = raw.join(history_jobs.kept_lines(raw).select("global_unique_identifier"), "global_unique_identifier", "left_semi").limit(1)
+    edits = [("a", "2018-05-01", "1"), ("a", "2018-06-01", "2"), ("a", "2020-01-01", "3"), ("b", "2019-12-31 23:59:59", "4"),
+             ("c", "2018-01-01", "5"), ("c", "2019-02-01", "bad"), ("c", "2020-02-01", "6"), ("d", "2021-01-01", "7")]
+    edits = spark.createDataFrame(edits, "global_unique_identifier string, last_edited_date string, observation_count string")
+    lines = line.drop(*edits.columns).crossJoin(edits).select(*raw.columns)
+    states = history_jobs.record_states(lines, ["2019-01-01", "2020-01-01", "2021-01-01"])
+    found = {r.observation_count: (r.since, r.until, r.is_new) for r in states.collect()}
+    assert found == {2: (0, 2, True), 3: (2, None, False), 4: (1, None, True), 5: (0, 1, True), 6: (2, None, False)}
