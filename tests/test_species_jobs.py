@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightscore.operators.forest import fit_forest, with_scores
 from sightscore.operators.group_forests import score_within_groups
-from sightscore.operators.nearest import nearest_other_place
+from sightscore.operators.nearest import _cube, _cubes_in_reach, nearest_other_place
 
 FEATURES = ["a", "b"]
 
@@ -68,3 +68,12 @@ def test_nearest_place_equals_all_pairs(spark):
         assert found[i] == (None if want is None else pytest.approx(want, rel=1e-7, abs=1e-9))
     assert found[len(places) - 1] == pytest.approx(111.1949, abs=1e-4)
     assert nearest_other_place(df.limit(0), "kind").isEmpty()
+
+
+def test_only_cubes_in_reach_are_searched(spark):
+    # Made up: the middle of a cube 1/8 wide, with another place near, further off, and none.
+    lat, lon = float(np.degrees(np.arcsin(0.0625))), float(np.degrees(np.arctan2(0.3125, 0.9479)))
+    places = spark.createDataFrame([("near", lat, lon, 1e-6), ("far", lat, lon, 0.0012), ("none", lat, lon, None)], "kind string, latitude double, longitude double, h double")
+    around = _cubes_in_reach(places.select("*", *_cube(3)), 3).groupBy("kind").count()
+    found = {r["kind"]: r["count"] for r in around.collect()}
+    assert "near" not in found and 0 < found["far"] < 26 and found["none"] == 26
