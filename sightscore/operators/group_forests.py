@@ -69,7 +69,7 @@ def score_within_groups(
         nodes["split_feature"] = nodes["split_feature"].where(~leaf)
         bits = tree_kernels.fixed_point_bits(n_trees, float(nodes["path_length"].max()))
         compiled = tree_kernels.compile_forest(nodes, bits)
-        needed = ("feature", "threshold", "left", "path_fixed", "roots", "depth", "scale")
+        needed = ("feature", "threshold", "left", "path_fixed", "node_id", "roots", "depth", "scale")
         return pd.DataFrame({key: [pool[key].iloc[0]], "forest": [pickle.dumps({k: compiled[k] for k in needed})]})
 
     pool = several.filter(uniform_draw(seed, POOL_TAG, F.col(id_col)) < F.lit(float(POOL_ROWS)) / F.col("group_rows"))
