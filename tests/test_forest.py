@@ -15,6 +15,8 @@ from sightscore.operators.forest import (
     fit_forests,
     flag,
     mean_path_columns,
+    packed_rows,
+    packed_scores,
     tree_path_lengths,
     with_leaf_path_lengths,
     with_prefix_scores,
@@ -250,6 +252,35 @@ def test_shared_grid_equals_separate_experiments(spark, rows):
             assert shared["train_time_sec"] is None and one["train_time_sec"] > 0
 
 
+def test_packs_have_the_scores_of_single_rows(spark, rows, monkeypatch):
+    import sightscore.operators.forest as fo
+
+    monkeypatch.setattr(fo, "PACK_ROWS", 70)
+    monkeypatch.setattr(fo, "MAX_BROADCAST_NODES", 200)
+    n = rows.count()
+    forest = fit_forest(rows, 12, 32, seed=3, features=FEATS, n_rows=n)
+    packs = packed_scores(packed_rows(rows, FEATS, "reviewed", n), forest).collect()
+    assert len(packs) >= n / 70
+    got = sorted((s, y) for p in packs for s, y in zip(np.frombuffer(p.scores), np.frombuffer(p.labels, np.int8)))
+    want = sorted(tuple(r) for r in with_scores(rows, forest, features=FEATS).select("anomaly_score", "reviewed").collect())
+    assert np.array(got) == pytest.approx(np.array(want), rel=1e-14)
+    with pytest.raises(Exception, match="must be 0 or 1"):
+        packed_rows(rows.withColumn("reviewed", F.lit(2)), FEATS, "reviewed", n)
+
+
+def test_timed_grid_equals_separate_experiments(spark, rows):
+    from sightscore.plans.forest_jobs import experiment_input, run_experiment, timed_grid
+
+    data = experiment_input(rows, FEATS)
+    grid = timed_grid(data, tree_grid=(3, 6), sample_grid=(4, 16), seed=5, features=FEATS).collect()
+    assert sorted((r["n_trees"], r["sample_size"]) for r in grid) == [(3, 4), (3, 16), (6, 4), (6, 16)]
+    for point in grid:
+        one = run_experiment(data, point["n_trees"], point["sample_size"], seed=5, features=FEATS)
+        for k in ("auc", "score_mean", "score_std", "score_min", "score_median", "score_max"):
+            assert point[k] == pytest.approx(one[k], rel=1e-12, abs=1e-12)
+        assert point["train_time_sec"] > 0 and point["eval_time_sec"] > 0
+
+
 def test_sizes_above_the_row_count_share_one_forest(spark):
     rng = np.random.default_rng(4)
     pdf = pd.DataFrame(rng.random((97, 6)), columns=list("abcdef"))
