@@ -52,7 +52,7 @@ from sightscore.plans.prepare import prepare_observations
 from sightscore.sources.delimited import read_typed_csv, write_csv, write_ordered
 from sightscore.sources.tables import FEATURE_SCHEMA, read_table
 from sightscore.sources.versions import output_folder, read_current
-from sightscore.sources.workspace import materialize, shared_folder
+from sightscore.sources.workspace import materialize, shared_folder, store
 
 SCORED_COLUMNS = ("anomaly_score", "is_anomaly", "anomaly_rank")
 
@@ -365,16 +365,17 @@ def timed_grid(
 ) -> DataFrame:
     """Run every grid point as its own fit and scoring pass (trees outermost),
     timing each, then report AUC and score statistics of all points in one
-    grouped pass (AUC is outside the timings). The rows are packed once
-    before, for scoring."""
+    grouped pass (AUC is outside the timings). The rows are stored twice
+    before: as columns for drawing samples, and in packs for scoring."""
     spark = rows.sparkSession
     n = rows.count()
+    drawn = store(rows.select(id_col, *features))
     packs = packed_rows(rows, features, label, n)
     timings, parts = [], []
     for t in tree_grid:
         for s in sample_grid:
             t0 = time.perf_counter()
-            forest = fit_forest(rows, t, s, seed, id_col, features, n_rows=n)
+            forest = fit_forest(drawn, t, s, seed, id_col, features, n_rows=n)
             t1 = time.perf_counter()
             scored = materialize(packed_scores(packs, forest))
             t2 = time.perf_counter()

@@ -268,11 +268,16 @@ def test_packs_have_the_scores_of_single_rows(spark, rows, monkeypatch):
         packed_rows(rows.withColumn("reviewed", F.lit(2)), FEATS, "reviewed", n)
 
 
-def test_timed_grid_equals_separate_experiments(spark, rows):
+def test_timed_grid_equals_separate_experiments(spark, rows, monkeypatch):
+    from sightscore.plans import forest_jobs
     from sightscore.plans.forest_jobs import experiment_input, run_experiment, timed_grid
 
-    data = experiment_input(rows, FEATS)
-    grid = timed_grid(data, tree_grid=(3, 6), sample_grid=(4, 16), seed=5, features=FEATS).collect()
+    data, drawn_from = experiment_input(rows, FEATS), []
+    with monkeypatch.context() as m:
+        m.setattr(forest_jobs, "fit_forest", lambda df, *a, **k: drawn_from.append(df) or fit_forest(df, *a, **k))
+        grid = timed_grid(data, tree_grid=(3, 6), sample_grid=(4, 16), seed=5, features=FEATS).collect()
+    # Each point draws its own samples, from stored columns.
+    assert len(drawn_from) == 4 and all(df.inputFiles() for df in drawn_from)
     assert sorted((r["n_trees"], r["sample_size"]) for r in grid) == [(3, 4), (3, 16), (6, 4), (6, 16)]
     for point in grid:
         one = run_experiment(data, point["n_trees"], point["sample_size"], seed=5, features=FEATS)
